@@ -51,7 +51,11 @@ def _json_field(variant: Column, key: str, kind: str) -> Column:
 
 def parse_ride_event(text: Column) -> Column:
     """The eight typed ride fields of one JSON text, as a struct."""
-    variant = F.try_parse_json(text)
+    return ride_fields_of_variant(F.try_parse_json(text))
+
+
+def ride_fields_of_variant(variant: Column) -> Column:
+    """The eight typed ride fields of an already parsed JSON value, as a struct."""
     return F.struct(*[_json_field(variant, name, kind).alias(name) for name, kind in RIDE_EVENT_FIELDS])
 
 
