@@ -19,6 +19,8 @@ from cabstar.jobs.fact_sql import (
     latest_month_of,
 )
 from cabstar.plans import warehouse as wh
+from cabstar.schemas import WAREHOUSE_DATABASE, YELLOW
+from cabstar.sinks.catalog import qualified
 from cabstar.sources.tables import read_table
 
 DIMENSION_TABLES = ["payment_types", "fhv_bases", "rate_codes", "taxi_zones"]
@@ -81,6 +83,48 @@ def load_warehouse(spark: SparkSession, source_dir: str, month: str | None = Non
     return wh.load_warehouse(spark, inputs, month, run_dir(spark, warehouse, "warehouse"))
 
 
+def rerun_yellow_fact_append(
+    spark: SparkSession, source_dir: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load a yellow month, forget the catalog entry, load it again; the table keeps both loads.
+
+    A new process with an in-memory catalog starts without the table; the
+    second load must register the files already at the path before appending.
+    """
+    month = month or latest_month(spark, source_dir, "yellow_trips")
+    root = run_dir(spark, warehouse, "warehouse")
+    raw = read_table(spark, source_dir, "yellow_trips")
+    wh.load_yellow_fact(spark, raw, month, root)
+    wh.forget_table(spark, YELLOW.table)
+    wh.load_yellow_fact(spark, raw, month, root)
+    return spark.table(qualified(WAREHOUSE_DATABASE, YELLOW.table))
+
+
+def delivered_months(spark: SparkSession, source_dir: str, table: str = "yellow_trips") -> list[str]:
+    """File months present in a trip table, in order (a handful of values)."""
+    rows = read_table(spark, source_dir, table).select("file_month").distinct().orderBy("file_month").collect()
+    return [r[0] for r in rows]
+
+
+def replace_fact_month(
+    spark: SparkSession, source_dir: str, months: list[str] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load a sequence of yellow months into a table partitioned by load month.
+
+    Each load replaces only its own month. By default every delivered month is
+    loaded in order and then the whole sequence is loaded again, which leaves
+    the table unchanged.
+    """
+    if months is None:
+        months = delivered_months(spark, source_dir) * 2
+    root = run_dir(spark, warehouse, "warehouse")
+    raw = read_table(spark, source_dir, "yellow_trips")
+    table = None
+    for m in months:
+        table = wh.replace_fact_month(spark, raw, YELLOW, m, root)
+    return table
+
+
 YELLOW_FACT_OF_LATEST_MONTH_SQL = (
     f"SELECT {METERED_FACT_SELECT} FROM ({YELLOW_FACTS_SQL}) WHERE file_month = {latest_month_of('yellow_trips')}"
 )
@@ -114,3 +158,8 @@ FHV_BASES_DIM_SQL = """SELECT license_number AS BaseLicenseNumber, entity_name A
   GeoLocation.Latitude AS GeoLocationLatitude, GeoLocation.Longitude AS GeoLocationLongitude,
   GeoLocation.Location AS GeoLocationLocation
 FROM fhv_bases"""
+
+YELLOW_FACT_TWICE_SQL = f"""SELECT * FROM ({YELLOW_FACT_OF_LATEST_MONTH_SQL})
+UNION ALL SELECT * FROM ({YELLOW_FACT_OF_LATEST_MONTH_SQL})"""
+
+YELLOW_FACT_BY_LOAD_MONTH_SQL = f"SELECT {METERED_FACT_SELECT}, file_month AS LoadMonth FROM ({YELLOW_FACTS_SQL})"

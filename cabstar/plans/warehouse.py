@@ -130,3 +130,43 @@ def load_warehouse(spark: SparkSession, inputs: dict[str, DataFrame], month: str
     dims = load_dimensions(spark, inputs, warehouse)
     facts = load_facts(spark, inputs, month, warehouse)
     return dims.unionByName(facts)
+
+
+def forget_table(spark: SparkSession, table: str, database: str = WAREHOUSE_DATABASE) -> None:
+    """Remove a table's catalog entry only; an external table's files stay where they are."""
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        spark.sql(f"DROP TABLE {qualified(database, table)}")
+
+
+MONTHLY_SUFFIX = "ByLoadMonth"
+
+
+def replace_fact_month(
+    spark: SparkSession, raw: DataFrame, feed: Feed, month: str, warehouse: str, database: str = WAREHOUSE_DATABASE
+) -> DataFrame:
+    """Load one month of a feed into a fact table partitioned by load month.
+
+    Only the partition of ``month`` is replaced (``INSERT OVERWRITE ...
+    PARTITION``), so a rerun of a month is idempotent and other months stay.
+    Partitioning is by the file month the rows were delivered in, never by
+    pickup year and month, so stray pickups cannot replace another month.
+    """
+    ensure_warehouse(spark, warehouse, database)
+    facts = fhv_fact(raw, month) if feed is FHV else fact_rows(raw, feed, month)
+    table = f"{feed.table}{MONTHLY_SUFFIX}"
+    name = qualified(database, table)
+    path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, LoadMonth STRING) USING parquet "
+        f"PARTITIONED BY (LoadMonth) LOCATION '{path}'"
+    )
+    view = f"__facts_{feed.name}_{month}"
+    facts.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (LoadMonth = '{month}') SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    stored = spark.table(name)
+    view_global(stored, table)
+    return stored
