@@ -55,13 +55,13 @@ def sink_external_append(df: DataFrame, database: str, table: str, path: str) ->
     """
     spark = df.sparkSession
     name = qualified(database, table)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         if not _same_path(_table_location(spark, name), path):
             spark.sql(f"DROP TABLE {name}")
     before: set[str] = set()
     if _path_has_data(spark, path):
         before = set(spark.read.parquet(path).inputFiles())
-        if not spark.catalog.tableExists(table, database):
+        if not spark.catalog.tableExists(f"{database}.{table}"):
             spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
     df.write.mode("append").format("parquet").option("path", path).saveAsTable(name)
     spark.catalog.refreshTable(f"{database}.{table}")
