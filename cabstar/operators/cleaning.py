@@ -26,8 +26,14 @@ def filter_positive(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def drop_null_locations(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop a row when any of the location columns is NULL."""
-    return df.dropna(how="any", subset=list(columns))
+    """Drop a row when any of the location columns is NULL.
+
+    Written as IS NOT NULL predicates (same result as ``dropna``) so that they
+    reach the parquet scan and can skip row groups by their null counts.
+    """
+    for c in columns:
+        df = df.where(F.col(c).isNotNull())
+    return df
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
