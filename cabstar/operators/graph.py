@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.session import shared_root
+from cabstar.session import checkpoint_reliably, shared_root
 
 # Largest vertex set shipped whole to every task in one iteration.
 BROADCAST_NODE_LIMIT = 2_000_000
@@ -56,12 +56,12 @@ def pagerank(
     remaining error (geometric convergence with ratio d).
     """
     spark = edges.sparkSession
-    spark.sparkContext.setCheckpointDir(shared_root(spark))
-    weights = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")).checkpoint()
+    shared_root(spark)
+    weights = checkpoint_reliably(edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")))
     out_w = weights.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_weight"))
     in_w = weights.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_weight"))
     nodes = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
+    nodes = checkpoint_reliably(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node int, pagerank double, out_weight bigint, in_weight bigint")
@@ -72,18 +72,15 @@ def pagerank(
     matrix = matrix.unionByName(loops)
     const = nodes.select("node", F.lit((1.0 - damping) / n).alias("c"))
     for _ in range(squarings):
-        const = (
-            const.join(_vector_times(const, matrix, n, "c").withColumnRenamed("c", "cm"), "node")
-            .select("node", (F.col("c") + F.col("cm")).alias("c"))
-            .checkpoint()
+        const = checkpoint_reliably(
+            const.join(_vector_times(const, matrix, n, "c").withColumnRenamed("c", "cm"), "node").select(
+                "node", (F.col("c") + F.col("cm")).alias("c")
+            )
         )
         left = matrix.select(F.col("src"), F.col("dst").alias("mid"), F.col("m").alias("m1"))
         right = matrix.select(F.col("src").alias("mid2"), F.col("dst"), F.col("m").alias("m2"))
-        matrix = (
-            left.join(right, left.mid == right.mid2)
-            .groupBy("src", "dst")
-            .agg(F.sum(F.col("m1") * F.col("m2")).alias("m"))
-            .checkpoint()
+        matrix = checkpoint_reliably(
+            left.join(right, left.mid == right.mid2).groupBy("src", "dst").agg(F.sum(F.col("m1") * F.col("m2")).alias("m"))
         )
     rows = matrix.count()
     parts = max(2, -(-rows // edges_per_partition))
@@ -97,13 +94,13 @@ def pagerank(
             .select("node", (F.col("c") + F.col("x")).alias("x"))
         )
 
-    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    x = checkpoint_reliably(nodes.select("node", F.lit(1.0 / n).alias("x")))
     done = 0
     while done < max_iter:
         prev = x
         for _ in range(block):
             x = step(x)
-        x = x.checkpoint()
+        x = checkpoint_reliably(x)
         done += block
         change = (
             x.join(_maybe_broadcast(prev.withColumnRenamed("x", "x_prev"), n), "node")
@@ -136,7 +133,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     every node jump to its label's label; rounds stop when no label changes.
     """
     spark = edges.sparkSession
-    spark.sparkContext.setCheckpointDir(shared_root(spark))
+    shared_root(spark)
     both = (
         edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
         .union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -145,16 +142,18 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         .repartition("u")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    labels = checkpoint_reliably(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels, both.u == labels.node).groupBy("v").agg(F.min("label").alias("offer"))
         step = labels.join(offers, labels.node == offers.v, "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
         target = step.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = step.join(target, step.label == target.t_node, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = checkpoint_reliably(
+            step.join(target, step.label == target.t_node, "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
+            )
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")
             .where(F.col("label") != F.col("old"))

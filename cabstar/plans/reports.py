@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.trips import SHARED_TRIP
 from cabstar.operators.joins import broadcast_if_small
+from cabstar.operators.quantiles import exact_percentiles
 from cabstar.operators.ranking import top_k_per_group, with_group_share
 from cabstar.plans.facts import clean_rows, project_fact
+from cabstar.session import checkpoint_reliably
 from cabstar.schemas import YELLOW, Feed
 
 
@@ -222,12 +224,20 @@ def heavy_hitter_zone_pairs(unified: DataFrame, report_share: float = 0.00375) -
 
 
 def fare_outliers(fact: DataFrame, fence: float = 3.0) -> DataFrame:
-    """Trips whose fare per mile lies beyond ``fence`` inter-quartile ranges of their zone."""
-    rated = fact.where(
-        (F.col("TripDistance") > 0) & _finite("TripDistance") & F.col("TotalAmount").isNotNull()
-    ).withColumn("fare_per_mile", F.col("TotalAmount") / F.col("TripDistance"))
-    bounds = rated.groupBy(F.col("PickupLocationId").alias("__zone")).agg(
-        F.percentile("fare_per_mile", 0.25).alias("q1"), F.percentile("fare_per_mile", 0.75).alias("q3")
+    """Trips whose fare per mile lies beyond ``fence`` inter-quartile ranges of their zone.
+
+    Quartiles are exact (linear interpolation between neighbouring values) and
+    computed by selection, so a busy zone with many distinct fares is spread
+    over all tasks.
+    """
+    rated = checkpoint_reliably(
+        fact.where((F.col("TripDistance") > 0) & _finite("TripDistance") & F.col("TotalAmount").isNotNull()).withColumn(
+            "fare_per_mile", F.col("TotalAmount") / F.col("TripDistance")
+        )
+    )
+    quartiles = exact_percentiles(rated, ["PickupLocationId"], "fare_per_mile", [0.25, 0.75], materialize=False)
+    bounds = broadcast_if_small(
+        quartiles.select(F.col("PickupLocationId").alias("__zone"), F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     )
     joined = rated.join(bounds, rated.PickupLocationId.eqNullSafe(bounds.__zone), "inner").drop("__zone")
     iqr = F.col("q3") - F.col("q1")
