@@ -18,13 +18,6 @@ def filter_distance(df: DataFrame, column: str = "trip_distance") -> DataFrame:
     return df.where(F.col(column) > F.lit(0.0))
 
 
-def filter_positive(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep rows where every named column is above zero."""
-    for c in columns:
-        df = df.where(F.col(c) > 0)
-    return df
-
-
 def drop_null_locations(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop a row when any of the location columns is NULL.
 

@@ -14,7 +14,7 @@ and are pushed into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.trips import (
@@ -28,7 +28,8 @@ from cabstar.operators.cleaning import (
     dedup_rows,
     drop_null_locations,
     fill_defaults,
-    filter_positive,
+    filter_distance,
+    filter_passengers,
     first_failing_rule,
 )
 from cabstar.schemas import FHV, GREEN, METERED_COLUMN_TYPES, YELLOW, Feed
@@ -47,8 +48,9 @@ def clean_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
     All input columns are kept, so de-duplication compares every one of them.
     """
-    df = conform_types(raw, METERED_COLUMN_TYPES) if feed.positive_columns else raw
-    df = filter_positive(df, feed.positive_columns)
+    df = raw
+    if feed.positive_columns:
+        df = filter_distance(filter_passengers(conform_types(df, METERED_COLUMN_TYPES)))
     df = drop_null_locations(df, [feed.pickup_location, feed.dropoff_location])
     df = fill_defaults(df, dict(feed.fill_defaults))
     return dedup_rows(df)
@@ -56,33 +58,51 @@ def clean_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def project_fact(clean: DataFrame, feed: Feed, extra: list[str] | None = None) -> DataFrame:
     """Fact layout of cleaned rows; ``extra`` input columns are appended as they are."""
-    pickup, dropoff = F.col(feed.pickup), F.col(feed.dropoff)
     if feed is FHV:
-        cols = [
-            pickup.alias("PickupTime"),
-            dropoff.alias("DropTime"),
-            F.col(feed.pickup_location).alias("PickupLocationId"),
-            F.col(feed.dropoff_location).alias("DropLocationId"),
-            F.col("Dispatching_base_number").alias("BaseLicenseNumber"),
-        ]
-        trip_type = trip_type_shared_flag(F.col(feed.shared_column), feed.shared_value)
-    else:
-        cols = [
-            F.col("VendorID"),
-            F.col("passenger_count").alias("PassengerCount"),
-            F.col("trip_distance").alias("TripDistance"),
-            pickup.alias("PickupTime"),
-            dropoff.alias("DropTime"),
-            F.col(feed.pickup_location).alias("PickupLocationId"),
-            F.col(feed.dropoff_location).alias("DropLocationId"),
-            F.col("total_amount").alias("TotalAmount"),
-            F.col("payment_type").alias("PaymentType"),
-        ]
-        trip_type = trip_type_rate_code(F.col(feed.shared_column), feed.shared_value)
-    cols += trip_date_parts(pickup)
-    cols += [trip_minutes(pickup, dropoff).alias("TripTimeInMinutes"), trip_type.alias("TripType")]
-    cols += [F.col(c) for c in (extra or [])]
-    return clean.select(*cols)
+        return project_fhv(clean, extra)
+    return project_metered(clean, feed, extra)
+
+
+def _derived(feed: Feed, trip_type: Column) -> list[Column]:
+    pickup, dropoff = F.col(feed.pickup), F.col(feed.dropoff)
+    return trip_date_parts(pickup) + [
+        trip_minutes(pickup, dropoff).alias("TripTimeInMinutes"),
+        trip_type.alias("TripType"),
+    ]
+
+
+def project_metered(clean: DataFrame, feed: Feed, extra: list[str] | None = None) -> DataFrame:
+    """Yellow or green layout: ten kept columns (eight renamed), then the derived ones.
+
+    The rate code is used for the trip type and not kept.
+    """
+    cols = [
+        F.col("VendorID"),
+        F.col("passenger_count").alias("PassengerCount"),
+        F.col("trip_distance").alias("TripDistance"),
+        F.col(feed.pickup).alias("PickupTime"),
+        F.col(feed.dropoff).alias("DropTime"),
+        F.col(feed.pickup_location).alias("PickupLocationId"),
+        F.col(feed.dropoff_location).alias("DropLocationId"),
+        F.col("total_amount").alias("TotalAmount"),
+        F.col("payment_type").alias("PaymentType"),
+    ]
+    trip_type = trip_type_rate_code(F.col(feed.shared_column), feed.shared_value)
+    return clean.select(*cols, *_derived(feed, trip_type), *[F.col(c) for c in (extra or [])])
+
+
+def project_fhv(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """For-hire layout: times, locations and the dispatching base (kept as it is), then
+    the derived columns; the shared-ride flag gives the trip type and is not kept."""
+    cols = [
+        F.col(FHV.pickup).alias("PickupTime"),
+        F.col(FHV.dropoff).alias("DropTime"),
+        F.col(FHV.pickup_location).alias("PickupLocationId"),
+        F.col(FHV.dropoff_location).alias("DropLocationId"),
+        F.col("Dispatching_base_number").alias("BaseLicenseNumber"),
+    ]
+    trip_type = trip_type_shared_flag(F.col(FHV.shared_column), FHV.shared_value)
+    return clean.select(*cols, *_derived(FHV, trip_type), *[F.col(c) for c in (extra or [])])
 
 
 def fact_rows(raw: DataFrame, feed: Feed, month: str | None = None, extra: list[str] | None = None) -> DataFrame:
@@ -117,7 +137,7 @@ def fhv_fact(raw: DataFrame, month: str | None = None, extra: list[str] | None =
     return fact_rows(raw.select(*keep), FHV, month, extra)
 
 
-def rejection_reason(feed: Feed) -> F.Column:
+def rejection_reason(feed: Feed) -> Column:
     """The first rule a raw row fails, in the order passengers, distance, location."""
     rules = []
     if feed.positive_columns:

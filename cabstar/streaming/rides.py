@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstar.functions.events import decode_body, ride_fields_of_variant
 from cabstar.functions.trips import trip_type_rate_code
+from cabstar.operators.cleaning import drop_columns, filter_passengers
+from cabstar.operators.projections import expand_struct
 from cabstar.schemas import RAW_RIDE_SCHEMA, RIDE_EVENT_FIELDS
 from cabstar.sinks.catalog import view_session
 
@@ -35,7 +37,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = list(keep or [])
     parsed = messages.select(*keep, F.try_parse_json(decode_body(F.col("body"))).alias("__json"))
-    return parsed.select(*keep, ride_fields_of_variant(F.col("__json")).alias("__ride")).select(*keep, "__ride.*")
+    return expand_struct(parsed.select(*keep, ride_fields_of_variant(F.col("__json")).alias("__ride")), "__ride", keep)
 
 
 def raw_rides(messages: DataFrame) -> DataFrame:
@@ -45,11 +47,8 @@ def raw_rides(messages: DataFrame) -> DataFrame:
 
 def processed_rides(raw: DataFrame) -> DataFrame:
     """Rides with passengers, marked shared or solo by rate code, without the rate code."""
-    return (
-        raw.where(F.col("PassengerCount") > 0)
-        .withColumn("TripType", trip_type_rate_code(F.col("RateCodeId"), 6))
-        .drop("RateCodeId")
-    )
+    typed = filter_passengers(raw, "PassengerCount").withColumn("TripType", trip_type_rate_code(F.col("RateCodeId"), 6))
+    return drop_columns(typed, ["RateCodeId"])
 
 
 def _start(
