@@ -138,3 +138,14 @@ def test_movies_table_is_managed_and_current_database_stays(spark, workdir):
     assert spark.catalog.currentDatabase() == before
     kind = spark.sql("DESCRIBE TABLE EXTENDED adb_sftp_source.Movies_DB").where("col_name = 'Type'").first()["data_type"]
     assert kind == "MANAGED"
+
+
+def test_job_entry_runs_movies_and_streams(spark, sf0001):
+    from cabstar.jobs.entry import run_job_entry
+
+    movies = {r["target"]: r["row_count"] for r in run_job_entry(spark, sf0001, source_files="sftp").collect()}
+    assert movies == {"Movies_DB": spark.read.parquet(os.path.join(sf0001, "movies.parquet")).count()}
+    streams = {r["target"]: r["row_count"] for r in run_job_entry(spark, sf0001, source_files="Streaming_data").collect()}
+    assert streams["RawTaxiQuery"] == spark.read.parquet(os.path.join(sf0001, "ride_events.parquet")).count()
+    assert 0 < streams["ProcessedTaxiQuery"] <= streams["RawTaxiQuery"]
+    assert not spark.streams.active
