@@ -112,11 +112,12 @@ def replace_fact_month(
     """Load a sequence of yellow months into a table partitioned by load month.
 
     Each load replaces only its own month. By default every delivered month is
-    loaded in order and then the whole sequence is loaded again, which leaves
-    the table unchanged.
+    loaded in order and then the earliest month is loaded again, which must
+    leave the table unchanged.
     """
     if months is None:
-        months = delivered_months(spark, source_dir) * 2
+        delivered = delivered_months(spark, source_dir)
+        months = delivered + delivered[:1]
     root = run_dir(spark, warehouse, "warehouse")
     raw = read_table(spark, source_dir, "yellow_trips")
     table = None

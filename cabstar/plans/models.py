@@ -55,8 +55,8 @@ def train_and_predict(
     label_ok: Column,
     feats: list[tuple[str, Column]],
     seed: int = 7,
-    max_iter: int = 40,
-    max_depth: int = 6,
+    max_iter: int = 20,
+    max_depth: int = 5,
 ) -> DataFrame:
     """Fit gradient-boosted trees on training rows and predict every evaluation row."""
     names = [n for n, _ in feats]
