@@ -13,7 +13,7 @@ METERED_HEADER = (
     "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
     "PULocationID,DOLocationID,payment_type,total_amount,tip_amount"
 )
-# One case per vendor id; the expected outcome of each is listed below.
+# Trip rows made up for the test, one case per vendor id; the expected outcome of each is listed below.
 METERED_ROWS = """1,2019-01-15 10:00:00,2019-01-15 10:10:00,1,2.5,1,10,20,1,12.5,0.0
 1,2019-01-15 10:00:00,2019-01-15 10:10:00,1,2.5,1,10,20,1,12.5,0.0
 2,2019-01-15 10:00:00,2019-01-15 10:02:30,2,2.5,6,10,20,2,12.5,0.0
@@ -100,6 +100,7 @@ def test_text_column_with_junk_is_converted(spark, workdir):
     check_metered(rows)
 
 
+# For-hire trip files made up for the test: one month in two files, and a file of another month.
 FHV_HEADER = "Pickup_DateTime,DropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Dispatching_base_number,Dispatching_base_num"
 FHV_FILE_A = """2019-01-15 10:00:00,2019-01-15 10:10:00,10,20,1,B1,
 2019-01-15 10:00:00,2019-01-15 10:01:30,10,20,,B2,x

@@ -98,6 +98,7 @@ def test_dimensions_are_four_separate_tables(spark, workdir):
     with open(os.path.join(lake, "RateCodes.json"), "w") as f:
         f.write('{"RateCodeID": 1, "RateCode": "Standard"}\n{"RateCodeID": 6, "RateCode": "Group ride"}\n'
                 '{"RateCodeID": 99, "RateCode": "Unknown"}\n')
+    # A base registry made up for the test; the second base has no address.
     bases = [
         {"License Number": "B00001", "Entity Name": "One", "Telephone Number": 5550001, "SHL Endorsed": "No",
          "Type of Base": "BLACK CAR BASE",
@@ -129,6 +130,7 @@ def test_dimensions_are_four_separate_tables(spark, workdir):
 def test_movies_table_is_managed_and_current_database_stays(spark, workdir):
     fresh_catalog(spark)
     before = spark.catalog.currentDatabase()
+    # Movie rows made up for the test.
     rows = [(1, " Padded ", "Drama|Comedy", 1999, 4.5, "S1"), (1, " Padded ", "Drama|Comedy", 1999, 4.5, "S1"),
             (2, None, "(no genres listed)", None, None, "S2")]
     movies = spark.createDataFrame(rows, "movie long, title string, genres string, year int, Rating double, studio string")
