@@ -218,8 +218,10 @@ def heavy_hitter_zone_pairs(unified: DataFrame, report_share: float = 0.00375) -
     of pairs is bounded by the square of the zone count), so every pair at or
     above 0.5% of trips is reported, none below 0.25%, and counts are exact.
     """
-    total = unified.select(F.count(F.lit(1))).scalar()
     pairs = unified.groupBy("PickupLocationId", "DropLocationId").agg(F.count(F.lit(1)).alias("trips"))
+    # The total is summed from the aggregated pairs, so the scalar subquery can
+    # reuse the pairs' shuffle instead of cleaning the trips a second time.
+    total = pairs.select(F.sum("trips")).scalar()
     return pairs.where(F.col("trips") >= total * F.lit(report_share))
 
 

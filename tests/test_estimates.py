@@ -60,3 +60,14 @@ def test_sample_is_seeded_subset_with_per_month_bounds(spark, sf001):
     for key, n in strata.items():
         k = kept.get(key, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2, (key, n, k)
+
+
+def test_heavy_hitters_on_skewed_pairs(spark):
+    from cabstar.plans.reports import heavy_hitter_zone_pairs
+
+    # Made-up trips: one pair holds 1% of trips, one 0.2%, the rest are spread thin.
+    rows = [(1, 2)] * 100 + [(5, 6)] * 20 + [(i % 97 + 10, i % 89 + 200) for i in range(9880)]
+    trips = spark.createDataFrame(rows, "PickupLocationId int, DropLocationId int")
+    got = {(r[0], r[1]): r[2] for r in heavy_hitter_zone_pairs(trips).collect()}
+    assert got.get((1, 2)) == 100
+    assert (5, 6) not in got
