@@ -19,6 +19,7 @@ from cabstar.schemas import DIMENSIONS, FHV, GREEN, WAREHOUSE_DATABASE, YELLOW,
 from cabstar.sinks.catalog import (
     ensure_database,
     qualified,
+    same_location,
     sink_external_append,
     sink_external_overwrite,
     view_global,
@@ -157,6 +158,8 @@ def replace_fact_month(
     name = qualified(database, table)
     path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields)
+    if spark.catalog.tableExists(f"{database}.{table}") and not same_location(spark, name, path):
+        forget_table(spark, table, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, LoadMonth STRING) USING parquet "
         f"PARTITIONED BY (LoadMonth) LOCATION '{path}'"

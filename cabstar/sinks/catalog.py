@@ -36,6 +36,11 @@ def _same_path(a: str | None, b: str) -> bool:
     return a is not None and _normalise_path(a) == _normalise_path(b)
 
 
+def same_location(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether catalog table ``name`` points at ``path``."""
+    return _same_path(_table_location(spark, name), path)
+
+
 def _path_has_data(spark: SparkSession, path: str) -> bool:
     try:
         return len(spark.read.parquet(path).inputFiles()) > 0

@@ -151,3 +151,12 @@ def test_job_entry_runs_movies_and_streams(spark, sf0001):
     assert streams["RawTaxiQuery"] == spark.read.parquet(os.path.join(sf0001, "ride_events.parquet")).count()
     assert 0 < streams["ProcessedTaxiQuery"] <= streams["RawTaxiQuery"]
     assert not spark.streams.active
+
+
+def test_replace_month_in_a_new_warehouse_starts_empty(spark, sf0001, workdir):
+    from cabstar.jobs.warehouse import replace_fact_month
+
+    first = replace_fact_month(spark, sf0001, months=["202401", "202402"], warehouse=os.path.join(workdir, "a"))
+    assert {r[0] for r in first.select("LoadMonth").distinct().collect()} == {"202401", "202402"}
+    second = replace_fact_month(spark, sf0001, months=["202403"], warehouse=os.path.join(workdir, "b"))
+    assert {r[0] for r in second.select("LoadMonth").distinct().collect()} == {"202403"}
