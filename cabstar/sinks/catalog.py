@@ -8,6 +8,7 @@ in-memory catalog) would otherwise make ``saveAsTable`` replace those files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,9 +43,10 @@ def same_location(spark: SparkSession, name: str, path: str) -> bool:
 
 
 def _path_has_data(spark: SparkSession, path: str) -> bool:
+    """Whether parquet files already lie at ``path`` (a missing path has none)."""
     try:
         return len(spark.read.parquet(path).inputFiles()) > 0
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -87,7 +89,3 @@ def view_global(df: DataFrame, name: str) -> None:
 def view_session(df: DataFrame, name: str) -> None:
     """Name a table for SQL in this session."""
     df.createOrReplaceTempView(name)
-
-
-def table_row_count(spark: SparkSession, database: str, table: str) -> int:
-    return spark.table(qualified(database, table)).count()
