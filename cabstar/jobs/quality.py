@@ -119,3 +119,25 @@ i AS (
     AND abs(TRY_CAST(trim(GeoLocation.Latitude) AS DOUBLE)) <= 90
     AND abs(TRY_CAST(trim(GeoLocation.Longitude) AS DOUBLE)) <= 180, false))
 SELECT license_number AS license, issue FROM i"""
+
+
+DIMENSION_KEYS = [
+    ("payment_types", "PaymentTypeID", "PaymentType"),
+    ("rate_codes", "RateCodeID", "RateCode"),
+    ("taxi_zones", "LocationID", "Zone"),
+]
+
+
+def validate_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension rows with a NULL or repeated key, or a missing name, before they are loaded."""
+    parts = [Q.validate_dimension(read_table(spark, source_dir, t), t, k, n) for t, k, n in DIMENSION_KEYS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+VALIDATE_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"""(WITH d AS (SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {table})
+  SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key, 'null_key' AS issue FROM d WHERE {key} IS NULL
+  UNION ALL SELECT '{table}', CAST({key} AS VARCHAR), 'duplicate_key' FROM d WHERE {key} IS NOT NULL AND copies > 1
+  UNION ALL SELECT '{table}', CAST({key} AS VARCHAR), 'missing_name' FROM d WHERE {name} IS NULL OR trim({name}) = '')"""
+    for table, key, name in DIMENSION_KEYS
+)

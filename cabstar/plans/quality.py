@@ -98,3 +98,21 @@ def validate_fhv_bases(bases: DataFrame) -> DataFrame:
         rows.select(F.col("license_number").alias("license"), F.explode(issues).alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def validate_dimension(df: DataFrame, table: str, key: str, name: str) -> DataFrame:
+    """Rows of a dimension whose key is NULL or repeated, or whose name is missing.
+
+    One row per offending row and issue: table_name, key (as text), issue.
+    """
+    per_key = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = df.join(per_key, df[key].eqNullSafe(per_key["__k"]), "left")
+    issues = F.array(
+        F.when(F.col(key).isNull(), F.lit("null_key")),
+        F.when(F.col(key).isNotNull() & (F.col("__copies") > 1), F.lit("duplicate_key")),
+        F.when(F.col(name).isNull() | (F.trim(F.col(name)) == ""), F.lit("missing_name")),
+    )
+    return (
+        rows.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"), F.explode(issues).alias("issue"))
+        .where(F.col("issue").isNotNull())
+    )

@@ -49,6 +49,7 @@ CASES = [
     (quality.trip_quality_report, quality.TRIP_QUALITY_REPORT_SQL),
     (quality.out_of_month_trips, quality.OUT_OF_MONTH_TRIPS_SQL),
     (quality.validate_fhv_bases, quality.VALIDATE_FHV_BASES_SQL),
+    (quality.validate_dimensions, quality.VALIDATE_DIMENSIONS_SQL),
     (graphs.base_affiliation_groups, graphs.BASE_AFFILIATION_GROUPS_SQL),
     (streams.stream_raw_rides, streams.RAW_RIDES_SQL),
     (streams.stream_processed_rides, streams.PROCESSED_RIDES_SQL),
@@ -73,7 +74,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[17:44], ids=[c[0].__name__ for c in CASES[:12] + CASES[17:44]])
+@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[17:45], ids=[c[0].__name__ for c in CASES[:12] + CASES[17:45]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     import os
 
