@@ -160,3 +160,14 @@ def test_replace_month_in_a_new_warehouse_starts_empty(spark, sf0001, workdir):
     assert {r[0] for r in first.select("LoadMonth").distinct().collect()} == {"202401", "202402"}
     second = replace_fact_month(spark, sf0001, months=["202403"], warehouse=os.path.join(workdir, "b"))
     assert {r[0] for r in second.select("LoadMonth").distinct().collect()} == {"202403"}
+
+
+def test_base_with_text_telephone_is_kept(spark, workdir):
+    from cabstar.plans.warehouse import dimension_rows
+
+    path = os.path.join(workdir, "FhvBases.json")
+    # A registry made up for the test: the first telephone number is text.
+    with open(path, "w") as f:
+        json.dump([{"License Number": "B1", "Telephone Number": "call me"}, {"License Number": "B2", "Telephone Number": 5551}], f, indent=2)
+    rows = dimension_rows("fhv_bases", scan_json_multiline(spark, path, FHV_BASES_JSON_SCHEMA)).collect()
+    assert [(r["BaseLicenseNumber"], r["TelephoneNumber"], r["AddressCity"]) for r in rows] == [("B1", None, None), ("B2", 5551, None)]
