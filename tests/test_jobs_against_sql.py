@@ -67,6 +67,10 @@ CASES = [
 ]
 
 
+# Every job again on the small tables with NULLs, repeated rows and repeated keys.
+ODD_CASES = CASES
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     got = job(spark, sf001).toPandas()
@@ -74,7 +78,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[17:45], ids=[c[0].__name__ for c in CASES[:12] + CASES[17:45]])
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     import os
 
