@@ -132,3 +132,16 @@ def test_distinct_drivers_within_tolerance(spark, sf001):
     for r in exact:
         for got, want in zip(approx[r["h"]], (r["d"], r["c"])):
             assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
+
+
+def test_compacted_keyed_table_equals_merged_log(spark, workdir):
+    from cabstar.streaming.keyed import compact_keyed_table
+
+    path = os.path.join(workdir, "log")
+    sink = KeyedChangelogSink(path)
+    schema = spark.createDataFrame([], "k string, v long").schema
+    sink(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    sink(spark.createDataFrame([("b", 3), (None, 6)], schema), 1)
+    merged = sorted(map(tuple, read_keyed_table(spark, path, schema, ["k"]).collect()), key=str)
+    compacted = compact_keyed_table(spark, path, schema, ["k"], os.path.join(workdir, "compact"))
+    assert sorted(map(tuple, compacted.collect()), key=str) == merged == sorted([("a", 1), ("b", 3), (None, 6)], key=str)
