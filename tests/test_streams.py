@@ -145,3 +145,17 @@ def test_compacted_keyed_table_equals_merged_log(spark, workdir):
     merged = sorted(map(tuple, read_keyed_table(spark, path, schema, ["k"]).collect()), key=str)
     compacted = compact_keyed_table(spark, path, schema, ["k"], os.path.join(workdir, "compact"))
     assert sorted(map(tuple, compacted.collect()), key=str) == merged == sorted([("a", 1), ("b", 3), (None, 6)], key=str)
+
+
+def test_ride_streams_have_their_names_checkpoints_and_views(spark, sf0001, workdir):
+    from cabstar.streaming.rides import start_ride_streams
+
+    zones = spark.read.parquet(os.path.join(sf0001, "taxi_zones.parquet"))
+    stream = message_archive_stream(spark, os.path.join(sf0001, "ride_events.parquet"))
+    raw_q, processed_q = start_ride_streams(spark, stream, zones, workdir, available_now=True)
+    finish(raw_q, processed_q)
+    assert (raw_q.name, processed_q.name) == ("RawTaxiQuery", "ProcessedTaxiQuery")
+    assert os.path.isdir(os.path.join(workdir, "checkpointRaw")) and os.path.isdir(os.path.join(workdir, "checkpointProcessed"))
+    assert spark.table("TaxiZones").count() == zones.count()
+    assert spark.table("ProcessedTaxiData").isStreaming
+    assert not spark.streams.active
