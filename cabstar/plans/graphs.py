@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstar.operators.graph import connected_components, pagerank
 from cabstar.plans.reports import normalised_license
+from cabstar.session import checkpoint_reliably
 
 
 def zone_flow_pagerank(unified: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -31,7 +32,8 @@ def base_affiliation_groups(fhv_raw: DataFrame) -> DataFrame:
     )
     valid_a = F.col("a").isNotNull() & (F.col("a") != "")
     valid_b = F.col("b").isNotNull() & (F.col("b") != "")
-    ends = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    # Distinct (base, affiliated base) pairs, computed once for both the node and the edge list.
+    ends = checkpoint_reliably(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
     nodes = (
         ends.where(valid_a)
         .select(F.col("a").alias("node"))
