@@ -15,11 +15,13 @@ from cabstar.jobs.fact_sql import (
     FHV_FACTS_SQL,
     GREEN_FACTS_SQL,
     METERED_FACT_SELECT,
+    UNIFIED_FACTS_SQL,
     YELLOW_FACTS_SQL,
     latest_month_of,
 )
 from cabstar.plans import warehouse as wh
-from cabstar.schemas import WAREHOUSE_DATABASE, YELLOW
+from cabstar.plans.facts import unified_layout
+from cabstar.schemas import FEEDS, WAREHOUSE_DATABASE, YELLOW
 from cabstar.sinks.catalog import qualified
 from cabstar.sources.tables import read_table
 
@@ -126,6 +128,20 @@ def replace_fact_month(
     return table
 
 
+def load_fact_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the facts of every delivered month of the three feeds, partitioned by load month.
+
+    Each feed is cleaned once and written with dynamic partition overwrite, so
+    reloading a month replaces only that month. Returns the stored rows of the
+    three feeds in one layout, with the feed and load month; reports can be run
+    over these stored facts instead of the raw trips.
+    """
+    root = run_dir(spark, warehouse, "warehouse")
+    raw = feed_inputs(spark, source_dir)
+    stored = {name: wh.store_fact_history(spark, raw[name], FEEDS[name], root) for name in ("yellow", "green", "fhv")}
+    return unified_layout(stored["yellow"], stored["green"], stored["fhv"], extra=["LoadMonth"])
+
+
 YELLOW_FACT_OF_LATEST_MONTH_SQL = (
     f"SELECT {METERED_FACT_SELECT} FROM ({YELLOW_FACTS_SQL}) WHERE file_month = {latest_month_of('yellow_trips')}"
 )
@@ -164,3 +180,5 @@ YELLOW_FACT_TWICE_SQL = f"""SELECT * FROM ({YELLOW_FACT_OF_LATEST_MONTH_SQL})
 UNION ALL SELECT * FROM ({YELLOW_FACT_OF_LATEST_MONTH_SQL})"""
 
 YELLOW_FACT_BY_LOAD_MONTH_SQL = f"SELECT {METERED_FACT_SELECT}, file_month AS LoadMonth FROM ({YELLOW_FACTS_SQL})"
+
+FACT_HISTORY_SQL = f"SELECT * EXCLUDE (file_month), file_month AS LoadMonth FROM ({UNIFIED_FACTS_SQL})"

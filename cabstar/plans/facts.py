@@ -154,8 +154,9 @@ def rejection_reason(feed: Feed) -> Column:
     return first_failing_rule(rules)
 
 
-def unified_layout(yellow: DataFrame, green: DataFrame, fhv: DataFrame) -> DataFrame:
-    """The three facts in one shared column layout, tagged by feed."""
+def unified_layout(yellow: DataFrame, green: DataFrame, fhv: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The three facts in one shared column layout, tagged by feed; ``extra`` columns are kept last."""
+    extra = list(extra or [])
     metered_only = ["VendorID", "PassengerCount", "TripDistance", "TotalAmount", "PaymentType"]
     common = [
         "PickupTime",
@@ -175,6 +176,7 @@ def unified_layout(yellow: DataFrame, green: DataFrame, fhv: DataFrame) -> DataF
             *common,
             *metered_only,
             F.lit(None).cast("string").alias("BaseLicenseNumber"),
+            *extra,
         )
 
     fhv_part = fhv.select(
@@ -186,6 +188,7 @@ def unified_layout(yellow: DataFrame, green: DataFrame, fhv: DataFrame) -> DataF
         F.lit(None).cast("double").alias("TotalAmount"),
         F.lit(None).cast("int").alias("PaymentType"),
         "BaseLicenseNumber",
+        *extra,
     )
     return metered(yellow, "yellow").unionByName(metered(green, "green")).unionByName(fhv_part)
 

@@ -173,3 +173,40 @@ def replace_fact_month(
     stored = spark.table(name)
     view_global(stored, table)
     return stored
+
+
+def store_fact_history(
+    spark: SparkSession, raw: DataFrame, feed: Feed, warehouse: str, database: str = WAREHOUSE_DATABASE
+) -> DataFrame:
+    """Clean every delivered month of a feed into its month-partitioned fact table at once.
+
+    One de-duplication over all months (each month's rows compared within the
+    month) and one write with dynamic partition overwrite: the months present
+    in ``raw`` are replaced, other stored months stay. Reports can then scan
+    the stored facts instead of cleaning the raw trips again.
+    """
+    ensure_warehouse(spark, warehouse, database)
+    extra = ["file_month"]
+    facts = fhv_fact(raw, None, extra) if feed is FHV else fact_rows(raw, feed, None, extra)
+    facts = facts.withColumnRenamed("file_month", "LoadMonth")
+    table = f"{feed.table}{MONTHLY_SUFFIX}"
+    name = qualified(database, table)
+    path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
+    if spark.catalog.tableExists(f"{database}.{table}") and not same_location(spark, name, path):
+        forget_table(spark, table, database)
+    (
+        facts.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("LoadMonth")
+        .parquet(path)
+    )
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields if f.name != "LoadMonth")
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}, LoadMonth STRING) USING parquet PARTITIONED BY (LoadMonth) LOCATION '{path}'"
+        )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(f"{database}.{table}")
+    stored = spark.table(name)
+    view_global(stored, table)
+    return stored

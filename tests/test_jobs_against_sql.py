@@ -18,6 +18,7 @@ CASES = [
     (warehouse.load_fhv_bases_dim, warehouse.FHV_BASES_DIM_SQL),
     (warehouse.rerun_yellow_fact_append, warehouse.YELLOW_FACT_TWICE_SQL),
     (warehouse.replace_fact_month, warehouse.YELLOW_FACT_BY_LOAD_MONTH_SQL),
+    (warehouse.load_fact_history, warehouse.FACT_HISTORY_SQL),
     (entry.run_job_entry, entry.JOB_ENTRY_WAREHOUSE_SQL),
     (movies.load_movies, movies.LOAD_MOVIES_SQL),
     (movies.validate_movies, movies.VALIDATE_MOVIES_SQL),
