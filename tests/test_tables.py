@@ -171,3 +171,17 @@ def test_base_with_text_telephone_is_kept(spark, workdir):
         json.dump([{"License Number": "B1", "Telephone Number": "call me"}, {"License Number": "B2", "Telephone Number": 5551}], f, indent=2)
     rows = dimension_rows("fhv_bases", scan_json_multiline(spark, path, FHV_BASES_JSON_SCHEMA)).collect()
     assert [(r["BaseLicenseNumber"], r["TelephoneNumber"], r["AddressCity"]) for r in rows] == [("B1", None, None), ("B2", 5551, None)]
+
+
+def test_reports_over_stored_facts_equal_reports_over_raw_trips(spark, sf0001, workdir):
+    from cabstar.jobs import reports
+    from cabstar.jobs.warehouse import load_fact_history
+    from cabstar.plans import reports as R
+
+    stored = load_fact_history(spark, sf0001, warehouse=os.path.join(workdir, "wh"))
+    for plan, job in ((R.daily_trip_summary, reports.daily_trip_summary), (R.zone_pickup_dropoff_matrix, reports.zone_pickup_dropoff_matrix)):
+        got = sorted(map(tuple, plan(stored).collect()), key=str)
+        want = sorted(map(tuple, job(spark, sf0001).collect()), key=str)
+        assert len(got) == len(want)
+        for a, b in zip(got, want):
+            assert all(x == y or (isinstance(x, float) and abs(x - y) < 1e-9) or (x != x and y != y) for x, y in zip(a, b))
