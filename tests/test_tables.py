@@ -185,3 +185,16 @@ def test_reports_over_stored_facts_equal_reports_over_raw_trips(spark, sf0001, w
         assert len(got) == len(want)
         for a, b in zip(got, want):
             assert all(x == y or (isinstance(x, float) and abs(x - y) < 1e-9) or (x != x and y != y) for x, y in zip(a, b))
+
+
+def test_fact_views_are_application_wide_and_zone_view_is_per_session(spark, sf0001, workdir):
+    from cabstar.plans.warehouse import load_dimension
+    from cabstar.sinks.catalog import view_session
+
+    zones = spark.read.parquet(os.path.join(sf0001, "taxi_zones.parquet"))
+    load_dimension(spark, "taxi_zones", zones, os.path.join(workdir, "wh"))
+    view_session(zones, "TaxiZonesForThisSession")
+    other = spark.newSession()
+    assert other.table("global_temp.DimTaxiZones").count() == zones.count()
+    assert not other.catalog.tableExists("TaxiZonesForThisSession")
+    assert spark.catalog.tableExists("TaxiZonesForThisSession")
