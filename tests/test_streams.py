@@ -143,8 +143,12 @@ def test_compacted_keyed_table_equals_merged_log(spark, workdir):
     sink(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
     sink(spark.createDataFrame([("b", 3), (None, 6)], schema), 1)
     merged = sorted(map(tuple, read_keyed_table(spark, path, schema, ["k"]).collect()), key=str)
-    compacted = compact_keyed_table(spark, path, schema, ["k"], os.path.join(workdir, "compact"))
+    compacted = compact_keyed_table(spark, path, schema, ["k"])
     assert sorted(map(tuple, compacted.collect()), key=str) == merged == sorted([("a", 1), ("b", 3), (None, 6)], key=str)
+    sink(spark.createDataFrame([("a", 9), ("c", 2)], schema), 2)
+    after = sorted(map(tuple, read_keyed_table(spark, path, schema, ["k"]).collect()), key=str)
+    assert after == sorted([("a", 9), ("b", 3), ("c", 2), (None, 6)], key=str)
+    assert sorted(map(tuple, compact_keyed_table(spark, path, schema, ["k"]).collect()), key=str) == after
 
 
 def test_ride_streams_have_their_names_checkpoints_and_views(spark, sf0001, workdir):
