@@ -1,4 +1,4 @@
-"""DuckDB SQL for fact rows, shared by the reference SQL of the jobs.
+"""DuckDB SQL for fact rows, shared by the SQL checks of the jobs.
 
 These statements restate the fact rules in SQL over the delivered tables
 (registered as views under their names). They serve as an independent check
