@@ -56,18 +56,22 @@ def load_facts(spark: SparkSession, source_dir: str, month: str | None = None, w
 
 
 def load_payment_types_dim(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the payment types dimension in full, as delivered."""
     return wh.load_dimension(spark, "payment_types", read_table(spark, source_dir, "payment_types"), run_dir(spark, warehouse, "warehouse"))
 
 
 def load_rate_codes_dim(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the rate codes dimension in full, as delivered (its own table)."""
     return wh.load_dimension(spark, "rate_codes", read_table(spark, source_dir, "rate_codes"), run_dir(spark, warehouse, "warehouse"))
 
 
 def load_taxi_zones_dim(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the zones dimension in full, as delivered."""
     return wh.load_dimension(spark, "taxi_zones", read_table(spark, source_dir, "taxi_zones"), run_dir(spark, warehouse, "warehouse"))
 
 
 def load_fhv_bases_dim(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the for-hire base registry, flattened into 13 columns."""
     return wh.load_dimension(spark, "fhv_bases", read_table(spark, source_dir, "fhv_bases"), run_dir(spark, warehouse, "warehouse"))
 
 
