@@ -182,19 +182,23 @@ def negative_duration_trips(unified: DataFrame) -> DataFrame:
 def trip_duration_median_by_zone(fact: DataFrame) -> DataFrame:
     """Exact median, minimum and maximum duration per pickup zone.
 
-    ``percentile`` is exact and keeps a count per distinct value, which stays
-    small for durations rounded to whole minutes.
+    The (zone, minutes) pairs are computed once and checkpointed; the median is
+    found by selection (see ``exact_percentiles``), so a busy zone with many
+    distinct durations -- stray years give millions of them -- is spread over
+    all tasks instead of being held in one.
     """
-    return (
-        fact.where(F.col("TripTimeInMinutes").isNotNull())
-        .groupBy("PickupLocationId")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.percentile("TripTimeInMinutes", 0.5).alias("median_minutes"),
-            F.min("TripTimeInMinutes").alias("min_minutes"),
-            F.max("TripTimeInMinutes").alias("max_minutes"),
-        )
+    narrow = checkpoint_reliably(
+        fact.where(F.col("TripTimeInMinutes").isNotNull()).select("PickupLocationId", "TripTimeInMinutes")
+    )
+    medians = exact_percentiles(narrow, ["PickupLocationId"], "TripTimeInMinutes", [0.5], materialize=False)
+    stats = narrow.groupBy("PickupLocationId").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.min("TripTimeInMinutes").alias("min_minutes"),
+        F.max("TripTimeInMinutes").alias("max_minutes"),
     )
+    m = medians.select(F.col("PickupLocationId").alias("__zone"), F.col("q0").alias("median_minutes"))
+    joined = stats.join(m, stats.PickupLocationId.eqNullSafe(m.__zone), "left")
+    return joined.select("PickupLocationId", "trips", "median_minutes", "min_minutes", "max_minutes")
 
 
 def trip_duration_quantiles_approx(unified: DataFrame, accuracy: int = 10_000) -> DataFrame:
