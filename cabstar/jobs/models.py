@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.jobs.common import all_facts
 from cabstar.plans import models as Md
 from cabstar.plans.facts import metered_layout
+from cabstar.session import checkpoint_reliably
 
 
 def _metered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,10 +16,16 @@ def _metered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fare_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted total amount for every June 2024 metered trip, trained on January to May."""
-    return Md.fare_amount_model(_metered_facts(spark, source_dir))
+    """Predicted total amount for every June 2024 metered trip, trained on January to May.
+
+    The facts are cleaned once and checkpointed, since training and scoring both read them.
+    """
+    return Md.fare_amount_model(checkpoint_reliably(_metered_facts(spark, source_dir)))
 
 
 def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted trip minutes for every June 2024 metered trip, trained on January to May."""
-    return Md.trip_duration_model(_metered_facts(spark, source_dir))
+    """Predicted trip minutes for every June 2024 metered trip, trained on January to May.
+
+    The facts are cleaned once and checkpointed, since training and scoring both read them.
+    """
+    return Md.trip_duration_model(checkpoint_reliably(_metered_facts(spark, source_dir)))
