@@ -66,11 +66,11 @@ def _quality_sql(table: str, prefix: str | None) -> str:
                 "Dispatching_base_number, Dispatching_base_num, file_month")
         feed = "fhv"
     minutes = f"round(date_diff('second', date_trunc('second', {pickup}), date_trunc('second', {dropoff})) / 60)"
-    return f"""SELECT '{feed}' AS feed, file_month, sum(n) AS input_rows,
-  coalesce(sum(n) FILTER (WHERE r = 'no_passengers'), 0) AS rejected_passengers,
-  coalesce(sum(n) FILTER (WHERE r = 'no_distance'), 0) AS rejected_distance,
-  coalesce(sum(n) FILTER (WHERE r = 'missing_location'), 0) AS rejected_location,
-  coalesce(sum(n - 1) FILTER (WHERE r IS NULL), 0) AS duplicates_removed,
+    return f"""SELECT '{feed}' AS feed, file_month, CAST(sum(n) AS BIGINT) AS input_rows,
+  CAST(coalesce(sum(n) FILTER (WHERE r = 'no_passengers'), 0) AS BIGINT) AS rejected_passengers,
+  CAST(coalesce(sum(n) FILTER (WHERE r = 'no_distance'), 0) AS BIGINT) AS rejected_distance,
+  CAST(coalesce(sum(n) FILTER (WHERE r = 'missing_location'), 0) AS BIGINT) AS rejected_location,
+  CAST(coalesce(sum(n - 1) FILTER (WHERE r IS NULL), 0) AS BIGINT) AS duplicates_removed,
   count(*) FILTER (WHERE r IS NULL) AS output_rows,
   count(*) FILTER (WHERE r IS NULL AND {minutes} < 0) AS negative_duration,
   count(*) FILTER (WHERE r IS NULL AND ({pickup} IS NULL OR strftime({pickup}, '%Y%m') <> file_month)) AS outside_month

@@ -77,7 +77,8 @@ SURVIVING_TWIN_TRIPS_SQL = f"""WITH f AS (
   SELECT feed, file_month, {METERED_FACT_SELECT}, NULL AS BaseLicenseNumber FROM ({METERED_FACTS_SQL})
   UNION ALL SELECT 'fhv', file_month, NULL, NULL, NULL, PickupTime, DropTime, PickupLocationId, DropLocationId,
     NULL, NULL, TripYear, TripMonth, TripDay, TripTimeInMinutes, TripType, BaseLicenseNumber FROM ({FHV_FACTS_SQL}))
-SELECT feed, file_month, sum(n) AS fact_rows, count(*) AS distinct_fact_rows, sum(n) - count(*) AS twin_rows
+SELECT feed, file_month, CAST(sum(n) AS BIGINT) AS fact_rows, count(*) AS distinct_fact_rows,
+  CAST(sum(n) - count(*) AS BIGINT) AS twin_rows
 FROM (SELECT *, count(*) AS n FROM f GROUP BY ALL) GROUP BY feed, file_month"""
 
 

@@ -200,7 +200,7 @@ PROCESSED_RIDES_SQL = f"""SELECT {_PROCESSED_SELECT} FROM ({DECODED_MESSAGES_SQL
 RIDE_OUTPUT_COUNTS_SQL = f"""SELECT 'RawTaxiQuery' AS query_name, count(*) AS rows FROM ride_events
 UNION ALL SELECT 'ProcessedTaxiQuery', count(*) FROM ({PROCESSED_RIDES_SQL})"""
 
-TRIP_TYPE_COUNTS_SQL = f"""SELECT TripType, count(*) AS rides, sum(PassengerCount) AS passengers
+TRIP_TYPE_COUNTS_SQL = f"""SELECT TripType, count(*) AS rides, CAST(sum(PassengerCount) AS BIGINT) AS passengers
 FROM ({PROCESSED_RIDES_SQL}) GROUP BY TripType"""
 
 RIDES_WITH_ZONES_SQL = f"""SELECT p.*, z.Borough, z.Zone FROM ({PROCESSED_RIDES_SQL}) p
@@ -212,7 +212,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY sequence_number) AS
 
 ZONE_WINDOW_COUNTS_SQL = f"""SELECT PickupLocationId, time_bucket(INTERVAL 15 MINUTE, PickupTime) AS window_start,
   time_bucket(INTERVAL 15 MINUTE, PickupTime) + INTERVAL 15 MINUTE AS window_end, count(*) AS rides,
-  count(*) FILTER (WHERE TripType = 'SharedTrip') AS shared_rides, sum(PassengerCount) AS passengers
+  count(*) FILTER (WHERE TripType = 'SharedTrip') AS shared_rides, CAST(sum(PassengerCount) AS BIGINT) AS passengers
 FROM ({PROCESSED_RIDES_SQL}) WHERE PickupTime IS NOT NULL GROUP BY 1, 2"""
 
 LATE_RIDES_SQL = f"""SELECT sequence_number, Id, PickupTime, enqueued_time,
@@ -245,7 +245,8 @@ DRIVER_DAILY_ACTIVITY_SQL = f"""WITH p AS (SELECT * FROM ({PROCESSED_WITH_SEQUEN
 u AS (SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY sequence_number) AS k
       FROM p WHERE Id IS NOT NULL) WHERE k = 1
       UNION ALL SELECT * FROM p WHERE Id IS NULL)
-SELECT DriverLicense, CAST(PickupTime AS DATE) AS pickup_date, count(*) AS rides, sum(PassengerCount) AS passengers,
+SELECT DriverLicense, CAST(PickupTime AS DATE) AS pickup_date, count(*) AS rides,
+  CAST(sum(PassengerCount) AS BIGINT) AS passengers,
   count(DISTINCT PickupLocationId) AS zones, min(PickupTime) AS first_pickup, max(PickupTime) AS last_pickup
 FROM u GROUP BY 1, 2"""
 
