@@ -79,28 +79,39 @@ def exact_percentiles(
         F.element_at("__br", 2 * F.col("__pid") + 1).alias("__L"),
         F.element_at("__br", 2 * F.col("__pid") + 2).alias("__U"),
     )
-    targets = targets.persist()
+    # A group no larger than the candidate limit needs no bracket: its full
+    # range holds every target rank, with nothing below and all rows inside.
+    small = F.col("__n") <= F.lit(max_candidates)
+    targets = targets.select(
+        *keys, "__pid", "__n", "__min", "__max", "__lo", "__hi", "__frac",
+        F.when(small, F.col("__min")).otherwise(F.col("__L")).alias("__L"),
+        F.when(small, F.col("__max")).otherwise(F.col("__U")).alias("__U"),
+        F.when(small, F.lit(0)).cast("long").alias("__below"),
+        F.when(small, F.col("__n")).alias("__inside"),
+    ).persist()
     key_cols = [*keys, "__pid"]
     for _ in range(max_passes):
-        t = broadcast_if_small(targets)
-        joined = base.join(t, [base[k].eqNullSafe(t[k]) for k in keys]).drop(*[t[k] for k in keys])
-        inside = (F.col("__x") >= F.col("__L")) & (F.col("__x") <= F.col("__U"))
-        counts = joined.groupBy(*key_cols).agg(
-            F.count_if(F.col("__x") < F.col("__L")).alias("__below"),
-            F.count_if(inside).alias("__inside"),
-        )
-        targets = _join_on(targets.drop("__below", "__inside"), counts, key_cols)
-        valid = (F.col("__below") <= F.col("__lo")) & (F.col("__below") + F.col("__inside") >= F.col("__hi") + 1)
-        # A bracket that misses its target rank falls back to the group's full
-        # range, whose counts are known: nothing below, all rows inside.
-        targets = targets.select(
-            *key_cols, "__n", "__min", "__max", "__lo", "__hi", "__frac",
-            F.when(valid, F.col("__L")).otherwise(F.col("__min")).alias("__L"),
-            F.when(valid, F.col("__U")).otherwise(F.col("__max")).alias("__U"),
-            F.when(valid, F.col("__below")).otherwise(F.lit(0)).alias("__below"),
-            F.when(valid, F.col("__inside")).otherwise(F.col("__n")).alias("__inside"),
-        )
-        targets = targets.persist()
+        unchecked = targets.where(F.col("__inside").isNull())
+        if unchecked.limit(1).count() > 0:
+            t = broadcast_if_small(unchecked)
+            joined = base.join(t, [base[k].eqNullSafe(t[k]) for k in keys]).drop(*[t[k] for k in keys])
+            inside = (F.col("__x") >= F.col("__L")) & (F.col("__x") <= F.col("__U"))
+            counts = joined.groupBy(*key_cols).agg(
+                F.count_if(F.col("__x") < F.col("__L")).alias("__below"),
+                F.count_if(inside).alias("__inside"),
+            )
+            counted = _join_on(unchecked.drop("__below", "__inside"), counts, key_cols)
+            valid = (F.col("__below") <= F.col("__lo")) & (F.col("__below") + F.col("__inside") >= F.col("__hi") + 1)
+            # A bracket that misses its target rank falls back to the group's full
+            # range, whose counts are known: nothing below, all rows inside.
+            checked = counted.select(
+                *key_cols, "__n", "__min", "__max", "__lo", "__hi", "__frac",
+                F.when(valid, F.col("__L")).otherwise(F.col("__min")).alias("__L"),
+                F.when(valid, F.col("__U")).otherwise(F.col("__max")).alias("__U"),
+                F.when(valid, F.col("__below")).otherwise(F.lit(0)).alias("__below"),
+                F.when(valid, F.col("__inside")).otherwise(F.col("__n")).alias("__inside"),
+            )
+            targets = targets.where(F.col("__inside").isNotNull()).unionByName(checked).persist()
         if targets.where(_too_wide(max_candidates)).limit(1).count() == 0:
             break
         targets = checkpoint_reliably(_narrow(base, targets, keys, buckets, max_candidates))
