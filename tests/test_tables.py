@@ -198,3 +198,17 @@ def test_fact_views_are_application_wide_and_zone_view_is_per_session(spark, sf0
     assert other.table("global_temp.DimTaxiZones").count() == zones.count()
     assert not other.catalog.tableExists("TaxiZonesForThisSession")
     assert spark.catalog.tableExists("TaxiZonesForThisSession")
+
+
+def test_json_lines_with_a_bad_line_keep_the_dimension_columns(spark, workdir):
+    from cabstar.plans.warehouse import dimension_rows
+
+    path = os.path.join(workdir, "PaymentTypes.json")
+    # Made-up delivery: the second line is broken on purpose.
+    with open(path, "w") as f:
+        f.write('{"PaymentTypeID": 1, "PaymentType": "Credit card"}\n{"PaymentTypeID": 2, "PaymentType": \n')
+    raw = scan_json_lines(spark, path)
+    assert "_corrupt_record" in raw.columns
+    rows = dimension_rows("payment_types", raw)
+    assert rows.columns == ["PaymentTypeID", "PaymentType"]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([(1, "Credit card"), (None, None)], key=str)
