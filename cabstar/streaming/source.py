@@ -12,18 +12,27 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstar.schemas import RIDE_MESSAGE_SCHEMA
 
 
 def stream_source(
-    spark: SparkSession, fmt: str, options: dict[str, str] | None = None, payload_column: str = "body"
+    spark: SparkSession,
+    fmt: str,
+    options: dict[str, str] | None = None,
+    payload_column: str = "body",
+    schema: StructType | None = None,
 ) -> DataFrame:
     """A streaming DataFrame from any broker format, with the payload named ``body``.
 
-    Connection options are passed through and never logged.
+    Connection options are passed through and never logged. File-based
+    sources (a landing folder) need ``schema``.
     """
-    sdf = spark.readStream.format(fmt).options(**(options or {})).load()
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    sdf = reader.load()
     if payload_column != "body":
         sdf = sdf.withColumnRenamed(payload_column, "body")
     return sdf

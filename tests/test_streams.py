@@ -163,3 +163,20 @@ def test_ride_streams_have_their_names_checkpoints_and_views(spark, sf0001, work
     assert spark.table("TaxiZones").count() == zones.count()
     assert spark.table("ProcessedTaxiData").isStreaming
     assert not spark.streams.active
+
+
+def test_stream_source_renames_the_payload(spark, workdir):
+    from pyspark.sql import types as T
+
+    from cabstar.streaming.source import stream_source
+
+    landing = os.path.join(workdir, "landing")
+    rows = [(1, 0, dt.datetime(2024, 1, 1), b'{"Id":1,"PassengerCount":1}')]
+    schema = T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
+                           T.StructField("enqueued_time", T.TimestampNTZType()), T.StructField("payload", T.BinaryType())])
+    spark.createDataFrame(rows, schema).write.parquet(landing)
+    sdf = stream_source(spark, "parquet", {"path": landing}, payload_column="payload", schema=schema)
+    assert "body" in sdf.columns and sdf.isStreaming
+    out = os.path.join(workdir, "out")
+    finish(start_processed_sink(processed_rides(raw_rides(sdf)), out, os.path.join(workdir, "cp"), available_now=True))
+    assert [r["Id"] for r in spark.read.parquet(out).collect()] == [1]
