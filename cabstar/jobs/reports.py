@@ -19,7 +19,7 @@ from cabstar.jobs.fact_sql import (
     YELLOW_FACTS_SQL,
 )
 from cabstar.plans import reports as R
-from cabstar.plans.facts import metered_layout, unified_layout, yellow_fact
+from cabstar.plans.facts import metered_layout, yellow_fact
 from cabstar.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS
 from cabstar.sources.tables import read_table
 
