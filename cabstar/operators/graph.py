@@ -1,15 +1,16 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Both run as a loop of joins and aggregations on Spark. The edge list is
-aggregated, partitioned by its target and kept in memory; every few
-iterations the state is checkpointed to the application's shared checkpoint
-folder (reliable storage, so a lost executor cannot lose it), which also
-keeps query plans short.
+Both run as a loop of joins and aggregations on Spark until nothing changes
+any more; neither has a limit on the number of rounds. The state is
+checkpointed to the application's shared checkpoint folder (reliable storage,
+so a lost executor cannot lose it), which also keeps query plans short.
+
+Edges are joined by Spark's own shuffles, never by a partitioning fixed in
+advance: adaptive execution can then split the partition of a hub.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +24,7 @@ def _maybe_broadcast(df: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(df) if nodes <= BROADCAST_NODE_LIMIT else df
 
 
-def _vector_times(vec: DataFrame, matrix: DataFrame, nodes: int, value: str) -> DataFrame:
-    """(node, value) row vector times a (src, dst, m) matrix, for every target node."""
-    joined = matrix.join(_maybe_broadcast(vec, nodes), matrix.src == vec.node)
-    return joined.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col(value) * F.col("m")).alias(value))
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 1000,
-    block: int = 8,
-    squarings: int = 1,
-    edges_per_partition: int = 200_000,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 12) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight) rows.
 
     Returns (node, pagerank, out_weight, in_weight) for every node that appears
@@ -45,122 +32,110 @@ def pagerank(
     nodes, as does the teleport step. With a uniform teleport vector the
     solution is proportional to the fixed point of x = c + x M, with
     c = (1 - d)/N and M = d P over the real edges only; that fixed point is
-    found by power iteration and normalised to sum to one, so no
-    per-iteration scalar (the dangling mass) is needed.
-
-    The affine step is first squared ``squarings`` times (c + cM, M M), so
-    each iteration advances 2**squarings steps. Every node has a zero-weight
-    self-loop, so one broadcast join of the rank vector with the cached matrix
-    rows (partitioned by target) and one aggregation without a shuffle give
-    the next vector for all nodes. The change between checkpoints bounds the
-    remaining error (geometric convergence with ratio d).
+    found by power iteration over the sparse edge list and normalised to sum to
+    one, so no per-iteration scalar (the dangling mass) is needed.
+
+    The state is checkpointed every ``block`` steps. Each step shrinks the error
+    by the factor d < 1, so the loop always ends; it stops when a block changes
+    the ranks by less than ``tol`` in total.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     spark = edges.sparkSession
     shared_root(spark)
     weights = checkpoint_reliably(edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")))
     out_w = weights.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_weight"))
     in_w = weights.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_weight"))
-    nodes = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
-    nodes = checkpoint_reliably(nodes)
+    nodes = checkpoint_reliably(
+        out_w.join(in_w, "node", "full").select(
+            "node", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("out_weight", "in_weight"))
+        )
+    )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node int, pagerank double, out_weight bigint, in_weight bigint")
-    matrix = weights.join(out_w, weights.src == out_w.node).select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
-    )
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("m"))
-    matrix = matrix.unionByName(loops)
-    const = nodes.select("node", F.lit((1.0 - damping) / n).alias("c"))
-    for _ in range(squarings):
-        const = checkpoint_reliably(
-            const.join(_vector_times(const, matrix, n, "c").withColumnRenamed("c", "cm"), "node").select(
-                "node", (F.col("c") + F.col("cm")).alias("c")
-            )
+    shares = nodes.where(F.col("out_weight") > 0).select(F.col("node").alias("src"), "out_weight")
+    matrix = checkpoint_reliably(
+        weights.join(_maybe_broadcast(shares, n), "src").select(
+            "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
         )
-        left = matrix.select(F.col("src"), F.col("dst").alias("mid"), F.col("m").alias("m1"))
-        right = matrix.select(F.col("src").alias("mid2"), F.col("dst"), F.col("m").alias("m2"))
-        matrix = checkpoint_reliably(
-            left.join(right, left.mid == right.mid2).groupBy("src", "dst").agg(F.sum(F.col("m1") * F.col("m2")).alias("m"))
-        )
-    rows = matrix.count()
-    parts = max(2, -(-rows // edges_per_partition))
-    matrix = matrix.repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    const = F.broadcast(const) if n <= BROADCAST_NODE_LIMIT else const
+    )
+    start = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
-        return (
-            _vector_times(x, matrix, n, "x")
-            .join(const, "node")
-            .select("node", (F.col("c") + F.col("x")).alias("x"))
+        """One step; a node that no edge enters keeps the constant part."""
+        moved = matrix.join(_maybe_broadcast(x, n), matrix.src == x.node).select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("m")).alias("part")
         )
+        constant = nodes.select("node", F.lit(start).alias("part"))
+        return moved.unionByName(constant).groupBy("node").agg(F.sum("part").alias("x"))
 
-    x = checkpoint_reliably(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
-        prev = x
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    change = float("inf")
+    while change >= tol:
+        before = x
         for _ in range(block):
             x = step(x)
         x = checkpoint_reliably(x)
-        done += block
         change = (
-            x.join(_maybe_broadcast(prev.withColumnRenamed("x", "x_prev"), n), "node")
-            .agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))))
+            x.join(_maybe_broadcast(before.withColumnRenamed("x", "x_before"), n), "node")
+            .agg(F.sum(F.abs(F.col("x") - F.col("x_before"))))
             .first()[0]
         )
-        if change is not None and change < tol:
-            break
-    matrix.unpersist()
     total = x.agg(F.sum("x")).first()[0]
-    return (
-        x.join(out_w, "node", "left")
-        .join(in_w, "node", "left")
-        .select(
-            "node",
-            (F.col("x") / F.lit(total)).alias("pagerank"),
-            F.coalesce(F.col("out_weight"), F.lit(0.0)).cast("long").alias("out_weight"),
-            F.coalesce(F.col("in_weight"), F.lit(0.0)).cast("long").alias("in_weight"),
-        )
+    return x.join(nodes, "node").select(
+        "node",
+        (F.col("x") / F.lit(total)).alias("pagerank"),
+        F.col("out_weight").cast("long").alias("out_weight"),
+        F.col("in_weight").cast("long").alias("in_weight"),
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``edges`` holds undirected (a, b) pairs and ``nodes`` a ``node`` column;
-    node values must be orderable (for strings: binary order). Each round
-    propagates the smallest label across every edge (an aggregation with a
-    partial stage, so a hub with many neighbours stays balanced), then lets
-    every node jump to its label's label; rounds stop when no label changes.
+    node values must be orderable (for strings: binary order). Returns
+    (node, label).
+
+    Every edge is kept as (high, low). A round links the high end to the
+    smallest node that its low end knows, then links all low ends of a node to
+    the smallest of them. Edges never multiply, and the number of rounds grows
+    with the logarithm of the longest path. At the end each component is a star
+    around its smallest node; the loop stops only when a round changes nothing.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
-    both = (
-        edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-        .repartition("u")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = checkpoint_reliably(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.u == labels.node).groupBy("v").agg(F.min("label").alias("offer"))
-        step = labels.join(offers, labels.node == offers.v, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+    shared_root(edges.sparkSession)
+
+    def tidy(pairs: DataFrame) -> DataFrame:
+        high, low = F.greatest("a", "b"), F.least("a", "b")
+        return pairs.where(F.col("a") != F.col("b")).select(high.alias("high"), low.alias("low")).distinct()
+
+    def lowest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("least_low"))
+
+    def digest(pairs: DataFrame) -> tuple:
+        hashes = (F.xxhash64("high", "low"), F.xxhash64("low", "high", F.lit(1)))
+        return tuple(
+            pairs.agg(F.count(F.lit(1)), *(F.sum(h.cast("decimal(20,0)")) for h in hashes)).first()
         )
-        target = step.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = checkpoint_reliably(
-            step.join(target, step.label == target.t_node, "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
+
+    pairs = checkpoint_reliably(tidy(edges.select("a", "b")))
+    seen, now = None, digest(pairs)
+    while now != seen:
+        known = lowest(pairs)
+        jumped = tidy(
+            pairs.join(known, pairs.low == known.at, "left").select(
+                F.col("high").alias("a"), F.coalesce("least_low", "low").alias("b")
             )
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        known = lowest(jumped)
+        ends = jumped.join(known, jumped.high == known.at).select(
+            F.explode(F.array(F.struct(F.col("high").alias("a")), F.struct(F.col("low").alias("a")))).alias("end"),
+            F.col("least_low").alias("b"),
         )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        pairs = checkpoint_reliably(tidy(ends.select("end.a", "b")))
+        seen, now = now, digest(pairs)
+    found = nodes.select("node").distinct()
+    return found.join(pairs, found.node == pairs.high, "left").select(
+        "node", F.coalesce("low", "node").alias("label")
+    )

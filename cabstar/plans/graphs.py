@@ -41,7 +41,7 @@ def base_affiliation_groups(fhv_raw: DataFrame) -> DataFrame:
         .distinct()
     )
     edges = ends.where(valid_a & valid_b & (F.col("a") != F.col("b"))).select("a", "b")
-    labels = connected_components(edges, nodes)
+    labels = checkpoint_reliably(connected_components(edges, nodes))
     sizes = labels.groupBy(F.col("label").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, labels.label == sizes.group_id).select(
         F.col("node").alias("license"), "group_id", "group_size"
