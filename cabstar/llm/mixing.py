@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 MOST_PASSES = 3.0
 # Key ranges per doubling of the key; a range holds about a thousandth of a source at most.
-RANGES_PER_DOUBLING = 1024
+RANGES_PER_DOUBLING = 256
 
 
 def text_quality(text: Column) -> Column:

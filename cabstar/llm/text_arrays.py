@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 # Bytes that a block of texts holds at most, unless a single text is longer.
 BLOCK_BYTES = 2 << 20
+ROWS_PER_BLOCK = 4096
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -37,19 +38,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def text_blocks(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets): the UTF-8 bytes of some rows and where each row starts and ends."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
-    if not len(texts):
-        return
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
-        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        first = last
+        # Rows that fit in a block, by their bytes; each block is lowered on its own to save memory.
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts.slice(first, ROWS_PER_BLOCK)), 0).to_numpy(zero_copy_only=False))
+        rows = max(1, int(np.searchsorted(sizes, BLOCK_BYTES, "right")))
+        block = pc.fill_null(texts.slice(first, rows), "").cast(pa.large_string())
+        if lower:
+            block = pc.utf8_lower(block)
+        offsets = np.frombuffer(block.buffers()[1], np.int64)[block.offset : block.offset + rows + 1]
+        buffer = block.buffers()[2]
+        data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
+        yield first, data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        first += rows
 
 
 def _factor_powers(n: int) -> list[np.ndarray]:
