@@ -1,11 +1,12 @@
 """Decoding of ride messages and zone-safe time helpers.
 
-A message body is UTF-8 JSON text holding one object. Field extraction goes
-through Spark's VARIANT type so that the JSON type of every value can be
-checked: a value of the wrong JSON type (a quoted number, a number where text
-is expected, a fraction where an integer is expected) becomes NULL on its own,
-while a body that is not a single JSON object yields NULL in every field.
-Keys are matched case-sensitively and unknown keys are ignored.
+A message body is UTF-8 JSON text holding one object. Numbers and times are
+read through Spark's VARIANT type, so that the JSON type of the value can be
+checked: a value of the wrong type (a quoted number, a fraction where an integer
+is expected) becomes NULL on its own. A text field takes any value: a number
+gives its digits, an object or array its JSON text. A body that is not exactly
+one JSON object yields NULL in every field. Keys are matched case-sensitively;
+unknown keys are ignored, also when they are repeated.
 """
 
 from __future__ import annotations
@@ -36,27 +37,37 @@ def iso_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), utc_text.try_cast("timestamp"))
 
 
-def _json_field(variant: Column, key: str, kind: str) -> Column:
-    path = f"$.{key}"
-    json_type = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    if kind == "int":
-        return F.when(json_type == "BIGINT", F.try_variant_get(variant, path, "int"))
-    text = F.when(json_type == "STRING", F.try_variant_get(variant, path, "string"))
+def _field(value: Column, kind: str) -> Column:
     if kind == "string":
-        return text
+        return value
+    json_type = F.schema_of_variant(value)
+    if kind == "int":
+        return F.when(json_type == "BIGINT", F.try_variant_get(value, "$", "int"))
     if kind == "timestamp":
-        return iso_utc_timestamp(text)
+        return iso_utc_timestamp(F.when(json_type == "STRING", F.try_variant_get(value, "$", "string")))
     raise ValueError(f"unsupported field type {kind}")
 
 
+def json_object(text: Column) -> Column:
+    """The ride fields of one JSON object as they are, or NULL when the text is anything else.
+
+    The text is parsed as a value within an object, which text after it would break. Text that
+    closes that object itself holds more than one value when read as the content of an array.
+    """
+    fields = ", ".join(f"{name}: {'string' if kind == 'string' else 'variant'}" for name, kind in RIDE_EVENT_FIELDS)
+    parsed = F.from_json(F.concat(F.lit('{"ride":'), text, F.lit("}")), f"ride struct<{fields}>")
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single, parsed["ride"])
+
+
 def parse_ride_event(text: Column) -> Column:
     """The eight typed ride fields of one JSON text, as a struct."""
-    return ride_fields_of_variant(F.try_parse_json(text))
+    return typed_ride(json_object(text))
 
 
-def ride_fields_of_variant(variant: Column) -> Column:
-    """The eight typed ride fields of an already parsed JSON value, as a struct."""
-    return F.struct(*[_json_field(variant, name, kind).alias(name) for name, kind in RIDE_EVENT_FIELDS])
+def typed_ride(ride: Column) -> Column:
+    """The eight typed ride fields of an already parsed object, as a struct."""
+    return F.struct(*[_field(ride[name], kind).alias(name) for name, kind in RIDE_EVENT_FIELDS])
 
 
 def ntz_as_utc(ts: Column) -> Column:

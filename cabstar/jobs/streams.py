@@ -174,13 +174,17 @@ def _text_field(key: str) -> str:
     return f"CASE WHEN json_type(j, '$.{key}') = 'VARCHAR' THEN json_extract_string(j, '$.{key}') END"
 
 
+def _any_as_text(key: str) -> str:
+    return f"json_extract_string(j, '$.{key}')"
+
+
 _TIME_TEXT = _text_field("PickupTime")
 
 DECODED_MESSAGES_SQL = f"""SELECT sequence_number, partition, enqueued_time, body,
   {_int_field('Id')} AS Id, {_int_field('VendorId')} AS VendorId,
   CASE WHEN regexp_matches({_TIME_TEXT}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?$')
        THEN TRY_CAST(replace(regexp_replace({_TIME_TEXT}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END AS PickupTime,
-  {_text_field('CabLicense')} AS CabLicense, {_text_field('DriverLicense')} AS DriverLicense,
+  {_any_as_text('CabLicense')} AS CabLicense, {_any_as_text('DriverLicense')} AS DriverLicense,
   {_int_field('PickupLocationId')} AS PickupLocationId, {_int_field('PassengerCount')} AS PassengerCount,
   {_int_field('RateCodeId')} AS RateCodeId
 FROM (SELECT *, CASE WHEN json_valid(t) THEN t END AS j

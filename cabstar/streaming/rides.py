@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstar.functions.events import decode_body, ride_fields_of_variant
+from cabstar.functions.events import decode_body, json_object, typed_ride
 from cabstar.functions.trips import trip_type_rate_code
 from cabstar.operators.cleaning import drop_columns, filter_passengers
 from cabstar.operators.projections import expand_struct
@@ -28,6 +28,10 @@ ZONES_VIEW = "TaxiZones"
 RAW_TRIGGER = "10 seconds"
 PROCESSED_TRIGGER = "3 seconds"
 
+CSV_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the CSV reader gives for quoted empty text, to tell it from NULL.
+EMPTY_TEXT = "\u0001"
+
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages with the eight ride fields as columns, after the ``keep`` columns.
@@ -36,8 +40,8 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     field is taken with a check of its JSON type.
     """
     keep = list(keep or [])
-    parsed = messages.select(*keep, F.try_parse_json(decode_body(F.col("body"))).alias("__json"))
-    return expand_struct(parsed.select(*keep, ride_fields_of_variant(F.col("__json")).alias("__ride")), "__ride", keep)
+    parsed = messages.select(*keep, json_object(decode_body(F.col("body"))).alias("__json"))
+    return expand_struct(parsed.select(*keep, typed_ride(F.col("__json")).alias("__ride")), "__ride", keep)
 
 
 def raw_rides(messages: DataFrame) -> DataFrame:
@@ -52,9 +56,11 @@ def processed_rides(raw: DataFrame) -> DataFrame:
 
 
 def _start(
-    sdf: DataFrame, name: str, fmt: str, path: str, checkpoint: str, trigger: str | None, available_now: bool
+    sdf: DataFrame, name: str, fmt: str, path: str, checkpoint: str, trigger: str | None, available_now: bool,
+    options: dict | None = None,
 ) -> StreamingQuery:
     writer = sdf.writeStream.queryName(name).format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.options(**(options or {}))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.outputMode("append").start()
 
@@ -62,8 +68,8 @@ def _start(
 def start_raw_sink(
     raw: DataFrame, path: str, checkpoint: str, trigger: str = RAW_TRIGGER, available_now: bool = False, name: str = RAW_QUERY
 ) -> StreamingQuery:
-    """Append raw rides as CSV (Spark's text defaults, no header) on a fixed trigger."""
-    return _start(raw, name, "csv", path, checkpoint, trigger, available_now)
+    """Append raw rides as CSV (no header, spaces kept) on a fixed trigger."""
+    return _start(raw, name, "csv", path, checkpoint, trigger, available_now, CSV_SPACES)
 
 
 def start_processed_sink(
@@ -79,8 +85,16 @@ def start_processed_sink(
 
 
 def read_raw_output(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the raw CSV zone, read back with the eight-field schema."""
-    return spark.read.schema(RAW_RIDE_SCHEMA).csv(path)
+    """Rows of the raw CSV zone, read back with the eight-field schema.
+
+    Texts come back as they were written: with line breaks, and empty text apart from NULL.
+    """
+    reader = spark.read.schema(RAW_RIDE_SCHEMA).options(multiLine=True, emptyValue=EMPTY_TEXT, **CSV_SPACES)
+    texts = {name for name, kind in RIDE_EVENT_FIELDS if kind == "string"}
+    return reader.csv(path).select(
+        *(F.when(F.col(c) != EMPTY_TEXT, F.col(c)).when(F.col(c) == EMPTY_TEXT, "").alias(c) if c in texts else c
+          for c in RIDE_COLUMNS)
+    )
 
 
 def start_ride_streams(

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cabstar.functions.events import parse_ride_event
 from cabstar.streaming.rides import PROCESSED_COLUMNS, RIDE_COLUMNS, processed_rides, raw_rides
 
 UTC = dt.timezone.utc
@@ -44,7 +45,7 @@ def test_processed_golden_cases(spark):
 def test_wrong_json_types_are_null_on_their_own(spark):
     body = '{"Id":7,"VendorId":"2","CabLicense":503985,"DriverLicense":"D1","PickupLocationId":5.0,"PassengerCount":3}'
     r = raw_rides(messages(spark, [body])).first()
-    assert r["Id"] == 7 and r["VendorId"] is None and r["CabLicense"] is None
+    assert r["Id"] == 7 and r["VendorId"] is None and r["CabLicense"] == "503985"
     assert r["DriverLicense"] == "D1" and r["PickupLocationId"] is None and r["PassengerCount"] == 3
 
 
@@ -78,3 +79,40 @@ def test_pickup_time_is_read_in_utc_whatever_the_session_zone(spark):
         assert raw.select(F.unix_seconds("PickupTime")).first()[0] == 1704155942
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_only_a_single_object_is_a_ride(spark):
+    # Message texts made up for the test.
+    texts = {
+        '{"Id":1} trailing': None,
+        '{"Id":1}{"Id":2}': None,
+        '{"Id":1}} {}': None,
+        '{"Id":1},"a":2': None,
+        '[{"Id":1}]': None,
+        "": None,
+        ' {"Id":1,"note":"a","note":"b"}\n': 1,
+        '{"Id":"1"}': None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_ride_event("text").Id)
+    assert {r[0]: r[1] for r in rows.collect()} == texts
+
+
+def test_text_fields_take_any_value(spark):
+    # Message text made up for the test.
+    text = '{"Id":1,"CabLicense":12,"DriverLicense":{"a":[1,true]}}'
+    row = spark.createDataFrame([(text,)], "text string").select(parse_ride_event("text").alias("r")).first()["r"]
+    assert (row["CabLicense"], row["DriverLicense"]) == ("12", '{"a":[1,true]}')
+
+
+def test_raw_zone_keeps_texts(spark, workdir):
+    import os
+
+    from cabstar.streaming.rides import CSV_SPACES, RIDE_COLUMNS, read_raw_output
+
+    # Licenses made up for the test.
+    texts = ["a\nb", "", None, 'say "x", y', " padded "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "Id int, CabLicense string")
+    path = os.path.join(workdir, "raw")
+    nulls = [F.lit(None).cast("string").alias(c) if c not in rows.columns else c for c in RIDE_COLUMNS]
+    rows.select(*nulls).write.options(**CSV_SPACES).csv(path)
+    assert {r["Id"]: r["CabLicense"] for r in read_raw_output(spark, path).collect()} == dict(enumerate(texts))
