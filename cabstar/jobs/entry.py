@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.jobs import movies, streams, warehouse
-from cabstar.jobs.common import run_dir
 from cabstar.schemas import MOVIES_TABLE
 from cabstar.jobs.warehouse import WAREHOUSE_COUNTS_SQL
 
@@ -29,15 +28,14 @@ def run_job_entry(
     input is processed. Any other name (case matters) runs nothing. Source
     options and connection details are never logged.
     """
-    root = run_dir(spark, target_root, "job")
     if source_files == WAREHOUSE_SOURCE:
-        counts = warehouse.load_warehouse(spark, source_dir, processed_month, root)
+        counts = warehouse.load_warehouse(spark, source_dir, processed_month, target_root)
         return counts.select(F.col("table_name").alias("target"), "row_count")
     if source_files == MOVIES_SOURCE:
-        table = movies.load_movies(spark, source_dir, root)
+        table = movies.load_movies(spark, source_dir, target_root)
         return table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(MOVIES_TABLE).alias("target"), "row_count")
     if source_files == STREAM_SOURCE:
-        counts = streams.stream_rides(spark, source_dir, root)
+        counts = streams.stream_rides(spark, source_dir, target_root)
         return counts.select(F.col("query_name").alias("target"), F.col("rows").alias("row_count"))
     return spark.createDataFrame([], "target string, row_count bigint")
 

@@ -11,9 +11,13 @@ from cabstar.sources.tables import read_table
 
 
 def load_movies(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the delivered movie file into managed table adb_sftp_source.Movies_DB."""
-    root = run_dir(spark, warehouse, "movies").rstrip("/")
-    return M.load_movies(spark, read_table(spark, source_dir, "movies"), f"{root}/{MOVIES_DATABASE}.db")
+    """Load the delivered movie file into managed table adb_sftp_source.Movies_DB.
+
+    Without ``warehouse`` an existing database is used where it is.
+    """
+    if warehouse is None and not spark.catalog.databaseExists(MOVIES_DATABASE):
+        warehouse = run_dir(spark, None, "movies")
+    return M.load_movies(spark, read_table(spark, source_dir, "movies"), warehouse)
 
 
 LOAD_MOVIES_SQL = "SELECT movie, title, genres, year, Rating FROM movies"

@@ -18,6 +18,7 @@ from cabstar.plans.facts import fact_rows, fhv_fact
 from cabstar.schemas import DIMENSIONS, FHV, GREEN, WAREHOUSE_DATABASE, YELLOW, Feed
 from cabstar.sinks.catalog import (
     ensure_database,
+    path_has_data,
     qualified,
     same_location,
     sink_external_append,
@@ -164,6 +165,9 @@ def replace_fact_month(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, LoadMonth STRING) USING parquet "
         f"PARTITIONED BY (LoadMonth) LOCATION '{path}'"
     )
+    if path_has_data(spark, path):
+        # A catalog that has just learned of the table does not know the months stored before.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     view = f"__facts_{feed.name}_{month}"
     facts.createOrReplaceTempView(view)
     try:
@@ -188,7 +192,8 @@ def store_fact_history(
     ensure_warehouse(spark, warehouse, database)
     extra = ["file_month"]
     facts = fhv_fact(raw, None, extra) if feed is FHV else fact_rows(raw, feed, None, extra)
-    facts = facts.withColumnRenamed("file_month", "LoadMonth")
+    # One task per month and slice writes each file, instead of every task one for each month.
+    facts = facts.withColumnRenamed("file_month", "LoadMonth").hint("rebalance", F.col("LoadMonth"))
     table = f"{feed.table}{MONTHLY_SUFFIX}"
     name = qualified(database, table)
     path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))

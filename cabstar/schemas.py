@@ -18,7 +18,10 @@ METERED_COLUMN_TYPES = {
     "DOLocationID": "int",
     "payment_type": "int",
     "total_amount": "double",
-    "tip_amount": "double",
+    "tpep_pickup_datetime": "timestamp_ntz",
+    "tpep_dropoff_datetime": "timestamp_ntz",
+    "lpep_pickup_datetime": "timestamp_ntz",
+    "lpep_dropoff_datetime": "timestamp_ntz",
 }
 
 # For-hire trip files: columns bind by position, header names are ignored.

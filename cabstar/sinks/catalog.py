@@ -16,6 +16,10 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent. The current database is not changed."""
     if spark.catalog.databaseExists(database):
@@ -29,23 +33,26 @@ def _table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def _normalise_path(p: str) -> str:
-    return p.replace("file:", "").rstrip("/")
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, so that two spellings of a place are equal."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
-def _same_path(a: str | None, b: str) -> bool:
-    return a is not None and _normalise_path(a) == _normalise_path(b)
+def _same_path(spark: SparkSession, a: str | None, b: str) -> bool:
+    return a is not None and qualified_path(spark, a) == qualified_path(spark, b)
 
 
 def same_location(spark: SparkSession, name: str, path: str) -> bool:
     """Whether catalog table ``name`` points at ``path``."""
-    return _same_path(_table_location(spark, name), path)
+    return _same_path(spark, _table_location(spark, name), path)
 
 
-def _path_has_data(spark: SparkSession, path: str) -> bool:
+def path_has_data(spark: SparkSession, path: str) -> bool:
     """Whether parquet files already lie at ``path`` (a missing path has none)."""
     try:
-        return len(spark.read.parquet(path).inputFiles()) > 0
+        return not spark.read.parquet(path).isEmpty()
     except AnalysisException:
         return False
 
@@ -63,10 +70,10 @@ def sink_external_append(df: DataFrame, database: str, table: str, path: str) ->
     spark = df.sparkSession
     name = qualified(database, table)
     if spark.catalog.tableExists(f"{database}.{table}"):
-        if not _same_path(_table_location(spark, name), path):
+        if not same_location(spark, name, path):
             spark.sql(f"DROP TABLE {name}")
     before: set[str] = set()
-    if _path_has_data(spark, path):
+    if path_has_data(spark, path):
         before = set(spark.read.parquet(path).inputFiles())
         if not spark.catalog.tableExists(f"{database}.{table}"):
             spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")

@@ -3,9 +3,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabstar.plans import warehouse as wh
+from cabstar.plans.facts import fact_rows
 from cabstar.plans.movies import load_movies
 from cabstar.schemas import FHV_BASES_JSON_SCHEMA, GREEN, YELLOW
 from cabstar.sinks.catalog import qualified
@@ -212,3 +214,41 @@ def test_json_lines_with_a_bad_line_keep_the_dimension_columns(spark, workdir):
     rows = dimension_rows("payment_types", raw)
     assert rows.columns == ["PaymentTypeID", "PaymentType"]
     assert sorted(map(tuple, rows.collect()), key=str) == sorted([(1, "Credit card"), (None, None)], key=str)
+
+
+def _yellow_months(spark, sf0001):
+    return spark.read.parquet(os.path.join(sf0001, "yellow_trips.parquet"))
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_month_replacement_keeps_months_the_catalog_has_forgotten(spark, sf0001, workdir, prefix):
+    fresh_catalog(spark)
+    raw, root = _yellow_months(spark, sf0001), prefix + workdir
+    for month in ("202401", "202402"):
+        wh.replace_fact_month(spark, raw, YELLOW, month, root)
+    fresh_catalog(spark)
+    stored = wh.replace_fact_month(spark, raw, YELLOW, "202403", root)
+    assert {r[0] for r in stored.select("LoadMonth").distinct().collect()} == {"202401", "202402", "202403"}
+
+
+def test_movies_load_again_after_the_catalog_is_forgotten(spark, workdir):
+    # Movie row made up for the test.
+    movies = spark.createDataFrame(
+        [(1, "A", "Drama", 1999, 4.5)], "movie long, title string, genres string, year int, Rating double"
+    )
+    fresh_catalog(spark)
+    for _ in range(2):
+        load_movies(spark, movies, workdir)
+    assert spark.table("adb_sftp_source.Movies_DB").count() == 1
+    with pytest.raises(ValueError, match="not under"):
+        load_movies(spark, movies, workdir + "-other")
+
+
+def test_unreadable_times_are_null_and_unreadable_tips_stay_apart(spark):
+    # Trip rows as text, made up for the test.
+    row = ("1", "unknown", "2024-01-01 10:00:00", "1", "2.5", "1", "5", "6", "1", "9.0")
+    names = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+             "RatecodeID", "PULocationID", "DOLocationID", "payment_type", "total_amount", "tip_amount"]
+    raw = spark.createDataFrame([(*row, "$1"), (*row, "$2")], names)
+    got = fact_rows(raw, YELLOW, None).collect()
+    assert len(got) == 2 and got[0]["PickupTime"] is None and got[0]["DropTime"].hour == 10
