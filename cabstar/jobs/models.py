@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstar.jobs.common import all_facts
 from cabstar.plans import models as Md
@@ -12,7 +13,8 @@ from cabstar.session import checkpoint_reliably
 
 def _metered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = all_facts(spark, source_dir)
-    return metered_layout(facts["yellow"], facts["green"]).drop("feed")
+    metered = metered_layout(facts["yellow"], facts["green"]).drop("feed")
+    return metered.where((F.col("TripYear") == 2024) & F.col("TripMonth").between(1, 6))
 
 
 def fare_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:

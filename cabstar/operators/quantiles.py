@@ -35,7 +35,6 @@ def exact_percentiles(
     accuracy: int = 10_000,
     max_candidates: int = 200_000,
     buckets: int = 1024,
-    max_passes: int = 16,
     materialize: bool = True,
 ) -> DataFrame:
     """One row per group: ``keys`` and ``q0, q1, ...`` for ``probs`` (NULL values skipped).
@@ -88,9 +87,11 @@ def exact_percentiles(
         F.when(small, F.col("__max")).otherwise(F.col("__U")).alias("__U"),
         F.when(small, F.lit(0)).cast("long").alias("__below"),
         F.when(small, F.col("__n")).alias("__inside"),
-    ).persist()
+    )
+    targets = checkpoint_reliably(targets)  # a few rows per group
     key_cols = [*keys, "__pid"]
-    for _ in range(max_passes):
+    # Each pass leaves a bracket the width of one bucket, down to a single value.
+    while True:
         unchecked = targets.where(F.col("__inside").isNull())
         if unchecked.limit(1).count() > 0:
             t = broadcast_if_small(unchecked)
@@ -111,7 +112,8 @@ def exact_percentiles(
                 F.when(valid, F.col("__below")).otherwise(F.lit(0)).alias("__below"),
                 F.when(valid, F.col("__inside")).otherwise(F.col("__n")).alias("__inside"),
             )
-            targets = targets.where(F.col("__inside").isNotNull()).unionByName(checked).persist()
+            targets = targets.where(F.col("__inside").isNotNull()).unionByName(checked)
+            targets = checkpoint_reliably(targets)
         if targets.where(_too_wide(max_candidates)).limit(1).count() == 0:
             break
         targets = checkpoint_reliably(_narrow(base, targets, keys, buckets, max_candidates))

@@ -3,8 +3,9 @@
 Models are Spark ML gradient-boosted trees trained on the rows of the first
 months and applied to a held-out month. Features are built from fact columns
 with built-in expressions; NULL, NaN and absurd values are clipped to a
-neutral value so every row gets a prediction. Training uses only rows in a
-plausible range, so refunds and broken meters do not pull the model.
+neutral value so every row gets a prediction. Training uses every row of its
+months that has a label; labels beyond a plausible range are clamped to it, so
+that refunds and broken meters do not pull the model.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def train_and_predict(
     prediction: str,
     train_where: Column,
     eval_where: Column,
-    label_ok: Column,
+    label_range: tuple[float, float],
     feats: list[tuple[str, Column]],
     seed: int = 7,
     max_iter: int = 20,
@@ -60,7 +61,8 @@ def train_and_predict(
 ) -> DataFrame:
     """Fit gradient-boosted trees on training rows and predict every evaluation row."""
     names = [n for n, _ in feats]
-    train = _with_features(facts.where(train_where & label_ok), feats).withColumn("__label", F.col(label).cast("double"))
+    has_label = F.col(label).isNotNull() & ~F.isnan(F.col(label).cast("double"))
+    train = _with_features(facts.where(train_where & has_label), feats).withColumn("__label", _clip(F.col(label), *label_range))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=names, outputCol="__features"),
@@ -86,38 +88,26 @@ def _months(year: int, first: int, last: int) -> Column:
 
 def fare_amount_model(metered: DataFrame, year: int = 2024, train_months: tuple[int, int] = (1, 5), eval_month: int = 6) -> DataFrame:
     """Predicted total amount of every held-out-month trip, learned from the earlier months."""
-    ok = (
-        (F.col("TripDistance") > 0)
-        & (F.col("TripDistance") < 100)
-        & (F.col("TotalAmount") > 0)
-        & (F.col("TotalAmount") < 500)
-    )
     return train_and_predict(
         metered,
         "TotalAmount",
         "predicted_amount",
         _months(year, *train_months),
         _months(year, eval_month, eval_month),
-        ok,
+        (0.0, 500.0),
         _feature_columns(with_minutes=True, with_amount=False),
     )
 
 
 def trip_duration_model(metered: DataFrame, year: int = 2024, train_months: tuple[int, int] = (1, 5), eval_month: int = 6) -> DataFrame:
     """Predicted minutes of every held-out-month trip, learned from the earlier months."""
-    ok = (
-        (F.col("TripTimeInMinutes") > 0)
-        & (F.col("TripTimeInMinutes") < 180)
-        & (F.col("TripDistance") > 0)
-        & (F.col("TripDistance") < 60)
-    )
     return train_and_predict(
         metered,
         "TripTimeInMinutes",
         "predicted_minutes",
         _months(year, *train_months),
         _months(year, eval_month, eval_month),
-        ok,
+        (0.0, 180.0),
         _feature_columns(with_minutes=False, with_amount=True),
     )
 

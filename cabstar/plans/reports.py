@@ -241,7 +241,9 @@ def fare_outliers(fact: DataFrame, fence: float = 3.0) -> DataFrame:
             "fare_per_mile", F.col("TotalAmount") / F.col("TripDistance")
         )
     )
-    quartiles = exact_percentiles(rated, ["PickupLocationId"], "fare_per_mile", [0.25, 0.75], materialize=False)
+    quartiles = checkpoint_reliably(
+        exact_percentiles(rated, ["PickupLocationId"], "fare_per_mile", [0.25, 0.75], materialize=False)
+    )
     bounds = broadcast_if_small(
         quartiles.select(F.col("PickupLocationId").alias("__zone"), F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     )
@@ -339,10 +341,11 @@ def fhv_trips_unknown_base(fhv: DataFrame, bases: DataFrame) -> DataFrame:
     registry = broadcast_if_small(
         bases.where(F.col("license_number").isNotNull()).select(normalised_license(F.col("license_number")).alias("__license")).distinct()
     )
-    unknown = fhv.join(registry, normalised_license(fhv.BaseLicenseNumber) == registry.__license, "left_anti")
-    return unknown.groupBy("BaseLicenseNumber").agg(
+    # Counted per base first, so that a busy base is one row when it meets the registry.
+    counts = fhv.groupBy("BaseLicenseNumber").agg(
         F.count(F.lit(1)).alias("trips"), F.min("PickupTime").alias("first_pickup"), F.max("PickupTime").alias("last_pickup")
     )
+    return counts.join(registry, normalised_license(counts.BaseLicenseNumber) == registry.__license, "left_anti")
 
 
 def sample_facts(raw: DataFrame, fraction: float, seed: int, feed: Feed = YELLOW) -> DataFrame:
