@@ -7,6 +7,8 @@ folder under the application's shared folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.jobs.common import feed_inputs, latest_month, read_inputs, run_dir
@@ -21,8 +23,24 @@ from cabstar.jobs.fact_sql import (
 )
 from cabstar.plans import warehouse as wh
 from cabstar.plans.facts import unified_layout
-from cabstar.schemas import FEEDS, WAREHOUSE_DATABASE, YELLOW
+from cabstar.plans.movies import load_movies
+from cabstar.schemas import (
+    DIMENSIONS,
+    FEEDS,
+    FHV_BASES_JSON_SCHEMA,
+    FHV_TRIP_SCHEMA,
+    MOVIES_TABLE,
+    WAREHOUSE_DATABASE,
+    YELLOW,
+)
 from cabstar.sinks.catalog import qualified
+from cabstar.sources.files import (
+    scan_csv_glob,
+    scan_csv_table,
+    scan_json_lines,
+    scan_json_multiline,
+    scan_text_month,
+)
 from cabstar.sources.tables import read_table
 
 DIMENSION_TABLES = ["payment_types", "fhv_bases", "rate_codes", "taxi_zones"]
@@ -106,6 +124,42 @@ def rerun_yellow_fact_append(
     return spark.table(qualified(WAREHOUSE_DATABASE, YELLOW.table))
 
 
+def load_trip_files(spark: SparkSession, templates: dict[str, str], month: str, warehouse: str | None = None) -> DataFrame:
+    """Load one month of the three feeds from delivered text files into the three fact tables.
+
+    ``templates`` has a path for each of ``yellow``, ``green`` (tab-delimited) and ``fhv``
+    (comma-delimited, any number of files), with ``{month}`` where the month stands. Returns
+    the loaded rows in the layout shared by the feeds.
+    """
+    root = run_dir(spark, warehouse, "warehouse")
+    raw = {feed: scan_text_month(spark, templates[feed], month) for feed in ("yellow", "green")}
+    raw["fhv"] = scan_csv_glob(spark, templates["fhv"], month, FHV_TRIP_SCHEMA)
+    stored = {feed: wh.load_fact(spark, raw[feed], FEEDS[feed], None, root) for feed in ("fhv", "green", "yellow")}
+    return unified_layout(stored["yellow"], stored["green"], stored["fhv"])
+
+
+REFERENCE_CSV_SCHEMAS = {
+    "taxi_zones": "LocationID int, Borough string, Zone string, service_zone string",
+    "movies": "movie bigint, title string, genres string, year int, Rating double, studio string",
+}
+
+
+def load_reference_files(spark: SparkSession, files: dict[str, str], warehouse: str | None = None) -> DataFrame:
+    """Load the four dimensions and the movie table from delivered JSON and CSV files.
+
+    ``files`` has the path of payment_types and rate_codes (a JSON object per line), fhv_bases
+    (one JSON array) and taxi_zones and movies (CSV with a header). Returns how many rows of
+    each loaded table have each value in each column: table_name, column_name, value, row_count.
+    """
+    root = run_dir(spark, warehouse, "warehouse")
+    inputs = {name: scan_json_lines(spark, files[name]) for name in ("payment_types", "rate_codes")}
+    inputs["fhv_bases"] = scan_json_multiline(spark, files["fhv_bases"], FHV_BASES_JSON_SCHEMA)
+    inputs |= {name: scan_csv_table(spark, files[name], schema) for name, schema in REFERENCE_CSV_SCHEMAS.items()}
+    tables = {DIMENSIONS[name][0]: wh.load_dimension(spark, name, inputs[name], root) for name in DIMENSION_TABLES}
+    tables[MOVIES_TABLE] = load_movies(spark, inputs["movies"], warehouse)
+    return reduce(DataFrame.unionByName, (wh.value_counts(table, name) for name, table in tables.items()))
+
+
 def delivered_months(spark: SparkSession, source_dir: str, table: str = "yellow_trips") -> list[str]:
     """File months present in a trip table, in order (a handful of values)."""
     rows = read_table(spark, source_dir, table).select("file_month").distinct().orderBy("file_month").collect()

@@ -35,9 +35,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
     found by power iteration over the sparse edge list and normalised to sum to
     one, so no per-iteration scalar (the dangling mass) is needed.
 
-    The state is checkpointed every ``block`` steps. Each step shrinks the error
-    by the factor d < 1, so the loop always ends; it stops when a block changes
-    the ranks by less than ``tol`` in total.
+    The state is checkpointed every ``block`` steps and then scaled so that the total
+    rank is in balance, which takes out the error that steps alone shrink slowest.
+    Each step shrinks the error by the factor d < 1 at least, so the loop always ends;
+    it stops when a block changes the ranks by less than ``tol`` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
@@ -70,13 +71,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
         constant = nodes.select("node", F.lit(start).alias("part"))
         return moved.unionByName(constant).groupBy("node").agg(F.sum("part").alias("x"))
 
+    def balanced(x: DataFrame) -> DataFrame:
+        """Scale ``x`` so that a step keeps its total: (1 - d) enters, and what dangling nodes hold leaves."""
+        moving = F.sum(F.when(F.col("out_weight") > 0, F.col("x")).otherwise(0.0))
+        total, moved = x.join(_maybe_broadcast(nodes, n), "node").agg(F.sum("x"), moving).first()
+        return x.select("node", (F.col("x") * F.lit((1.0 - damping) / (total - damping * moved))).alias("x"))
+
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     change = float("inf")
     while change >= tol:
         before = x
         for _ in range(block):
             x = step(x)
-        x = checkpoint_reliably(x)
+        x = balanced(checkpoint_reliably(x))
         change = (
             x.join(_maybe_broadcast(before.withColumnRenamed("x", "x_before"), n), "node")
             .agg(F.sum(F.abs(F.col("x") - F.col("x_before"))))

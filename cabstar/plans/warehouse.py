@@ -90,6 +90,15 @@ def table_counts(spark: SparkSession, tables: list[str], database: str = WAREHOU
     return reduce(DataFrame.unionByName, parts)
 
 
+def value_counts(table: DataFrame, name: str) -> DataFrame:
+    """Rows of ``table`` per column and distinct value, with values as text; NULL is a value."""
+    cells = F.explode(
+        F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns))
+    )
+    counts = table.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select(F.lit(name).alias("table_name"), "column_name", "value", "row_count")
+
+
 def load_facts(spark: SparkSession, raws: dict[str, DataFrame], month: str, warehouse: str) -> DataFrame:
     """The for-hire, green and yellow loads of one month, in that order."""
     for feed in (FHV, GREEN, YELLOW):

@@ -7,7 +7,11 @@ is kept. A month selects files by name; it never filters rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# What the CSV reader gives for quoted empty text, to tell it from a missing value.
+EMPTY_TEXT = "\u0001"
 
 
 def month_path(template: str, month: str) -> str:
@@ -24,13 +28,42 @@ def scan_tsv_month(
     return reader.csv(month_path(template, month))
 
 
+def _texts_as_written(df: DataFrame) -> DataFrame:
+    """Turn the reader's stand-in for quoted empty text into empty text."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(
+        *(F.when(F.col(f"`{c}`") != EMPTY_TEXT, F.col(f"`{c}`")).when(F.col(f"`{c}`") == EMPTY_TEXT, "").alias(c)
+          if c in texts else F.col(f"`{c}`") for c in df.columns)
+    )
+
+
+def scan_text_month(spark: SparkSession, template: str, month: str, sep: str = "\t") -> DataFrame:
+    """One month's delimited files with a header, every value as the text that was delivered.
+
+    Spaces are kept and quoted empty text differs from a missing value, so rows can be
+    compared as delivered; the fact loads convert the columns that they use.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("emptyValue", EMPTY_TEXT)
+    return _texts_as_written(reader.csv(month_path(template, month)))
+
+
 def scan_csv_glob(spark: SparkSession, template: str, month: str, schema: StructType) -> DataFrame:
     """All of a month's CSV files as one table, bound by position to ``schema``.
 
     Header names are ignored, bad values become NULL, short rows are padded
-    with NULL and extra fields are dropped.
+    with NULL and extra fields are dropped. Quoted empty text differs from NULL.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("emptyValue", EMPTY_TEXT)
+    return _texts_as_written(reader.csv(month_path(template, month)))
+
+
+def scan_csv_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A small comma-delimited table with a header and declared types; texts may hold line breaks.
+
+    Quotes within quoted text are doubled. A value that is not of its type is NULL.
     """
-    return spark.read.schema(schema).option("header", True).csv(month_path(template, month))
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, escape='"', emptyValue=EMPTY_TEXT)
+    return _texts_as_written(reader.csv(path))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
