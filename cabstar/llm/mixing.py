@@ -106,7 +106,11 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs`` with a column ``epoch``, each as often as the mix takes it."""
-    mix = mix_sources(docs).where("passes > 0").select(F.col("doc_id").alias("mixed_id"), "passes")
-    rows = docs.join(mix, docs.doc_id == mix.mixed_id)
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(*docs.columns, "epoch")
+    """The mix itself: rows of ``docs``, each as often as the mix takes it, numbered by ``epoch`` from 1.
+
+    A column of ``docs`` with that name is replaced.
+    """
+    epochs = F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("epoch")
+    mix = mix_sources(docs).where("passes > 0").select(F.col("doc_id").alias("mixed_id"), epochs)
+    rows = docs.drop("epoch")
+    return rows.join(mix, rows.doc_id == mix.mixed_id).drop("mixed_id")
