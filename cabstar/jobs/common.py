@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.plans.facts import fhv_fact, green_fact, unified_layout, yellow_fact
+from cabstar.plans.warehouse import stored_facts
+from cabstar.schemas import FEEDS
 from cabstar.session import new_run_dir
 from cabstar.sources.tables import read_table
 
@@ -30,8 +32,16 @@ def run_dir(spark: SparkSession, warehouse: str | None, name: str) -> str:
     return warehouse or new_run_dir(spark, name)
 
 
-def all_facts(spark: SparkSession, source_dir: str, extra: list[str] | None = None) -> dict[str, DataFrame]:
-    """Fact rows of every file month of the three feeds, keyed by feed name."""
+def all_facts(
+    spark: SparkSession, source_dir: str, fact_warehouse: str | None = None, extra: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """Fact rows of every file month of the three feeds, keyed by feed name.
+
+    By default the raw trips are cleaned for it. ``fact_warehouse`` names a warehouse root
+    that ``load_fact_history`` has filled; its stored facts are then read as they are.
+    """
+    if fact_warehouse is not None:
+        return {name: stored_facts(spark, feed, fact_warehouse, extra) for name, feed in FEEDS.items()}
     raw = feed_inputs(spark, source_dir)
     return {
         "yellow": yellow_fact(raw["yellow"], extra=extra),
@@ -40,6 +50,6 @@ def all_facts(spark: SparkSession, source_dir: str, extra: list[str] | None = No
     }
 
 
-def unified_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    facts = all_facts(spark, source_dir)
+def unified_facts(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
+    facts = all_facts(spark, source_dir, fact_warehouse)
     return unified_layout(facts["yellow"], facts["green"], facts["fhv"])

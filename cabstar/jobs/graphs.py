@@ -9,9 +9,9 @@ from cabstar.plans import graphs as G
 from cabstar.sources.tables import read_table
 
 
-def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_flow_pagerank(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Zones ranked by trip flow with PageRank over the zone-to-zone trip graph."""
-    return G.zone_flow_pagerank(unified_facts(spark, source_dir))
+    return G.zone_flow_pagerank(unified_facts(spark, source_dir, fact_warehouse))
 
 
 def base_affiliation_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,14 +24,14 @@ from cabstar.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS
 from cabstar.sources.tables import read_table
 
 
-def _metered(spark: SparkSession, source_dir: str) -> DataFrame:
-    facts = all_facts(spark, source_dir)
+def _metered(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
+    facts = all_facts(spark, source_dir, fact_warehouse)
     return metered_layout(facts["yellow"], facts["green"])
 
 
-def vendor_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def vendor_monthly_summary(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Monthly trips, revenue and distance per meter vendor, metered feeds."""
-    return R.vendor_monthly_summary(_metered(spark, source_dir))
+    return R.vendor_monthly_summary(_metered(spark, source_dir, fact_warehouse))
 
 
 VENDOR_MONTHLY_SUMMARY_SQL = f"""SELECT feed, VendorID, TripYear, TripMonth, count(*) AS trips,
@@ -40,9 +40,9 @@ VENDOR_MONTHLY_SUMMARY_SQL = f"""SELECT feed, VendorID, TripYear, TripMonth, cou
 FROM ({METERED_FACTS_SQL}) GROUP BY ALL"""
 
 
-def passenger_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def passenger_count_distribution(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Share of trips by passenger count within each feed and month."""
-    return R.passenger_count_distribution(_metered(spark, source_dir))
+    return R.passenger_count_distribution(_metered(spark, source_dir, fact_warehouse))
 
 
 PASSENGER_COUNT_DISTRIBUTION_SQL = f"""SELECT feed, TripYear, TripMonth, PassengerCount, count(*) AS trips,
@@ -50,9 +50,9 @@ PASSENGER_COUNT_DISTRIBUTION_SQL = f"""SELECT feed, TripYear, TripMonth, Passeng
 FROM ({METERED_FACTS_SQL}) GROUP BY feed, TripYear, TripMonth, PassengerCount"""
 
 
-def top_destinations_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_destinations_per_zone(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Three most common drop-off zones of every pickup zone, all feeds."""
-    return R.top_destinations_per_zone(unified_facts(spark, source_dir))
+    return R.top_destinations_per_zone(unified_facts(spark, source_dir, fact_warehouse))
 
 
 TOP_DESTINATIONS_PER_ZONE_SQL = f"""SELECT PickupLocationId, CAST(rank AS INTEGER) AS rank, DropLocationId, trips, share FROM (
@@ -62,9 +62,9 @@ TOP_DESTINATIONS_PER_ZONE_SQL = f"""SELECT PickupLocationId, CAST(rank AS INTEGE
   FROM ({UNIFIED_FACTS_SQL}) GROUP BY PickupLocationId, DropLocationId) WHERE rank <= 3"""
 
 
-def surviving_twin_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def surviving_twin_trips(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Fact rows that are identical after projection, per feed and file month."""
-    facts = all_facts(spark, source_dir, extra=["file_month"])
+    facts = all_facts(spark, source_dir, fact_warehouse, extra=["file_month"])
     metered = R.surviving_twin_trips(
         facts["yellow"].withColumn("feed", F.lit("yellow")).unionByName(facts["green"].withColumn("feed", F.lit("green"))),
         METERED_FACT_COLUMNS,
@@ -82,17 +82,17 @@ SELECT feed, file_month, CAST(sum(n) AS BIGINT) AS fact_rows, count(*) AS distin
 FROM (SELECT *, count(*) AS n FROM f GROUP BY ALL) GROUP BY feed, file_month"""
 
 
-def unified_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def unified_trips(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """One trip table across the three feeds in a shared column layout."""
-    return unified_facts(spark, source_dir)
+    return unified_facts(spark, source_dir, fact_warehouse)
 
 
 UNIFIED_TRIPS_SQL = f"SELECT * EXCLUDE (file_month) FROM ({UNIFIED_FACTS_SQL})"
 
 
-def daily_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_trip_summary(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Daily trips, shared trips, revenue, distance and duration per feed."""
-    return R.daily_trip_summary(unified_facts(spark, source_dir))
+    return R.daily_trip_summary(unified_facts(spark, source_dir, fact_warehouse))
 
 
 DAILY_TRIP_SUMMARY_SQL = f"""SELECT feed, TripYear, TripMonth, TripDay, count(*) AS trips,
@@ -101,9 +101,9 @@ DAILY_TRIP_SUMMARY_SQL = f"""SELECT feed, TripYear, TripMonth, TripDay, count(*)
 FROM ({UNIFIED_FACTS_SQL}) GROUP BY ALL"""
 
 
-def monthly_kpis_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_kpis_by_feed(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Monthly trips, shared share, revenue, negative durations and pickup zones per feed."""
-    return R.monthly_kpis_by_feed(unified_facts(spark, source_dir))
+    return R.monthly_kpis_by_feed(unified_facts(spark, source_dir, fact_warehouse))
 
 
 MONTHLY_KPIS_BY_FEED_SQL = f"""SELECT feed, TripYear, TripMonth, count(*) AS trips,
@@ -113,9 +113,9 @@ MONTHLY_KPIS_BY_FEED_SQL = f"""SELECT feed, TripYear, TripMonth, count(*) AS tri
 FROM ({UNIFIED_FACTS_SQL}) GROUP BY ALL"""
 
 
-def zone_pickup_dropoff_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_pickup_dropoff_matrix(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Trips and mean minutes for every pickup and drop-off zone pair, all feeds."""
-    return R.zone_pickup_dropoff_matrix(unified_facts(spark, source_dir))
+    return R.zone_pickup_dropoff_matrix(unified_facts(spark, source_dir, fact_warehouse))
 
 
 ZONE_PICKUP_DROPOFF_MATRIX_SQL = f"""SELECT PickupLocationId, DropLocationId, count(*) AS trips,
@@ -124,9 +124,9 @@ ZONE_PICKUP_DROPOFF_MATRIX_SQL = f"""SELECT PickupLocationId, DropLocationId, co
 FROM ({UNIFIED_FACTS_SQL}) GROUP BY ALL"""
 
 
-def top_pickup_zones_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_pickup_zones_by_borough(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Five busiest pickup zones per borough and month, metered feeds."""
-    return R.top_pickup_zones_by_borough(_metered(spark, source_dir), read_table(spark, source_dir, "taxi_zones"))
+    return R.top_pickup_zones_by_borough(_metered(spark, source_dir, fact_warehouse), read_table(spark, source_dir, "taxi_zones"))
 
 
 TOP_PICKUP_ZONES_BY_BOROUGH_SQL = f"""SELECT Borough, TripYear, TripMonth, CAST(rank AS INTEGER) AS rank, LocationID, Zone, trips FROM (
@@ -137,9 +137,9 @@ TOP_PICKUP_ZONES_BY_BOROUGH_SQL = f"""SELECT Borough, TripYear, TripMonth, CAST(
   GROUP BY z.Borough, f.TripYear, f.TripMonth, z.LocationID, z.Zone) WHERE rank <= 5"""
 
 
-def hourly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_demand_by_zone(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Trips per pickup zone and hour of day, with active days, all feeds."""
-    return R.hourly_demand_by_zone(unified_facts(spark, source_dir))
+    return R.hourly_demand_by_zone(unified_facts(spark, source_dir, fact_warehouse))
 
 
 HOURLY_DEMAND_BY_ZONE_SQL = f"""SELECT PickupLocationId, CAST(hour(PickupTime) AS INTEGER) AS hour_of_day, count(*) AS trips,
@@ -147,9 +147,9 @@ HOURLY_DEMAND_BY_ZONE_SQL = f"""SELECT PickupLocationId, CAST(hour(PickupTime) A
 FROM ({UNIFIED_FACTS_SQL}) WHERE PickupTime IS NOT NULL GROUP BY ALL"""
 
 
-def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Trips, revenue and share per payment type and month, with the type's name."""
-    return R.payment_mix_by_month(_metered(spark, source_dir), read_table(spark, source_dir, "payment_types"))
+    return R.payment_mix_by_month(_metered(spark, source_dir, fact_warehouse), read_table(spark, source_dir, "payment_types"))
 
 
 PAYMENT_MIX_BY_MONTH_SQL = f"""SELECT f.TripYear, f.TripMonth, f.PaymentType, p.PaymentType AS PaymentTypeName,
@@ -171,9 +171,9 @@ FROM ({YELLOW_FACTS_SQL}) f LEFT JOIN taxi_zones pz ON f.PickupLocationId = pz.L
 LEFT JOIN taxi_zones dz ON f.DropLocationId = dz.LocationID"""
 
 
-def fhv_trips_by_base(spark: SparkSession, source_dir: str) -> DataFrame:
+def fhv_trips_by_base(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Monthly for-hire trips and shared rides per dispatching base, with its operator name."""
-    facts = all_facts(spark, source_dir)
+    facts = all_facts(spark, source_dir, fact_warehouse)
     return R.fhv_trips_by_base(facts["fhv"], read_table(spark, source_dir, "fhv_bases"))
 
 
@@ -185,9 +185,9 @@ SELECT c.base, c.TripYear, c.TripMonth, c.trips, c.shared_trips, reg.l IS NOT NU
 FROM c LEFT JOIN reg ON c.base = reg.l"""
 
 
-def running_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def running_daily_revenue(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Daily revenue and month-to-date running revenue per metered feed."""
-    return R.running_daily_revenue(_metered(spark, source_dir))
+    return R.running_daily_revenue(_metered(spark, source_dir, fact_warehouse))
 
 
 RUNNING_DAILY_REVENUE_SQL = f"""SELECT feed, TripYear, TripMonth, TripDay, sum(TotalAmount) AS revenue,
@@ -196,9 +196,9 @@ RUNNING_DAILY_REVENUE_SQL = f"""SELECT feed, TripYear, TripMonth, TripDay, sum(T
 FROM ({METERED_FACTS_SQL}) WHERE TripDay IS NOT NULL GROUP BY feed, TripYear, TripMonth, TripDay"""
 
 
-def zone_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_revenue_rank(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Pickup zones ranked by metered revenue within each month."""
-    return R.zone_revenue_rank(_metered(spark, source_dir))
+    return R.zone_revenue_rank(_metered(spark, source_dir, fact_warehouse))
 
 
 ZONE_REVENUE_RANK_SQL = f"""SELECT TripYear, TripMonth, PickupLocationId, sum(TotalAmount) AS revenue, count(*) AS trips,
@@ -207,18 +207,18 @@ FROM ({METERED_FACTS_SQL}) WHERE TripYear IS NOT NULL AND TripMonth IS NOT NULL
 GROUP BY TripYear, TripMonth, PickupLocationId"""
 
 
-def negative_duration_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def negative_duration_trips(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Fact trips whose drop-off precedes the pickup, all feeds."""
-    return R.negative_duration_trips(unified_facts(spark, source_dir))
+    return R.negative_duration_trips(unified_facts(spark, source_dir, fact_warehouse))
 
 
 NEGATIVE_DURATION_TRIPS_SQL = f"""SELECT feed, PickupTime, DropTime, PickupLocationId, DropLocationId, TripTimeInMinutes,
   VendorID, BaseLicenseNumber FROM ({UNIFIED_FACTS_SQL}) WHERE TripTimeInMinutes < 0"""
 
 
-def trip_duration_median_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_duration_median_by_zone(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Exact median trip duration per pickup zone, yellow trips."""
-    return R.trip_duration_median_by_zone(all_facts(spark, source_dir)["yellow"])
+    return R.trip_duration_median_by_zone(all_facts(spark, source_dir, fact_warehouse)["yellow"])
 
 
 TRIP_DURATION_MEDIAN_BY_ZONE_SQL = f"""SELECT PickupLocationId, count(*) AS trips,
@@ -227,19 +227,19 @@ TRIP_DURATION_MEDIAN_BY_ZONE_SQL = f"""SELECT PickupLocationId, count(*) AS trip
 FROM ({YELLOW_FACTS_SQL}) WHERE TripTimeInMinutes IS NOT NULL GROUP BY PickupLocationId"""
 
 
-def trip_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_duration_quantiles_approx(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile durations per pickup zone, all feeds."""
-    return R.trip_duration_quantiles_approx(unified_facts(spark, source_dir))
+    return R.trip_duration_quantiles_approx(unified_facts(spark, source_dir, fact_warehouse))
 
 
-def heavy_hitter_zone_pairs_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def heavy_hitter_zone_pairs_approx(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Zone pairs holding a large share of all trips, with their trip counts."""
-    return R.heavy_hitter_zone_pairs(unified_facts(spark, source_dir))
+    return R.heavy_hitter_zone_pairs(unified_facts(spark, source_dir, fact_warehouse))
 
 
-def fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def fare_outliers(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Yellow trips whose fare per mile is far outside their pickup zone's usual range."""
-    return R.fare_outliers(all_facts(spark, source_dir)["yellow"])
+    return R.fare_outliers(all_facts(spark, source_dir, fact_warehouse)["yellow"])
 
 
 FARE_OUTLIERS_SQL = f"""WITH r AS (SELECT {METERED_FACT_SELECT}, TotalAmount / TripDistance AS fare_per_mile
@@ -250,9 +250,9 @@ SELECT r.*, b.q1, b.q3 FROM r JOIN b USING (PickupLocationId)
 WHERE r.fare_per_mile < b.q1 - 3 * (b.q3 - b.q1) OR r.fare_per_mile > b.q3 + 3 * (b.q3 - b.q1)"""
 
 
-def avg_speed_by_zone_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def avg_speed_by_zone_hour(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Mean trip speed per pickup zone and hour of day, metered trips."""
-    return R.avg_speed_by_zone_hour(_metered(spark, source_dir))
+    return R.avg_speed_by_zone_hour(_metered(spark, source_dir, fact_warehouse))
 
 
 AVG_SPEED_BY_ZONE_HOUR_SQL = f"""SELECT PickupLocationId, CAST(hour(PickupTime) AS INTEGER) AS hour_of_day, count(*) AS trips,
@@ -262,9 +262,9 @@ WHERE TripTimeInMinutes > 0 AND isfinite(TripDistance) AND TripDistance BETWEEN
 GROUP BY ALL"""
 
 
-def port_terminal_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def port_terminal_trips(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Monthly trips to, from and between airport zones, per feed."""
-    return R.port_terminal_trips(unified_facts(spark, source_dir), read_table(spark, source_dir, "taxi_zones"))
+    return R.port_terminal_trips(unified_facts(spark, source_dir, fact_warehouse), read_table(spark, source_dir, "taxi_zones"))
 
 
 PORT_TERMINAL_TRIPS_SQL = f"""WITH a AS (SELECT DISTINCT LocationID FROM taxi_zones WHERE service_zone = 'Airports'),
@@ -277,9 +277,9 @@ SELECT feed, TripYear, TripMonth,
 FROM f WHERE pu OR dz GROUP BY ALL"""
 
 
-def trips_unknown_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips_unknown_zone(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """Zone ids used by fact trips that the zone table does not know, per feed."""
-    return R.trips_unknown_zone(unified_facts(spark, source_dir), read_table(spark, source_dir, "taxi_zones"))
+    return R.trips_unknown_zone(unified_facts(spark, source_dir, fact_warehouse), read_table(spark, source_dir, "taxi_zones"))
 
 
 TRIPS_UNKNOWN_ZONE_SQL = f"""WITH e AS (
@@ -290,9 +290,9 @@ FROM e WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT LocationID F
 GROUP BY feed, location_id"""
 
 
-def fhv_trips_unknown_base(spark: SparkSession, source_dir: str) -> DataFrame:
+def fhv_trips_unknown_base(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
     """For-hire trips whose dispatching base is missing from the base registry."""
-    return R.fhv_trips_unknown_base(all_facts(spark, source_dir)["fhv"], read_table(spark, source_dir, "fhv_bases"))
+    return R.fhv_trips_unknown_base(all_facts(spark, source_dir, fact_warehouse)["fhv"], read_table(spark, source_dir, "fhv_bases"))
 
 
 FHV_TRIPS_UNKNOWN_BASE_SQL = f"""SELECT BaseLicenseNumber, count(*) AS trips, min(PickupTime) AS first_pickup, max(PickupTime) AS last_pickup

@@ -24,7 +24,7 @@ def _maybe_broadcast(df: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(df) if nodes <= BROADCAST_NODE_LIMIT else df
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 4) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight) rows.
 
     Returns (node, pagerank, out_weight, in_weight) for every node that appears

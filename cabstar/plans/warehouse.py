@@ -166,7 +166,7 @@ def replace_fact_month(
     facts = fhv_fact(raw, month) if feed is FHV else fact_rows(raw, feed, month)
     table = f"{feed.table}{MONTHLY_SUFFIX}"
     name = qualified(database, table)
-    path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
+    path = monthly_fact_path(feed, warehouse)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.schema.fields)
     if spark.catalog.tableExists(f"{database}.{table}") and not same_location(spark, name, path):
         forget_table(spark, table, database)
@@ -188,6 +188,17 @@ def replace_fact_month(
     return stored
 
 
+def monthly_fact_path(feed: Feed, warehouse: str) -> str:
+    return _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
+
+
+def stored_facts(spark: SparkSession, feed: Feed, warehouse: str, extra: list[str] | None = None) -> DataFrame:
+    """Stored facts of all months of a feed; ``file_month`` is the only extra column they can have."""
+    rows = spark.read.parquet(monthly_fact_path(feed, warehouse))
+    rows = rows.withColumn("file_month", F.col("LoadMonth").cast("string")).drop("LoadMonth")
+    return rows if extra else rows.drop("file_month")
+
+
 def store_fact_history(
     spark: SparkSession, raw: DataFrame, feed: Feed, warehouse: str, database: str = WAREHOUSE_DATABASE
 ) -> DataFrame:
@@ -205,7 +216,7 @@ def store_fact_history(
     facts = facts.withColumnRenamed("file_month", "LoadMonth").hint("rebalance", F.col("LoadMonth"))
     table = f"{feed.table}{MONTHLY_SUFFIX}"
     name = qualified(database, table)
-    path = _root(warehouse, feed.fact_path.replace(".parquet", f"{MONTHLY_SUFFIX}.parquet"))
+    path = monthly_fact_path(feed, warehouse)
     if spark.catalog.tableExists(f"{database}.{table}") and not same_location(spark, name, path):
         forget_table(spark, table, database)
     (
