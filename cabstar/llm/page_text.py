@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.operators.ranking import top_k_per_group
+from cabstar.session import checkpoint_reliably
 
 # Pages from which the wrapper of a host is inferred.
 PAGES_PER_WRAPPER = 8
@@ -274,7 +275,7 @@ def extract_pages(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER)
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    wrappers = host_wrappers(rows, pages_per_wrapper).select("host", "template")
+    wrappers = checkpoint_reliably(host_wrappers(rows, pages_per_wrapper).select("host", "template"))
     rows = rows.join(broadcast_if_small(wrappers, BROADCAST_WRAPPERS), "host", "left")
     return rows.select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"
