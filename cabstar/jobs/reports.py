@@ -18,6 +18,7 @@ from cabstar.jobs.fact_sql import (
     UNIFIED_FACTS_SQL,
     YELLOW_FACTS_SQL,
 )
+from cabstar.jobs.streams import FIRST_DELIVERY_PER_RIDE_SQL, stream_dedup_rides
 from cabstar.plans import reports as R
 from cabstar.plans.facts import metered_layout, yellow_fact
 from cabstar.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS
@@ -305,3 +306,32 @@ def sample_trips_stratified(spark: SparkSession, source_dir: str, fraction: floa
     """A seeded one-percent Bernoulli sample of yellow fact trips within each pickup month."""
     raw = feed_inputs(spark, source_dir)["yellow"]
     return R.sample_facts(raw, fraction, seed)
+
+
+def shareable_solo_trips(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
+    """Solo metered trips per zone pair, and how many could have shared a cab within five minutes."""
+    return R.shareable_solo_trips(_metered(spark, source_dir, fact_warehouse))
+
+
+SHAREABLE_SOLO_TRIPS_SQL = f"""WITH t AS (
+  SELECT PickupLocationId, DropLocationId, PickupTime,
+    lag(PickupTime) OVER w AS before, lead(PickupTime) OVER w AS after
+  FROM (SELECT DISTINCT feed, {METERED_FACT_SELECT} FROM ({METERED_FACTS_SQL})
+        WHERE TripType = 'SoloTrip' AND PickupTime IS NOT NULL)
+  WINDOW w AS (PARTITION BY PickupLocationId, DropLocationId ORDER BY PickupTime))
+SELECT PickupLocationId, DropLocationId, count(*) AS solo_trips,
+  count(*) FILTER (WHERE PickupTime - before <= INTERVAL 5 MINUTE OR after - PickupTime <= INTERVAL 5 MINUTE) AS shareable_trips,
+  shareable_trips / solo_trips AS shareable_share
+FROM t GROUP BY PickupLocationId, DropLocationId"""
+
+
+def reconcile_stream_with_trip_files(spark: SparkSession, source_dir: str, fact_warehouse: str | None = None) -> DataFrame:
+    """Streamed rides, each counted once, against the metered trips filed later, per day and zone."""
+    return R.reconcile_rides(stream_dedup_rides(spark, source_dir), _metered(spark, source_dir, fact_warehouse))
+
+
+STREAM_AGAINST_TRIP_FILES_SQL = f"""SELECT pickup_date, PickupLocationId, CAST(sum(s) AS BIGINT) AS streamed_rides,
+  CAST(sum(f) AS BIGINT) AS filed_trips, CAST(sum(f) - sum(s) AS BIGINT) AS missing_rides
+FROM (SELECT CAST(PickupTime AS DATE) AS pickup_date, PickupLocationId, 1 AS s, 0 AS f FROM ({FIRST_DELIVERY_PER_RIDE_SQL})
+      UNION ALL SELECT CAST(PickupTime AS DATE), PickupLocationId, 0, 1 FROM ({METERED_FACTS_SQL}))
+WHERE pickup_date IS NOT NULL GROUP BY pickup_date, PickupLocationId"""

@@ -26,12 +26,14 @@ from cabstar.streaming.rides import (
     finish,
     processed_rides,
     raw_rides,
+    read_hub_rides,
     read_raw_output,
+    start_hub_streams,
     start_processed_sink,
     start_raw_sink,
     start_ride_streams,
 )
-from cabstar.streaming.source import message_archive, message_archive_stream
+from cabstar.streaming.source import Hub, message_archive, message_archive_stream
 
 EVENTS = "ride_events"
 
@@ -166,6 +168,13 @@ def rebuild_processed_from_raw(spark: SparkSession, source_dir: str, out: str |
     return spark.read.parquet(f"{root}/ProcessedBackfill")
 
 
+def stream_rides_from_hubs(spark: SparkSession, hubs: list[Hub], out: str | None = None) -> DataFrame:
+    """Processed rides of several message hubs, each read by its own format, options and payload column."""
+    root = run_dir(spark, out, "hub-rides")
+    finish(*start_hub_streams(spark, hubs, root, available_now=True))
+    return read_hub_rides(spark, hubs, root)
+
+
 def _int_field(key: str) -> str:
     return f"CASE WHEN json_type(j, '$.{key}') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.{key}') AS INTEGER) END"
 

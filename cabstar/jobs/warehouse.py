@@ -200,6 +200,22 @@ def load_fact_history(spark: SparkSession, source_dir: str, warehouse: str | Non
     return unified_layout(stored["yellow"], stored["green"], stored["fhv"], extra=["LoadMonth"])
 
 
+AUDITED_MONTHS = ("202401", "202402", "202401")
+
+
+def fact_load_audit_history(
+    spark: SparkSession, source_dir: str, months: tuple[str, ...] = AUDITED_MONTHS, warehouse: str | None = None
+) -> DataFrame:
+    """Load the three facts of each month in turn; returns the lasting audit table, a row per load."""
+    root = run_dir(spark, warehouse, "warehouse")
+    raw = feed_inputs(spark, source_dir)
+    audit = None
+    for month in months:
+        for feed in ("fhv", "green", "yellow"):
+            audit = wh.audited_load(spark, raw[feed], FEEDS[feed], month, root)
+    return audit
+
+
 YELLOW_FACT_OF_LATEST_MONTH_SQL = (
     f"SELECT {METERED_FACT_SELECT} FROM ({YELLOW_FACTS_SQL}) WHERE file_month = {latest_month_of('yellow_trips')}"
 )

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstar.functions.trips import SHARED_TRIP
+from cabstar.functions.events import ntz_as_utc, utc_date
+from cabstar.functions.trips import SHARED_TRIP, SOLO_TRIP
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.operators.quantiles import exact_percentiles
 from cabstar.operators.ranking import top_k_per_group, with_group_share
@@ -362,3 +363,57 @@ def sample_facts(raw: DataFrame, fraction: float, seed: int, feed: Feed = YELLOW
     stratum = [F.year(F.col(feed.pickup)), F.month(F.col(feed.pickup))]
     draw = F.pmod(F.xxhash64(F.lit(seed), *stratum, *[F.col(f"`{c}`") for c in clean.columns]), F.lit(scale))
     return project_fact(clean.where(draw < F.lit(int(fraction * scale))), feed)
+
+
+def shareable_solo_trips(metered: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Per zone pair: solo trips, and those with another solo trip's pickup at most ``within_minutes`` away.
+
+    ``metered`` has the fact columns and ``feed``; identical rows of a feed are one trip. Pickups are
+    counted in slots of that many minutes. Trips that share a slot can share a cab; a trip alone
+    in its slot needs only the nearest pickup of the slot before and of the slot after. So a busy
+    zone pair is summed up before it is shuffled, and no task sorts all of its trips.
+    """
+    width = within_minutes * 60_000_000
+    solo = metered.where((F.col("TripType") == SOLO_TRIP) & F.col("PickupTime").isNotNull()).distinct()
+    pair = ["PickupLocationId", "DropLocationId"]
+    at = F.unix_micros(ntz_as_utc(F.col("PickupTime")))
+    slots = (
+        solo.select(*pair, at.alias("at"), F.floor(at / width).alias("slot"))
+        .groupBy(*pair, "slot")
+        .agg(F.count(F.lit(1)).alias("trips"), F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    # Every slot also tells its neighbours about itself: step is where the told slot lies.
+    told = slots.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
+    own = F.col("step") == 0
+    near = told.groupBy(*pair, (F.col("slot") + F.col("step")).alias("slot")).agg(
+        F.max(F.when(own, F.col("trips"))).alias("trips"),
+        F.max(F.when(own, F.col("first"))).alias("at"),
+        F.max(F.when(F.col("step") == 1, F.col("last"))).alias("before"),
+        F.min(F.when(F.col("step") == -1, F.col("first"))).alias("after"),
+    )
+    company = (F.col("trips") > 1) | (F.col("at") - F.col("before") <= width) | (F.col("after") - F.col("at") <= width)
+    totals = near.where(F.col("trips").isNotNull()).groupBy(*pair).agg(
+        F.sum("trips").alias("solo_trips"), F.sum(F.when(company, F.col("trips")).otherwise(0)).alias("shareable_trips")
+    )
+    return totals.withColumn("shareable_share", F.col("shareable_trips") / F.col("solo_trips"))
+
+
+def reconcile_rides(streamed: DataFrame, metered: DataFrame) -> DataFrame:
+    """Rides seen in the stream against filed trips, per pickup day and zone.
+
+    Rows without a pickup time are left out; a NULL zone is a group of its own. The day of a
+    streamed ride is that in UTC, that of a filed trip is as written.
+    """
+    sides = [
+        rows.where(F.col("PickupTime").isNotNull())
+        .groupBy(day.alias("pickup_date"), "PickupLocationId")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("pickup_date", "PickupLocationId", (F.col("n") * a).alias("streamed"), (F.col("n") * b).alias("filed"))
+        for rows, day, a, b in (
+            (streamed, utc_date(F.col("PickupTime")), 1, 0),
+            (metered, F.to_date("PickupTime"), 0, 1),
+        )
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy("pickup_date", "PickupLocationId")
+    counts = both.agg(F.sum("streamed").alias("streamed_rides"), F.sum("filed").alias("filed_trips"))
+    return counts.withColumn("missing_rides", F.col("filed_trips") - F.col("streamed_rides"))

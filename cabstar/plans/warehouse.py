@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators.projections import flatten_bases
-from cabstar.plans.facts import fact_rows, fhv_fact
-from cabstar.schemas import DIMENSIONS, FHV, GREEN, WAREHOUSE_DATABASE, YELLOW, Feed
+from cabstar.operators.cleaning import conform_types
+from cabstar.plans.facts import FILE_MONTH, fact_rows, fhv_fact, rejection_reason
+from cabstar.schemas import DIMENSIONS, FHV, GREEN, METERED_COLUMN_TYPES, WAREHOUSE_DATABASE, YELLOW, Feed
 from cabstar.sinks.catalog import (
     ensure_database,
     path_has_data,
@@ -106,6 +107,46 @@ def load_facts(spark: SparkSession, raws: dict[str, DataFrame], month: str, ware
     return table_counts(spark, [FHV.table, GREEN.table, YELLOW.table])
 
 
+AUDIT_TABLE = "FactLoadAudit"
+AUDIT_PATH = "Audit/FactLoads.parquet"
+_AUDIT = (
+    "run_no bigint, table_name string, file_month string, loaded_at timestamp, input_rows bigint, "
+    "rejected_rows bigint, duplicates_removed bigint, rows_written bigint, table_rows bigint"
+)
+
+
+def audited_load(spark: SparkSession, raw: DataFrame, feed: Feed, month: str, warehouse: str) -> DataFrame:
+    """Load one month of a feed and add a row about the run to the audit table, which is returned.
+
+    The table lies under the warehouse root and is only ever added to, so run numbers go on in
+    a new process. Loads of one warehouse must follow one another.
+    """
+    delivered = raw.where(F.col(FILE_MONTH) == month)
+    if feed.positive_columns:
+        delivered = conform_types(delivered, METERED_COLUMN_TYPES)
+    seen = delivered.agg(F.count(F.lit(1)).alias("rows"), F.count_if(rejection_reason(feed).isNotNull()).alias("rejected")).first()
+    written = load_fact(spark, raw, feed, month, warehouse).count()
+    held = spark.table(qualified(WAREHOUSE_DATABASE, feed.table)).count()
+    path = _root(warehouse, AUDIT_PATH)
+    last = None
+    if path_has_data(spark, path):
+        last = spark.read.schema(_AUDIT).parquet(path).agg(F.max("run_no").alias("run_no"), F.max("loaded_at").alias("loaded_at")).first()
+    row = spark.range(1).select(
+        F.lit(last["run_no"] + 1 if last else 1).cast("long").alias("run_no"),
+        F.lit(feed.table).alias("table_name"),
+        F.lit(month).alias("file_month"),
+        # A clock that was set back does not bring the runs out of order.
+        F.greatest(F.current_timestamp(), F.lit(last["loaded_at"] if last else None).cast("timestamp")).alias("loaded_at"),
+        F.lit(seen["rows"]).cast("long").alias("input_rows"),
+        F.lit(seen["rejected"]).cast("long").alias("rejected_rows"),
+        F.lit(seen["rows"] - seen["rejected"] - written).cast("long").alias("duplicates_removed"),
+        F.lit(written).cast("long").alias("rows_written"),
+        F.lit(held).cast("long").alias("table_rows"),
+    )
+    sink_external_append(row, WAREHOUSE_DATABASE, AUDIT_TABLE, path)
+    return spark.table(qualified(WAREHOUSE_DATABASE, AUDIT_TABLE))
+
+
 def dimension_rows(name: str, df: DataFrame) -> DataFrame:
     """Rows of a dimension as they are stored: bases flattened, others as delivered."""
     if name == "fhv_bases":

@@ -7,6 +7,8 @@ runs on a streaming DataFrame and on a stored archive of messages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from cabstar.operators.cleaning import drop_columns, filter_passengers
 from cabstar.operators.projections import expand_struct
 from cabstar.schemas import RAW_RIDE_SCHEMA, RIDE_EVENT_FIELDS
 from cabstar.sinks.catalog import view_session
+from cabstar.streaming.source import Hub, stream_source
 
 RIDE_COLUMNS = [name for name, _ in RIDE_EVENT_FIELDS]
 PROCESSED_COLUMNS = [c for c in RIDE_COLUMNS if c != "RateCodeId"] + ["TripType"]
@@ -124,6 +127,33 @@ def start_ride_streams(
     return raw_q, processed_q
 
 
+def start_hub_streams(
+    spark: SparkSession, hubs: list[Hub], out_root: str, trigger: str = PROCESSED_TRIGGER, available_now: bool = False
+) -> list[StreamingQuery]:
+    """Start the processed query of every hub, each with an output folder and a checkpoint of its own."""
+    root = out_root.rstrip("/")
+    queries = []
+    for hub in hubs:
+        messages = stream_source(spark, hub.format, hub.options, hub.payload_column, hub.schema)
+        queries.append(
+            start_processed_sink(
+                processed_rides(raw_rides(messages)), f"{root}/Processed/{hub.name}", f"{root}/checkpoints/{hub.name}",
+                trigger, available_now, f"{PROCESSED_QUERY}-{hub.name}",
+            )
+        )
+    return queries
+
+
+def read_hub_rides(spark: SparkSession, hubs: list[Hub], out_root: str) -> DataFrame:
+    """Processed rides of all hubs, with the hub's name first."""
+    root = out_root.rstrip("/")
+    parts = [
+        spark.read.parquet(f"{root}/Processed/{hub.name}").select(F.lit(hub.name).alias("hub"), *PROCESSED_COLUMNS)
+        for hub in hubs
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Let each query process everything available, then stop it.
 

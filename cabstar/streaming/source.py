@@ -9,14 +9,25 @@ file source with ``message_archive_stream``.
 from __future__ import annotations
 
 import posixpath
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstar.schemas import RIDE_MESSAGE_SCHEMA
 
 
+@dataclass(frozen=True)
+class Hub:
+    """A message hub: how to read it and which column holds the payload. The options may hold secrets and are not shown."""
+
+    name: str
+    format: str
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+    payload_column: str = "body"
+    schema: StructType | None = None
+
+
 def stream_source(
     spark: SparkSession,
     fmt: str,
@@ -58,7 +69,3 @@ def message_archive_stream(spark: SparkSession, path: str, max_files_per_trigger
 def message_archive(spark: SparkSession, path: str) -> DataFrame:
     """The same stored messages as a batch DataFrame (for backfills and reports)."""
     return spark.read.schema(RIDE_MESSAGE_SCHEMA).parquet(path)
-
-
-def body_text_column() -> F.Column:
-    return F.col("body").cast("string")

@@ -46,6 +46,8 @@ CASES = [
     (reports.port_terminal_trips, reports.PORT_TERMINAL_TRIPS_SQL),
     (reports.trips_unknown_zone, reports.TRIPS_UNKNOWN_ZONE_SQL),
     (reports.fhv_trips_unknown_base, reports.FHV_TRIPS_UNKNOWN_BASE_SQL),
+    (reports.shareable_solo_trips, reports.SHAREABLE_SOLO_TRIPS_SQL),
+    (reports.reconcile_stream_with_trip_files, reports.STREAM_AGAINST_TRIP_FILES_SQL),
     (quality.quarantine_rejected_trips, quality.QUARANTINE_REJECTED_TRIPS_SQL),
     (quality.trip_quality_report, quality.TRIP_QUALITY_REPORT_SQL),
     (quality.out_of_month_trips, quality.OUT_OF_MONTH_TRIPS_SQL),
