@@ -157,6 +157,9 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text an other, kept document has. Columns stay as they are."""
+    """``docs`` without the documents whose text another, kept document has. Columns stay as they are.
+
+    Rows that repeat the kept doc_id stay; rows without a doc_id are left out.
+    """
     kept = exact_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

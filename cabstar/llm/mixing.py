@@ -108,9 +108,10 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17)
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it, numbered by ``epoch`` from 1.
 
-    A column of ``docs`` with that name is replaced.
+    A column of ``docs`` with that name is replaced. Rows that repeat a doc_id are taken
+    equally often; rows without one are left out.
     """
-    epochs = F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("epoch")
-    mix = mix_sources(docs).where("passes > 0").select(F.col("doc_id").alias("mixed_id"), epochs)
+    passes = mix_sources(docs).where("passes > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("passes").alias("passes"))
+    mix = passes.select("mixed_id", F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("epoch"))
     rows = docs.drop("epoch")
     return rows.join(mix, rows.doc_id == mix.mixed_id).drop("mixed_id")

@@ -123,8 +123,10 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _links_of_group(rows: list[tuple], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids with a link in this group, the smallest id each is connected with, and the documents each is linked to.
 
-    A pair counts in the first tree in which its prefixes agree, so once in all.
+    A pair counts in the first tree in which its prefixes agree, so once in all. Rows that
+    repeat an id are one document.
     """
+    rows = list({r[3]: r for r in rows}.values())
     side, tree, ids, copies = (np.array([r[i] for r in rows], np.int64) for i in range(1, 5))
     labels = np.stack([np.frombuffer(r[5], np.int64) for r in rows])
     sets = [np.frombuffer(r[6], np.uint64) for r in rows]
@@ -180,7 +182,8 @@ def similar_documents(
 
     Returns one row per document: doc_id, class_id (smallest doc_id among the documents
     that links connect it with, its own if there is none) and links (documents it is
-    linked to directly, copies included).
+    linked to directly, copies included). Repeated rows each get their row and count as copies.
+    Documents without an id are in no class; their copies count as links.
     """
     prefix = prefix_length(threshold, trees, target_recall)
     ids = docs.select("text", F.col("doc_id").cast("long"))

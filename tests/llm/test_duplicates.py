@@ -71,6 +71,17 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     assert kept == {i for i, (group, _) in want.items() if i == group}
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    # Rows made up for the test: document 1 comes twice, and one copy has no id.
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, near, "b"), (None, near, None), (None, None, None)], SCHEMA)
+    got = sorted(((r["doc_id"], r["class_id"], r["links"]) for r in similar_documents(docs).collect()), key=str)
+    assert got == [(1, 1, 3), (1, 1, 3), (2, 1, 3), (None, 1, 3), (None, None, 0)]
+    assert [r["source"] for r in keep_one_of_each(docs).collect()] == ["a", "a"]
+    assert sorted(r["doc_id"] for r in drop_exact_duplicates(docs).collect()) == [1, 1, 2]
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     # 1500 variants of one text made up for the test: more than one block compares.
     base = [f"w{i}" for i in range(200)]

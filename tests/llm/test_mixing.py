@@ -50,3 +50,9 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
 
 def test_no_documents_give_no_mix(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_repeated_rows_are_taken_equally_often(spark):
+    # Rows made up for the test: one source, so that each word is taken once.
+    docs = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (2, "c", "s"), (None, "d", "s")], "doc_id long, text string, source string")
+    assert sorted(r["doc_id"] for r in mixed_documents(docs).collect()) == [1, 1, 2]
