@@ -246,8 +246,12 @@ def host_wrappers(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER)
     ids = pages.where(F.col("html") != "").select("page_id", "host", F.xxhash64("page_id").alias("place"))
     chosen = top_k_per_group(
         ids, ["host"], [F.col("place"), F.col("page_id")], pages_per_wrapper, salt_cols=["page_id"], salt_buckets=64
-    ).select("page_id")
-    sample = pages.join(chosen, "page_id", "left_semi").groupBy("host").agg(F.collect_list("html").alias("pages"))
+    )
+    # The few chosen ids go to the pages, so that no other page is shuffled.
+    chosen = broadcast_if_small(checkpoint_reliably(chosen.select("page_id").distinct()), BROADCAST_WRAPPERS * pages_per_wrapper)
+    sample = pages.join(chosen, "page_id", "left_semi").groupBy("host", "page_id").agg(F.min("html").alias("html"))
+    # Copies of a page tell nothing of what its host's pages have in common.
+    sample = sample.groupBy("host").agg(F.collect_set("html").alias("pages"))
     return sample.mapInArrow(_wrappers, "host string, wrapper string, template string")
 
 
