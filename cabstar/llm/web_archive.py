@@ -26,8 +26,12 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.operators.joins import broadcast_if_small
 from cabstar.session import checkpoint_reliably, new_run_dir
 
+# Payloads of several pages up to which their list is sent to every task.
+BROADCAST_PAYLOADS = 200_000
+
 _CHUNK = 1 << 20
 _INDEX = "archive string, offset long, length long"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
@@ -181,19 +185,16 @@ def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Returns page_id, url, html (UTF-8 bytes, null as empty), sha1 and refers_to. Of pages
     with equal payloads of at least ``least_bytes`` bytes the one with the largest page_id is
-    the response.
+    the response; one without a page_id revisits it.
     """
     html = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    ids = pages.select("page_id", F.sha1(html).alias("sha1"), F.length(html).alias("bytes"))
-    first = ids.groupBy("sha1").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("pages"))
-    again = (
-        ids.where(F.col("bytes") >= least_bytes)
-        .join(first.where("pages > 1").drop("pages"), "sha1")
-        .where(F.col("page_id") != F.col("response"))
-        .select("page_id", F.col("response").alias("refers_to"))
-    )
+    ids = pages.select("page_id", F.sha1(html).alias("sha1"), F.length(html).alias("bytes")).where(F.col("bytes") >= least_bytes)
+    payloads = ids.groupBy("sha1").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("pages"))
+    # Few payloads repeat, so these go to the pages; if there are too many, the join shuffles the pages.
+    repeated = broadcast_if_small(checkpoint_reliably(payloads.where("pages > 1").drop("pages")), BROADCAST_PAYLOADS)
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response")).alias("refers_to")
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"))
-    return rows.join(again, "page_id", "left").select("page_id", "url", "html", "sha1", "refers_to")
+    return rows.join(repeated, "sha1", "left").select("page_id", "url", "html", "sha1", refers_to)
 
 
 def archive_pages(

@@ -91,6 +91,15 @@ def test_archives_give_the_pages_back(spark):
     assert read_archives(archive_pages(pages.limit(0))).count() == 0
 
 
+def test_each_row_of_a_repeated_page_has_one_record(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (2, "b"), (None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(None).cast("string"))
+    got = read_archives(archive_pages(pages)).select("page_id", "payload_bytes", "refers_to").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(
+        map(str, [(1, 1, 2), (1, 1, 2), (2, 1, None), (None, 1, 2), (2, 1, None), (None, 0, None)])
+    )
+
+
 def test_streams_of_one_and_of_many_members():
     records = [warc_record(i, None, os.urandom(i * 700_000), "D", None, "d") for i in range(4)]
     one, many = gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))
