@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.llm.text_arrays import ALPHANUMERIC, shingle_hashes, text_blocks, word_hashes
+from cabstar.operators.joins import broadcast_if_small
+from cabstar.session import checkpoint_reliably
 
 # Share of an item's own BM25 score that a passage must reach.
 LEAST_SCORE = 0.7
@@ -182,4 +184,5 @@ def benchmark_leaks(
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Columns stay as they are."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaked = checkpoint_reliably(benchmark_leaks(docs, benchmark).select("doc_id").distinct())
+    return docs.join(broadcast_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
