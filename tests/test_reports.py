@@ -79,6 +79,76 @@ def test_days_of_shared_and_undated_trips(rows):
     assert got == {("yellow", 2024, 1, 1, 2, 1, 20.0, 1.5, 1.0), ("yellow", None, None, None, 1, 0, 10.0, 1.0, None)}
 
 
+def test_busiest_zones_of_a_borough_and_month(spark, rows):
+    zones = spark.createDataFrame(
+        [(i, "Queens", f"Q{i}") for i in range(1, 7)] + [(8, "Bronx", "B8"), (None, "Bronx", "none")],
+        "LocationID int, Borough string, Zone string",
+    )
+    january = [trip("2024-01-05 10:00:00", zone) for zone in (6, 6, 5, 4, 3, 2, 1, 8, 99, None)]
+    facts = rows(*january, trip("2024-02-05 10:00:00", 1), trip(None, 1))
+    got = sorted(tuple(r) for r in R.top_pickup_zones_by_borough(facts, zones).collect())
+    ranked = [(6, 2), (1, 1), (2, 1), (3, 1), (4, 1)]  # zone 5 ties with the last, and has the larger id
+    assert got == [
+        ("Bronx", 2024, 1, 1, 8, "B8", 1),
+        *(("Queens", 2024, 1, rank, zone, f"Q{zone}", trips) for rank, (zone, trips) in enumerate(ranked, 1)),
+        ("Queens", 2024, 2, 1, 1, "Q1", 1),
+    ]
+
+
+def test_zones_of_equal_revenue_share_a_rank(rows):
+    facts = rows(
+        *(trip("2024-01-01 10:00:00", 1, total=x) for x in (0.1, 0.2)),
+        trip("2024-01-01 10:00:00", 2, total=0.3),
+        trip("2024-01-01 10:00:00", 3, total=-1.0),
+        trip("2024-02-01 10:00:00", 3, total=1.0),
+        trip(None, 4, total=99.0),
+    )
+    got = {(r["TripMonth"], r["PickupLocationId"]): (r["trips"], r["rank"]) for r in R.zone_revenue_rank(facts).collect()}
+    assert got == {(1, 1): (2, 1), (1, 2): (1, 1), (1, 3): (1, 3), (2, 3): (1, 1)}
+
+
+def test_unknown_zones_count_for_both_ends(spark, rows):
+    zones = spark.createDataFrame([(1,), (None,)], "LocationID int")
+    facts = rows(trip("2024-01-01 10:00:00", 7, 7), trip(None, 7, 1), trip(None, 1, 8, feed="green"), trip(None, None, 1))
+    got = {tuple(r) for r in R.trips_unknown_zone(facts, zones).collect()}
+    assert got == {("yellow", 7, 2, 1), ("green", 8, 0, 1)}
+
+
+def test_passenger_shares_are_of_the_feed_and_month(rows):
+    facts = rows(
+        *(trip("2024-01-01 10:00:00", passengers=n) for n in (1, 1, 1, 4)),
+        trip("2024-01-01 10:00:00", feed="green", passengers=4),
+        trip(None, passengers=2),
+    )
+    got = {tuple(r) for r in R.passenger_count_distribution(facts).select(
+        "feed", "TripYear", "TripMonth", "PassengerCount", "trips", "share").collect()}
+    assert got == {
+        ("yellow", 2024, 1, 1, 3, 0.75), ("yellow", 2024, 1, 4, 1, 0.25), ("green", 2024, 1, 4, 1, 1.0), ("yellow", None, None, 2, 1, 1.0)
+    }
+
+
+def test_bases_match_the_registry_whatever_their_case(spark):
+    facts = spark.createDataFrame(
+        [(" b1 ", 2024, 1, "SharedTrip"), ("B1", 2024, 1, "SoloTrip"), ("B2", None, None, "SoloTrip"), ("B3", 2024, 1, "SoloTrip"), (None, 2024, 1, "SoloTrip")],
+        "BaseLicenseNumber string, TripYear int, TripMonth int, TripType string",
+    )
+    bases = spark.createDataFrame([("b1", "One"), ("B1 ", "One"), ("B3", None), (None, "Nobody")], "license_number string, entity_name string")
+    columns = ["base", "TripYear", "TripMonth", "trips", "shared_trips", "registered", "EntityName"]
+    got = {tuple(r) for r in R.fhv_trips_by_base(facts, bases).select(columns).collect()}
+    assert got == {
+        ("B1", 2024, 1, 2, 1, True, "One"), ("B2", None, None, 1, 0, False, None), ("B3", 2024, 1, 1, 0, True, None), (None, 2024, 1, 1, 0, False, None)
+    }
+
+
+def test_running_revenue_starts_anew_each_month_and_feed(rows):
+    facts = rows(
+        trip("2024-01-30 10:00:00", total=4.0), trip("2024-01-31 10:00:00", total=-1.0), trip("2024-01-31 11:00:00", total=3.0),
+        trip("2024-02-01 10:00:00", total=5.0), trip("2024-01-31 10:00:00", feed="green", total=7.0), trip(None),
+    )
+    got = {(r["feed"], r["TripMonth"], r["TripDay"]): (r["revenue"], r["month_to_date"]) for r in R.running_daily_revenue(facts).collect()}
+    assert got == {("yellow", 1, 30): (4.0, 4.0), ("yellow", 1, 31): (2.0, 6.0), ("yellow", 2, 1): (5.0, 5.0), ("green", 1, 31): (7.0, 7.0)}
+
+
 def test_audit_accounts_for_every_raw_row(spark, sf0001, workdir):
     audit = fact_load_audit_history(spark, sf0001, ("202401", "209901", "202401"), workdir)
     runs = {r["run_no"]: r for r in audit.collect()}
