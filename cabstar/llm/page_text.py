@@ -4,8 +4,9 @@ A wrapper is a regular expression without unions: constant tags and texts, text
 optional groups and repeated groups. It starts as the token stream of one page; each
 further page is aligned with it, and every mismatch becomes a slot, an optional group or a
 repeated group. Constant texts of a wrapper belong to the host's template, slots hold what
-a page adds. The main text of a page is its article, or, where the markup names none, all
-that is in slots and outside of menus, adverts, forms and the like.
+a page adds. The main text of a page is what it has in slots. Names of tags and classes are
+hints: slots of menus, adverts, forms and the like are left out, and so is what lies around an
+article, as long as the article has most of the text.
 """
 
 from __future__ import annotations
@@ -46,12 +47,19 @@ _INLINE = frozenset(
 )
 _CONTAINERS = frozenset("html head body article main nav header footer aside form section div ul ol table figure dialog button".split())
 _LEFT_OUT = frozenset("head nav footer aside form dialog button".split())
-# Parts of class names, ids and roles that mark what is not the article.
+# Of these, an article that they contain is a teaser; around others, the article counts.
+_ASIDES = frozenset("head nav footer aside dialog".split())
+# Class names, ids and roles that mark what is not the article, alone or with words that only say where or in what.
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo related respond search "
     "share sidebar social sponsored subscribe".split()
 )
+_NEUTRAL_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content footer form global group header icons inner "
+    "item items left links list main outer page panel post posts primary right row secondary section site top widget "
+    "wrap wrapper".split()
+)
 _MAIN_NAMES = frozenset(("main", "article", "post-content", "entry-content", "article-body", "article-content"))
 
 
@@ -66,13 +74,20 @@ class Piece:
     left_out: bool = False
 
 
+def _names_other(name: str) -> bool:
+    """Whether a class name, id or role says that its element is not part of the article."""
+    parts = {p for p in re.split(r"[-_\d]+", name) if p}
+    return not _LEFT_OUT_NAMES.isdisjoint(parts) and parts <= _LEFT_OUT_NAMES | _NEUTRAL_NAMES
+
+
 def page_pieces(html: str) -> Iterator[Piece]:
     """Texts and tags of a page in order. Scripts, styles and markup comments are skipped."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Name, path, whether in the article, whether left out, whether in an aside.
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     at = 0
     for found in _MARKUP.finditer(html):
         if found.start() > at:
-            yield Piece(unescape(html[at : found.start()]), "", *stack[-1][1:])
+            yield Piece(unescape(html[at : found.start()]), "", *stack[-1][1:4])
         at, name = found.end(), found["name"]
         if name is None:
             continue
@@ -85,20 +100,22 @@ def page_pieces(html: str) -> Iterator[Piece]:
                 yield Piece(None, f"</{name}>")
                 continue
             names = [x for groups in _NAMING.findall(found["attributes"]) for x in "".join(groups).lower().split()]
-            parts = {p for x in names for p in re.split(r"[-_]", x)}
-            _, path, main, left_out = stack[-1]
+            _, path, main, left_out, aside = stack[-1]
             starts_main = name in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
+            if starts_main and not main and not aside:
+                left_out = False
+            aside = aside or name in _ASIDES
             if name not in ("html", "body", "main"):
-                left_out = left_out or name in _LEFT_OUT or not _LEFT_OUT_NAMES.isdisjoint(parts)
+                left_out = left_out or name in _LEFT_OUT or any(map(_names_other, names))
                 # A header within the article has its title; any other is the page's.
                 left_out = left_out or (not main and (name == "header" or "header" in names))
             tag = ".".join([name, *names])
-            stack.append((name, f"{path}/{tag}", main or starts_main, left_out))
+            stack.append((name, f"{path}/{tag}", main or starts_main, left_out, aside))
             yield Piece(None, f"<{tag}>")
         elif name not in _INLINE:
             yield Piece(None, f"<{found['end']}{name}>")
     if at < len(html):
-        yield Piece(unescape(html[at:]), "", *stack[-1][1:])
+        yield Piece(unescape(html[at:]), "", *stack[-1][1:4])
 
 
 @dataclass
@@ -212,21 +229,21 @@ def template_texts(wrapper: list[Node]) -> set[tuple[str, str]]:
 
 
 def main_text(html: str, template: set[tuple[str, str]] = frozenset()) -> str:
-    """The article of a page; white space becomes one space, blocks are joined by one.
+    """The text that a page adds to its host's ``template``; white space becomes one space, blocks are joined by one.
 
-    Without an element for the article, texts of the host's ``template`` are left out.
+    Texts around an article are left out, unless they are longer than the article.
     """
-    pieces = list(page_pieces(html))
-    wanted = [p for p in pieces if p.main and not p.left_out and p.text]
-    has_article = any(not p.text.isspace() for p in wanted)
-    out = []
-    for piece in pieces:
-        if piece.text is None:
-            out.append(" ")
-        elif piece.left_out or (has_article and not piece.main):
-            out.append(" ")
-        elif has_article or (piece.path, " ".join(piece.text.split())) not in template:
-            out.append(piece.text)
+    pieces, lengths = [], {True: 0, False: 0}
+    for piece in page_pieces(html):
+        if piece.text is not None:
+            text = " ".join(piece.text.split())
+            if piece.left_out or (text and (piece.path, text) in template):
+                piece.text = None
+            else:
+                lengths[piece.main] += len(text)
+        pieces.append(piece)
+    article_only = lengths[True] > 0 and lengths[True] >= lengths[False]
+    out = [" " if p.text is None or (article_only and not p.main) else p.text for p in pieces]
     return " ".join("".join(out).split())
 
 

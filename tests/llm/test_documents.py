@@ -61,6 +61,23 @@ def test_main_text_of_a_page():
     assert main_text("") == "" and main_text("<p>open <a href='x") == "open <a href='x"
 
 
+def test_names_are_only_hints_for_the_main_text():
+    story = "<article><p>Long story</p><section id=related-work>Earlier work</section><div id=search-methods>How</div></article>"
+    for around in ("<form>{}</form>", "<div class='has-sidebar'>{}</div>", "<div class=sidebar>{}</div>"):
+        assert main_text(around.format(story)) == "Long story Earlier work How"
+    assert main_text("<aside><article>Teaser</article></aside><div>Text</div>") == "Text"
+    assert main_text("<div>The text itself, at length</div><article>Teaser</article>") == "The text itself, at length Teaser"
+
+
+def test_template_texts_within_an_article_are_left_out(spark):
+    def page(body):
+        return f"<article><p>{body}</p><div class=letter>Get our letter</div></article>"
+
+    bodies = ["A tale of two towns", "Rain is expected later this week", "How to bake bread at home"]
+    pages = spark.createDataFrame([(i, "http://h.example.com/", page(b)) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_pages(pages).collect()} == dict(enumerate(bodies))
+
+
 def test_wrappers_tell_the_template_from_the_text(spark):
     def page(body):
         return f"<div class=top>Daily News Site</div><div class=x>{body}</div><div class=end>All about us</div>"
