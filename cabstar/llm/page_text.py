@@ -1,21 +1,23 @@
 """Main text of web pages, with wrappers inferred from pages of the same host.
 
-A wrapper is a regular expression without unions: constant tags and texts, text slots,
-optional groups and repeated groups. It starts as the token stream of one page; each
-further page is aligned with it, and every mismatch becomes a slot, an optional group or a
-repeated group. Constant texts of a wrapper belong to the host's template, slots hold what
-a page adds. The main text of a page is what it has in slots. Names of tags and classes are
-hints: slots of menus, adverts, forms and the like are left out, and so is what lies around an
-article, as long as the article has most of the text.
+A wrapper says what the pages of a host have in each place, that is in each container of
+their markup: constant texts, and slots for what differs. It starts as the wrapper of one
+page; every further page is aligned with it place by place. Wrappers of parts of a host are
+aligned in the same way, so all pages of a host count, however many it has. Constant texts
+belong to the host's template, slots hold what a page adds.
+
+The main text of a page is what it has in slots. Names of tags and classes are hints: slots
+of menus, adverts, forms and the like are left out, and so is what lies around an article,
+as long as the article has most of the text.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from html import unescape
 
 import pyarrow as pa
@@ -23,14 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.operators.joins import broadcast_if_small
-from cabstar.operators.ranking import top_k_per_group
 from cabstar.session import checkpoint_reliably
 
-# Pages from which the wrapper of a host is inferred.
-PAGES_PER_WRAPPER = 8
-# Tokens that a repeated group may have.
-LONGEST_REPEAT = 24
-BROADCAST_WRAPPERS = 20_000
+# A place forgets texts that fewer than one in so many of its pages have.
+PAGES_PER_LOWERING = 8
+# Texts that a task holds in wrappers before it hands them on.
+HELD_TEXTS = 200_000
+BROADCAST_TEMPLATES = 20_000
 
 # Comments; elements whose content is no text of the page; tags; declarations.
 _MARKUP = re.compile(
@@ -64,11 +65,10 @@ _MAIN_NAMES = frozenset(("main", "article", "post-content", "entry-content", "ar
 
 
 @dataclass
-class Piece:
-    """A text or a tag of a page; a text knows its containers and whether they are the article or left out."""
+class Block:
+    """Text between two block tags: its place, and whether that is in the article or left out."""
 
-    text: str | None
-    tag: str = ""
+    text: str
     path: str = ""
     main: bool = False
     left_out: bool = False
@@ -80,196 +80,165 @@ def _names_other(name: str) -> bool:
     return not _LEFT_OUT_NAMES.isdisjoint(parts) and parts <= _LEFT_OUT_NAMES | _NEUTRAL_NAMES
 
 
-def page_pieces(html: str) -> Iterator[Piece]:
-    """Texts and tags of a page in order. Scripts, styles and markup comments are skipped."""
+def page_blocks(html: str) -> Iterator[Block]:
+    """Texts of a page in order, without markup, scripts and comments; white space becomes one space."""
     # Name, path, whether in the article, whether left out, whether in an aside.
     stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-    at = 0
+    at, parts = 0, []
+
+    def block() -> Iterator[Block]:
+        if text := " ".join("".join(parts).split()):
+            yield Block(text, *stack[-1][1:4])
+        parts.clear()
+
     for found in _MARKUP.finditer(html):
-        if found.start() > at:
-            yield Piece(unescape(html[at : found.start()]), "", *stack[-1][1:4])
+        parts.append(unescape(html[at : found.start()]))
         at, name = found.end(), found["name"]
-        if name is None:
+        if name is None or (name := name.lower()) in _INLINE:
+            continue
+        yield from block()
+        if name not in _CONTAINERS:
             continue
-        name = name.lower()
-        if name in _CONTAINERS:
-            if found["end"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                if depth:
-                    del stack[depth:]
-                yield Piece(None, f"</{name}>")
-                continue
-            names = [x for groups in _NAMING.findall(found["attributes"]) for x in "".join(groups).lower().split()]
-            _, path, main, left_out, aside = stack[-1]
-            starts_main = name in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
-            if starts_main and not main and not aside:
-                left_out = False
-            aside = aside or name in _ASIDES
-            if name not in ("html", "body", "main"):
-                left_out = left_out or name in _LEFT_OUT or any(map(_names_other, names))
-                # A header within the article has its title; any other is the page's.
-                left_out = left_out or (not main and (name == "header" or "header" in names))
-            tag = ".".join([name, *names])
-            stack.append((name, f"{path}/{tag}", main or starts_main, left_out, aside))
-            yield Piece(None, f"<{tag}>")
-        elif name not in _INLINE:
-            yield Piece(None, f"<{found['end']}{name}>")
-    if at < len(html):
-        yield Piece(unescape(html[at:]), "", *stack[-1][1:4])
+        if found["end"]:
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            if depth:
+                del stack[depth:]
+            continue
+        names = [x for groups in _NAMING.findall(found["attributes"]) for x in "".join(groups).lower().split()]
+        _, path, main, left_out, aside = stack[-1]
+        starts_main = name in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
+        if starts_main and not main and not aside:
+            left_out = False
+        aside = aside or name in _ASIDES
+        if name not in ("html", "body", "main"):
+            left_out = left_out or name in _LEFT_OUT or any(map(_names_other, names))
+            # A header within the article has its title; any other is the page's.
+            left_out = left_out or (not main and (name == "header" or "header" in names))
+        # Numbers in names, such as post-17, tell pages apart and not places.
+        tag = re.sub(r"\d+", "0", ".".join([name, *names]))
+        stack.append((name, f"{path}/{tag}", main or starts_main, left_out, aside))
+    parts.append(unescape(html[at:]))
+    yield from block()
 
 
 @dataclass
-class Node:
-    """Part of a wrapper: a tag, a text (a slot if ``text`` is None) or a group of parts."""
+class Place:
+    """Part of a wrapper: what the pages of a host have in one container."""
+
+    path: str
+    pages: int = 0
+    # Texts with the number of pages that have them here, less ``lowered``.
+    texts: dict[str, int] = field(default_factory=dict)
+    lowered: int = 0
+
+    def align(self, other: Place) -> None:
+        """Take in what other pages have here."""
+        self.pages += other.pages
+        self.lowered += other.lowered
+        for text, pages in other.texts.items():
+            self.texts[text] = self.texts.get(text, 0) + pages
+        # Rare texts go, so that a place stays small however many pages have it.
+        if (by := self.pages // PAGES_PER_LOWERING - self.lowered) > 0:
+            self.texts = {text: pages - by for text, pages in self.texts.items() if pages > by}
+            self.lowered += by
+
+    def constants(self) -> list[str]:
+        """Texts that two pages and half of all pages with this place have there."""
+        return [text for text, pages in self.texts.items() if pages > 1 and 2 * (pages + self.lowered) >= self.pages]
 
-    kind: str  # tag, text, optional or repeated
-    tag: str = ""
-    text: str | None = None
-    path: str = ""
-    pages: int = 1
-    parts: list[Node] = field(default_factory=list)
+    def __str__(self) -> str:
+        """The place as a regular expression: constants, and slots for any number of texts."""
+        slot = "(#TEXT+)?"
+        return f"<{self.path}>{slot}" + "".join(re.escape(x) + slot for x in self.constants())
 
-    def shape(self) -> str:
-        if self.kind == "tag":
-            return self.tag
-        return "#" if self.kind == "text" else f"({''.join(p.shape() for p in self.parts)}){self.kind}"
 
-    def __str__(self) -> str:
-        if self.kind == "tag":
-            return self.tag
-        if self.kind == "text":
-            return "#TEXT" if self.text is None else re.escape(self.text)
-        return f"({''.join(map(str, self.parts))}){'?' if self.kind == 'optional' else '+'}"
-
-
-def page_nodes(html: str) -> list[Node]:
-    """The token stream of a page as a wrapper that matches this page alone, repetitions folded."""
-    nodes = []
-    for piece in page_pieces(html):
-        if piece.text is None:
-            nodes.append(Node("tag", piece.tag))
-        elif text := " ".join(piece.text.split()):
-            nodes.append(Node("text", text=text, path=piece.path))
-    return fold_repeats(nodes)
-
-
-def _merged(a: Node, b: Node) -> Node:
-    """One part for two of the same shape: texts that differ become a slot."""
-    if a.kind == "text":
-        return Node("text", text=a.text if a.text == b.text else None, path=a.path, pages=a.pages + b.pages)
-    if a.kind == "tag":
-        return a
-    return Node(a.kind, parts=[_merged(x, y) for x, y in zip(a.parts, b.parts, strict=True)])
-
-
-def fold_repeats(nodes: list[Node]) -> list[Node]:
-    """Replace runs of groups of the same shape, such as list entries, by one repeated group."""
-    for width in range(1, min(LONGEST_REPEAT, len(nodes) // 2) + 1):
-        shapes, out, at = [n.shape() for n in nodes], [], 0
-        while at < len(nodes):
-            group, end = nodes[at : at + width], at + width
-            if nodes[at].kind == "tag" and not nodes[at].tag.startswith("</"):
-                while shapes[end : end + width] == shapes[at : at + width]:
-                    group = [_merged(a, b) for a, b in zip(group, nodes[end : end + width], strict=True)]
-                    end += width
-            if end > at + width:
-                out.append(Node("repeated", parts=group))
-                at = end
-            else:
-                out.append(nodes[at])
-                at += 1
-        nodes = out
-    return nodes
-
-
-def _maybe(nodes: list[Node]) -> list[Node]:
-    if not nodes or all(n.kind == "optional" for n in nodes):
-        return nodes
-    return [Node("optional", parts=nodes)]
-
-
-def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """The wrapper that matches all that ``wrapper`` matches, and ``page``."""
-    shapes = [[n.parts[0].shape() if n.kind == "optional" and len(n.parts) == 1 else n.shape() for n in x] for x in (wrapper, page)]
-    out: list[Node] = []
-    for kind, a, b, c, d in SequenceMatcher(None, *shapes, autojunk=False).get_opcodes():
-        ours, theirs = wrapper[a:b], page[c:d]
-        if kind == "equal":
-            for x, y in zip(ours, theirs, strict=True):
-                inner = [n.parts[0] if n.kind == "optional" and len(n.parts) == 1 else n for n in (x, y)]
-                both = _merged(*inner)
-                out.append(Node("optional", parts=[both]) if "optional" in (x.kind, y.kind) and both.kind != "optional" else both)
-            continue
-        for one, other in ((ours, theirs), (theirs, ours)):
-            # A group that repeats on one page may occur once on another.
-            if len(one) == 1 and one[0].kind == "repeated" and [p.shape() for p in one[0].parts] == [n.shape() for n in other]:
-                out.append(Node("repeated", parts=[_merged(p, n) for p, n in zip(one[0].parts, other, strict=True)]))
-                break
-        else:
-            out += _maybe(ours) + _maybe(theirs)
-    return out
+def page_places(html: str) -> dict[str, Place]:
+    """The wrapper that matches this page alone, by path. A text that a place repeats counts once."""
+    places: dict[str, Place] = {}
+    for block in page_blocks(html):
+        places.setdefault(block.path, Place(block.path, 1)).texts[block.text] = 1
+    return places
 
 
-def infer_wrapper(pages: list[str]) -> list[Node]:
-    """Align the token streams of ``pages`` one after the other."""
-    wrapper = page_nodes(pages[0])
-    for html in pages[1:]:
-        wrapper = align(wrapper, page_nodes(html))
-    return wrapper
+def align(wrapper: dict[str, Place], other: dict[str, Place]) -> None:
+    """Extend ``wrapper`` to match what ``other`` matches, be that one page or many."""
+    for path, place in other.items():
+        if path in wrapper:
+            wrapper[path].align(place)
+        else:
+            wrapper[path] = place
 
 
-def template_texts(wrapper: list[Node]) -> set[tuple[str, str]]:
-    """Place and text of the constants that at least two pages share."""
-    found = set()
-    for node in wrapper:
-        if node.kind == "text" and node.text is not None and node.pages > 1:
-            found.add((node.path, node.text))
-        found |= template_texts(node.parts)
-    return found
+def infer_wrapper(pages: Iterable[str]) -> list[Place]:
+    """Align all ``pages`` one after the other."""
+    wrapper: dict[str, Place] = {}
+    for html in pages:
+        align(wrapper, page_places(html))
+    return list(wrapper.values())
 
 
 def main_text(html: str, template: set[tuple[str, str]] = frozenset()) -> str:
-    """The text that a page adds to its host's ``template``; white space becomes one space, blocks are joined by one.
+    """The text that a page adds to its host's ``template``; blocks are joined by one space.
 
     Texts around an article are left out, unless they are longer than the article.
     """
-    pieces, lengths = [], {True: 0, False: 0}
-    for piece in page_pieces(html):
-        if piece.text is not None:
-            text = " ".join(piece.text.split())
-            if piece.left_out or (text and (piece.path, text) in template):
-                piece.text = None
-            else:
-                lengths[piece.main] += len(text)
-        pieces.append(piece)
-    article_only = lengths[True] > 0 and lengths[True] >= lengths[False]
-    out = [" " if p.text is None or (article_only and not p.main) else p.text for p in pieces]
-    return " ".join("".join(out).split())
-
-
-def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = [b for b in page_blocks(html) if not b.left_out and (b.path, b.text) not in template]
+    article = [b.text for b in blocks if b.main]
+    if article and 2 * sum(map(len, article)) >= sum(len(b.text) for b in blocks):
+        return " ".join(article)
+    return " ".join(b.text for b in blocks)
+
+
+def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of the wrappers of all hosts in this part of the pages."""
+    wrappers: dict[str, dict[str, Place]] = {}
+    held = 0
+
+    def places() -> pa.RecordBatch:
+        rows = [(host, p.path, pickle.dumps(p)) for host, wrapper in wrappers.items() for p in wrapper.values()]
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, ["host", "path", "place"])
+
     for batch in batches:
-        templates, wrappers = [], []
-        for pages in batch.column(1).to_pylist():
-            wrapper = infer_wrapper(sorted(pages))
-            wrappers.append("".join(map(str, wrapper)))
-            templates.append(json.dumps(sorted(template_texts(wrapper))))
-        columns = [batch.column(0), pa.array(wrappers, pa.string()), pa.array(templates, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "template"])
-
-
-def host_wrappers(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER) -> DataFrame:
-    """Infer a wrapper for each host of ``pages`` (page_id, host, html): host, wrapper and template (JSON)."""
-    ids = pages.where(F.col("html") != "").select("page_id", "host", F.xxhash64("page_id").alias("place"))
-    chosen = top_k_per_group(
-        ids, ["host"], [F.col("place"), F.col("page_id")], pages_per_wrapper, salt_cols=["page_id"], salt_buckets=64
-    )
-    # The few chosen ids go to the pages, so that no other page is shuffled.
-    chosen = broadcast_if_small(checkpoint_reliably(chosen.select("page_id").distinct()), BROADCAST_WRAPPERS * pages_per_wrapper)
-    sample = pages.join(chosen, "page_id", "left_semi").groupBy("host", "page_id").agg(F.min("html").alias("html"))
-    # Copies of a page tell nothing of what its host's pages have in common.
-    sample = sample.groupBy("host").agg(F.collect_set("html").alias("pages"))
-    return sample.mapInArrow(_wrappers, "host string, wrapper string, template string")
+        for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            page = page_places(html.as_py())
+            align(wrappers.setdefault(host, {}), page)
+            held += sum(len(p.texts) for p in page.values())
+            if held > HELD_TEXTS:
+                held = sum(len(p.texts) for wrapper in wrappers.values() for p in wrapper.values())
+                if held > HELD_TEXTS // 2:
+                    yield places()
+                    wrappers, held = {}, 0
+    yield places()
+
+
+def _constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Constant texts of each place, from partial wrappers sorted by host and path."""
+    key, place = None, Place("")
+
+    def constants() -> pa.RecordBatch:
+        texts = place.constants()
+        columns = [pa.array([x] * len(texts), pa.string()) for x in key or ("", "")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], ["host", "path", "text"])
+
+    for batch in batches:
+        for host, path, part in zip(*batch.columns, strict=True):
+            if key != (host.as_py(), path.as_py()):
+                if place.constants():
+                    yield constants()
+                key, place = (host.as_py(), path.as_py()), Place(path.as_py())
+            place.align(pickle.loads(part.as_py()))
+    yield constants()
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Infer the wrapper of each host from all ``pages`` (host, html): host and template, its constants by place as JSON."""
+    parts = pages.where(F.col("html") != "").select("host", "html")
+    parts = parts.mapInArrow(_partial_wrappers, "host string, path string, place binary")
+    # Places are aligned one by one, so no task needs all of a host.
+    parts = parts.repartition("host", "path").sortWithinPartitions("host", "path")
+    constants = parts.mapInArrow(_constants, "host string, path string, text string")
+    return constants.groupBy("host").agg(F.to_json(F.collect_list(F.array("path", "text"))).alias("template"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +257,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
 
-def extract_pages(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER) -> DataFrame:
+def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of each page of ``pages`` (page_id, url, html): page_id, url, text and n_chars (code points).
 
     Pages without a host in their url share a wrapper. A null or empty page, or one without
@@ -296,8 +265,8 @@ def extract_pages(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER)
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    wrappers = checkpoint_reliably(host_wrappers(rows, pages_per_wrapper).select("host", "template"))
-    rows = rows.join(broadcast_if_small(wrappers, BROADCAST_WRAPPERS), "host", "left")
+    templates = checkpoint_reliably(host_templates(rows))
+    rows = rows.join(broadcast_if_small(templates, BROADCAST_TEMPLATES), "host", "left")
     return rows.select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"
     )

@@ -78,6 +78,17 @@ def test_template_texts_within_an_article_are_left_out(spark):
     assert {r["page_id"]: r["text"] for r in extract_pages(pages).collect()} == dict(enumerate(bodies))
 
 
+def test_all_pages_of_a_host_count(spark):
+    def page(i):
+        notice = "<div class=strip>Closed on public holidays</div>" if i % 50 == 7 else ""
+        return f"<div class=top>Daily News Site</div>{notice}<div class=x><p>Story {i} of <a>town {i * i}</a>.<p>Line {i}</div>"
+
+    rows = [(i, "http://h.example.com/", page(i)) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    got = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    assert got == {i: f"Story {i} of town {i * i}. Line {i}" for i in range(300)}
+
+
 def test_wrappers_tell_the_template_from_the_text(spark):
     def page(body):
         return f"<div class=top>Daily News Site</div><div class=x>{body}</div><div class=end>All about us</div>"
