@@ -4,7 +4,8 @@ A wrapper says what the pages of a host have in each place, that is in each cont
 their markup: constant texts, and slots for what differs. It starts as the wrapper of one
 page; every further page is aligned with it place by place. Wrappers of parts of a host are
 aligned in the same way, so all pages of a host count, however many it has. Constant texts
-belong to the host's template, slots hold what a page adds.
+belong to the host's template, slots hold what a page adds. A text is constant only if pages
+with different content share it: near copies of one article have no template in common.
 
 The main text of a page is what it has in slots. Names of tags and classes are hints: slots
 of menus, adverts, forms and the like are left out, and so is what lies around an article,
@@ -18,7 +19,9 @@ import pickle
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +32,9 @@ from cabstar.session import checkpoint_reliably
 
 # A place forgets texts that fewer than one in so many of its pages have.
 PAGES_PER_LOWERING = 8
+# Pages with this share of their word pairs in common are near copies; it is estimated from so many pairs.
+NEAR_COPY = 0.8
+SKETCH_PAIRS = 128
 # Texts that a task holds in wrappers before it hands them on.
 HELD_TEXTS = 200_000
 BROADCAST_TEMPLATES = 20_000
@@ -121,6 +127,21 @@ def page_blocks(html: str) -> Iterator[Block]:
     yield from block()
 
 
+def content_sketch(blocks: list[Block]) -> frozenset[int]:
+    """The smallest hashes of the word pairs of a page's article, or of all that is not left out."""
+    kept = [b for b in blocks if not b.left_out]
+    words = " ".join(b.text for b in [b for b in kept if b.main] or kept).split()
+    pairs = {crc32(f"{a} {b}".encode("utf-8", "replace")) for a, b in zip(["", *words], [*words, ""], strict=True)}
+    return frozenset(sorted(pairs)[:SKETCH_PAIRS])
+
+
+@lru_cache(4096)
+def differ(a: frozenset[int], b: frozenset[int]) -> bool:
+    """Whether two sketches are of different content, not of near copies."""
+    smallest = sorted(a | b)[:SKETCH_PAIRS]
+    return sum(x in a and x in b for x in smallest) < NEAR_COPY * len(smallest)
+
+
 @dataclass
 class Place:
     """Part of a wrapper: what the pages of a host have in one container."""
@@ -130,21 +151,28 @@ class Place:
     # Texts with the number of pages that have them here, less ``lowered``.
     texts: dict[str, int] = field(default_factory=dict)
     lowered: int = 0
+    # For each text the content of a page that has it, or None once pages with different content do.
+    contents: dict[str, frozenset[int] | None] = field(default_factory=dict)
 
     def align(self, other: Place) -> None:
         """Take in what other pages have here."""
         self.pages += other.pages
         self.lowered += other.lowered
         for text, pages in other.texts.items():
+            theirs = other.contents[text]
+            ours = self.contents.get(text, theirs)
+            self.contents[text] = None if ours is None or theirs is None or (ours is not theirs and differ(ours, theirs)) else ours
             self.texts[text] = self.texts.get(text, 0) + pages
         # Rare texts go, so that a place stays small however many pages have it.
         if (by := self.pages // PAGES_PER_LOWERING - self.lowered) > 0:
             self.texts = {text: pages - by for text, pages in self.texts.items() if pages > by}
+            self.contents = {text: self.contents[text] for text in self.texts}
             self.lowered += by
 
     def constants(self) -> list[str]:
-        """Texts that two pages and half of all pages with this place have there."""
-        return [text for text, pages in self.texts.items() if pages > 1 and 2 * (pages + self.lowered) >= self.pages]
+        """Texts that half of the pages with this place have there, among them pages with different content."""
+        shared = (text for text, content in self.contents.items() if content is None)
+        return [text for text in shared if 2 * (self.texts[text] + self.lowered) >= self.pages]
 
     def __str__(self) -> str:
         """The place as a regular expression: constants, and slots for any number of texts."""
@@ -155,8 +183,12 @@ class Place:
 def page_places(html: str) -> dict[str, Place]:
     """The wrapper that matches this page alone, by path. A text that a place repeats counts once."""
     places: dict[str, Place] = {}
-    for block in page_blocks(html):
-        places.setdefault(block.path, Place(block.path, 1)).texts[block.text] = 1
+    blocks = list(page_blocks(html))
+    content = content_sketch(blocks)
+    for block in blocks:
+        place = places.setdefault(block.path, Place(block.path, 1))
+        place.texts[block.text] = 1
+        place.contents[block.text] = content
     return places
 
 

@@ -89,6 +89,15 @@ def test_all_pages_of_a_host_count(spark):
     assert got == {i: f"Story {i} of town {i * i}. Line {i}" for i in range(300)}
 
 
+def test_near_copies_have_no_template_in_common(spark):
+    story = "<p>" + "<p>".join(f"Part {i} of the story tells what became of house {i * 7}." for i in range(8)) + "<p>Again.<p>Again."
+    rows = [(i, "http://h.example.com/", f"<div class=x>{story}<p>Offer {i}</div>") for i in range(12)]
+    rows.append((99, "http://i.example.com/", "<div><p>Again.<p>Again.</div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    assert got == {i: main_text(html) for i, _, html in rows} and got[3].endswith("Again. Again. Offer 3") and got[99] == "Again. Again."
+
+
 def test_wrappers_tell_the_template_from_the_text(spark):
     def page(body):
         return f"<div class=top>Daily News Site</div><div class=x>{body}</div><div class=end>All about us</div>"
