@@ -154,6 +154,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, least_score: float
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts of no or an ambiguous language. Columns stay as they are."""
+    """``docs`` without texts of no or an ambiguous language. Columns stay as they are.
+
+    A model that knows no language finds none ambiguous: all texts with letters stay.
+    """
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
     good = predict_languages(docs, model).where("not ambiguous and lang_pred <> 'und'").select("doc_id")
     return docs.join(good, "doc_id", "left_semi").select(docs.columns)
