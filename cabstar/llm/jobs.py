@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import decontamination, exact_dedup, language_id, mixing, page_text, quality, similarity_join
-from cabstar.llm import token_counts, web_archive
+from cabstar.llm import sentence_pieces, token_counts, web_archive
 from cabstar.sources.tables import read_table
 
 
@@ -64,6 +64,18 @@ def token_totals(spark: SparkSession, source_dir: str, model_file: str | None =
     return token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary)
 
 
+def token_ids(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document encoded as token ids and decoded again: number of ids, and digests of ids and text."""
+    model = sentence_pieces.load_piece_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = sentence_pieces.encode_texts(read_table(spark, source_dir, "documents"), model)
+    return sentence_pieces.decode_texts(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back from them, without the payloads."""
     index = web_archive.archive_pages(read_table(spark, source_dir, "pages"))
