@@ -38,8 +38,8 @@ from cabstar.streaming.source import Hub, message_archive, message_archive_strea
 EVENTS = "ride_events"
 
 
-def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return message_archive_stream(spark, table_path(source_dir, EVENTS))
+def _messages(spark: SparkSession, source_dir: str, table: str = EVENTS) -> DataFrame:
+    return message_archive_stream(spark, table_path(source_dir, table))
 
 
 def _append_and_read(spark: SparkSession, sdf: DataFrame, name: str, out: str | None) -> DataFrame:
@@ -115,9 +115,9 @@ def stream_rides_with_zones(spark: SparkSession, source_dir: str, out: str | Non
     return _append_and_read(spark, enriched, "rides-with-zones", out)
 
 
-def stream_dedup_rides(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+def stream_dedup_rides(spark: SparkSession, source_dir: str, out: str | None = None, table: str = EVENTS) -> DataFrame:
     """Processed rides with redeliveries removed: one row per ride id."""
-    return _keyed_and_read(spark, Mo.dedup_rides_agg(_messages(spark, source_dir)), ["Id"], "dedup-rides", out)
+    return _keyed_and_read(spark, Mo.dedup_rides_agg(_messages(spark, source_dir, table)), ["Id"], "dedup-rides", out)
 
 
 def stream_rides_by_zone_window(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:

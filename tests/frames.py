@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "yellow_trips", "green_trips", "fhv_trips", "ride_events", "fhv_bases", "taxi_zones",
+    "yellow_trips", "green_trips", "fhv_trips", "ride_events", "dispatch_events", "fhv_bases", "taxi_zones",
     "payment_types", "rate_codes", "movies",
 ]
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabstar.jobs import entry, graphs, movies, quality, reports, streams, warehouse
+from cabstar.jobs import entry, graphs, movies, quality, reports, rides, streams, warehouse
 from tests.frames import assert_same_rows, duckdb_over
 
 CASES = [
@@ -67,6 +67,10 @@ CASES = [
     (streams.stream_partition_health, streams.PARTITION_HEALTH_SQL),
     (streams.driver_daily_activity, streams.DRIVER_DAILY_ACTIVITY_SQL),
     (streams.rebuild_processed_from_raw, streams.REBUILT_PROCESSED_RIDES_SQL),
+    (rides.stream_cab_shifts, rides.CAB_SHIFTS_SQL),
+    (rides.stream_impossible_moves, rides.IMPOSSIBLE_MOVES_SQL),
+    (rides.frequent_cab_routes, rides.FREQUENT_CAB_ROUTES_SQL),
+    (rides.trips_with_latest_ride, rides.TRIPS_WITH_LATEST_RIDE_SQL),
 ]
 
 
