@@ -29,13 +29,15 @@ from cabstar.schemas import (
     FEEDS,
     FHV_BASES_JSON_SCHEMA,
     FHV_TRIP_SCHEMA,
+    MOVIES_DATABASE,
     MOVIES_TABLE,
     WAREHOUSE_DATABASE,
     YELLOW,
 )
-from cabstar.sinks.catalog import qualified
+from cabstar.sinks.catalog import ensure_managed_database, qualified, sink_managed_overwrite
 from cabstar.sources.files import (
     scan_csv_glob,
+    scan_csv_inferred,
     scan_csv_table,
     scan_json_lines,
     scan_json_multiline,
@@ -160,6 +162,20 @@ def load_reference_files(spark: SparkSession, files: dict[str, str], warehouse:
     return reduce(DataFrame.unionByName, (wh.value_counts(table, name) for name, table in tables.items()))
 
 
+def load_landed_files(spark: SparkSession, files: dict[str, str], warehouse: str | None = None) -> DataFrame:
+    """Load comma-delimited files of any columns into managed tables, with types found from the values.
+
+    ``files`` has the path of each table. The tables replace earlier ones in the database of delivered
+    files; the caller's current database stays as it is. Returns a profile of every column.
+    """
+    ensure_managed_database(spark, MOVIES_DATABASE, warehouse)
+    profiles = []
+    for name, path in files.items():
+        sink_managed_overwrite(scan_csv_inferred(spark, path), MOVIES_DATABASE, name)
+        profiles.append(wh.column_profile(spark.table(qualified(MOVIES_DATABASE, name)), name, {"timestamp_ntz": "timestamp"}))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def delivered_months(spark: SparkSession, source_dir: str, table: str = "yellow_trips") -> list[str]:
     """File months present in a trip table, in order (a handful of values)."""
     rows = read_table(spark, source_dir, table).select("file_month").distinct().orderBy("file_month").collect()

@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators.projections import project_movies
 from cabstar.operators.ranking import top_k_per_group
 from cabstar.schemas import MOVIE_COLUMNS, MOVIES_DATABASE, MOVIES_TABLE
-from cabstar.sinks.catalog import (
-    database_location,
-    ensure_database,
-    qualified,
-    qualified_path,
-    sink_managed_overwrite,
-)
+from cabstar.sinks.catalog import ensure_managed_database, qualified, sink_managed_overwrite
 
 
 def load_movies(spark: SparkSession, movies: DataFrame, warehouse: str | None = None) -> DataFrame:
     """Keep five columns, unchanged, in managed table adb_sftp_source.Movies_DB.
 
     The table name is qualified, so the caller's current database stays as it is.
-
-    A database that the catalog does not know is created in a new folder under ``warehouse``:
-    a managed table cannot take over a folder that an earlier, forgotten catalog filled, and
-    that folder is not ours to delete. A database that exists must lie under ``warehouse``.
+    ``warehouse`` is the folder of a database that the catalog doesn't know yet.
     """
-    if warehouse is not None and spark.catalog.databaseExists(MOVIES_DATABASE):
-        place = qualified_path(spark, database_location(spark, MOVIES_DATABASE))
-        if not place.startswith(qualified_path(spark, warehouse) + "/"):
-            raise ValueError(f"database {MOVIES_DATABASE} lies in {place}, not under {warehouse}")
-    folder = warehouse and f"{warehouse.rstrip('/')}/{MOVIES_DATABASE}-{uuid.uuid4().hex[:8]}.db"
-    ensure_database(spark, MOVIES_DATABASE, folder)
+    ensure_managed_database(spark, MOVIES_DATABASE, warehouse)
     sink_managed_overwrite(project_movies(movies, MOVIE_COLUMNS), MOVIES_DATABASE, MOVIES_TABLE)
     return spark.table(qualified(MOVIES_DATABASE, MOVIES_TABLE))
 

@@ -94,12 +94,24 @@ def table_counts(spark: SparkSession, tables: list[str], database: str = WAREHOU
 def value_counts(table: DataFrame, name: str) -> DataFrame:
     """Rows of ``table`` per column and distinct value, with values as text; NULL is a value."""
     cells = F.explode(
-        F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns))
+        F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in table.columns))
     )
     counts = table.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("row_count"))
     return counts.select(F.lit(name).alias("table_name"), "column_name", "value", "row_count")
 
 
+def column_profile(table: DataFrame, name: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Per column of ``table``: its type, rows, NULLs and distinct values. ``names`` renames types."""
+    # Adding zero makes one value of 0.0 and -0.0.
+    plain = table.select(*((F.col(f"`{c}`") + 0.0 if kind == "double" else F.col(f"`{c}`")).alias(c) for c, kind in table.dtypes))
+    kinds = F.create_map(*(F.lit(x) for c, kind in table.dtypes for x in (c, (names or {}).get(kind, kind))))
+    return value_counts(plain, name).groupBy("table_name", "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("row_count")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    ).select("table_name", "column_name", kinds[F.col("column_name")].alias("data_type"), "row_count", "null_count", "distinct_count")
+
+
 def load_facts(spark: SparkSession, raws: dict[str, DataFrame], month: str, warehouse: str) -> DataFrame:
     """The for-hire, green and yellow loads of one month, in that order."""
     for feed in (FHV, GREEN, YELLOW):

@@ -8,9 +8,13 @@ in-memory catalog) would otherwise make ``saveAsTable`` replace those files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.session import shared_root
+
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
@@ -28,6 +32,22 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def ensure_managed_database(spark: SparkSession, database: str, root: str | None = None) -> None:
+    """Create a database for managed tables if the catalog doesn't know it, in a new folder.
+
+    A managed table can't take over a folder that an earlier, forgotten catalog filled, and that
+    folder isn't ours to delete. The new folder lies under ``root``, or else under the shared folder of the
+    application. With ``root``, a database that exists must lie there.
+    """
+    if not spark.catalog.databaseExists(database):
+        folder = (root or shared_root(spark)).rstrip("/")
+        ensure_database(spark, database, f"{folder}/{database}-{uuid.uuid4().hex[:8]}.db")
+    elif root is not None:
+        place = qualified_path(spark, database_location(spark, database))
+        if not place.startswith(qualified_path(spark, root) + "/"):
+            raise ValueError(f"database {database} lies in {place}, not under {root}")
+
+
 def _table_location(spark: SparkSession, name: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None

@@ -66,9 +66,37 @@ def scan_csv_table(spark: SparkSession, path: str, schema: StructType | str) ->
     return _texts_as_written(reader.csv(path))
 
 
+# How the text of a value looks for each type, in the order in which types are tried.
+VALUE_PATTERNS = {
+    "int": r"^[+-]?\d+$",
+    "bigint": r"^[+-]?\d+$",
+    "double": r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity|NaN)$",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$",
+    "boolean": r"^(?i)(true|false)$",
+}
+
+
+def typed_by_values(texts: DataFrame) -> DataFrame:
+    """Give each text column of ``texts`` the first type that all its values have, in one pass over them.
+
+    A column stays text if a single value fits no other type, or if all are NULL. So no value is lost.
+    """
+    columns = [F.col(f"`{c.replace('`', '``')}`") for c in texts.columns]
+    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("at"), c.alias("text")) for i, c in enumerate(columns))))
+    text = F.col("cell.text")
+    fits = (F.bool_and(text.rlike(pattern) & text.try_cast(kind).isNotNull()).alias(kind) for kind, pattern in VALUE_PATTERNS.items())
+    found = texts.select(cells.alias("cell")).where(text.isNotNull()).groupBy("cell.at").agg(*fits).collect()
+    kinds = {r["at"]: next((kind for kind in VALUE_PATTERNS if r[kind]), "string") for r in found}
+    return texts.select(*(c.cast(kinds.get(i, "string")).alias(texts.columns[i]) for i, c in enumerate(columns)))
+
+
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A comma-delimited file with a header and inferred types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """Comma-delimited files with a header, of any columns; types are found from all values.
+
+    Texts stay exact: spaces and line breaks are kept, and quoted empty text differs from NULL.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', emptyValue=EMPTY_TEXT)
+    return typed_by_values(_texts_as_written(reader.csv(path)))
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:

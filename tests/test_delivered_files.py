@@ -1,6 +1,8 @@
 """Loads from text files written by hand for the tests."""
 
 import os
+import subprocess
+import sys
 
 from cabstar.jobs import warehouse
 from tests.test_tables import fresh_catalog
@@ -34,3 +36,40 @@ def test_month_of_text_files(spark, workdir):
     assert first["PickupTime"] is None and first["DropTime"].microsecond == 500_000
     assert (first["PassengerCount"], first["PaymentType"], first["TripType"]) == (2, 5, "SharedTrip")
     assert counts["fhv"][0]["TripTimeInMinutes"] == 10.0
+
+
+def test_types_are_found_from_values(spark, workdir):
+    path = f"{workdir}/odd.csv"
+    write(path, 'id,big,real,when,yes,text,none,mixed,empty,a.b', '1,3000000000,-0.0,2024-01-01 10:00:00.123456,true," a\nb",,1,"",1',
+          '2,1,0.0,,FALSE,"x ""y""",,2,1,2', '2,,NaN,2024-01-02,,N,,x,2,2', '-3,,NaN,2024-01-02 00:00:00,,N,,,,2')
+    current = spark.catalog.currentDatabase()
+    found = {r["column_name"]: tuple(r)[2:] for r in warehouse.load_landed_files(spark, {"odd_file": path}).collect()}
+    assert found == {
+        "id": ("int", 4, 0, 3), "big": ("bigint", 4, 2, 2), "real": ("double", 4, 0, 2), "when": ("timestamp", 4, 1, 2),
+        "yes": ("boolean", 4, 2, 2), "text": ("string", 4, 0, 3), "none": ("string", 4, 4, 0), "mixed": ("string", 4, 1, 3),
+        "empty": ("string", 4, 1, 3), "a.b": ("int", 4, 0, 2),
+    }
+    table = spark.table("adb_sftp_source.odd_file")
+    assert {r["text"] for r in table.collect()} == {" a\nb", 'x "y"', "N"} and spark.catalog.currentDatabase() == current
+    write(path, "id", "7")
+    warehouse.load_landed_files(spark, {"odd_file": path})
+    assert [tuple(r) for r in spark.table("adb_sftp_source.odd_file").collect()] == [(7,)]
+
+
+RELOAD = """
+import sys
+from pyspark.sql import SparkSession
+from cabstar.jobs import movies, warehouse
+shared, source, landed = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", shared).config("spark.sql.warehouse.dir", shared + "/warehouse").getOrCreate())
+print("rows", warehouse.load_landed_files(spark, {"Movies_DB": landed}).count(), movies.load_movies(spark, source).count())
+"""
+
+
+def test_managed_tables_load_again_in_a_new_process(workdir, sf0001):
+    write(f"{workdir}/landed.csv", "movie,title", "1,x")
+    runs = [subprocess.run([sys.executable, "-c", RELOAD, workdir, sf0001, f"{workdir}/landed.csv"], capture_output=True, text=True)
+            for _ in range(2)]
+    assert all(run.returncode == 0 for run in runs), runs[1].stderr[-2000:]
+    assert runs[0].stdout == runs[1].stdout and runs[0].stdout.startswith("rows 2 ")
