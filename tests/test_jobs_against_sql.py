@@ -54,6 +54,7 @@ CASES = [
     (quality.validate_fhv_bases, quality.VALIDATE_FHV_BASES_SQL),
     (quality.validate_dimensions, quality.VALIDATE_DIMENSIONS_SQL),
     (graphs.base_affiliation_groups, graphs.BASE_AFFILIATION_GROUPS_SQL),
+    (graphs.base_affiliation_history, graphs.BASE_AFFILIATION_HISTORY_SQL),
     (streams.stream_raw_rides, streams.RAW_RIDES_SQL),
     (streams.stream_processed_rides, streams.PROCESSED_RIDES_SQL),
     (streams.stream_rides, streams.RIDE_OUTPUT_COUNTS_SQL),
