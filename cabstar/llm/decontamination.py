@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.llm.text_arrays import ALPHANUMERIC, shingle_hashes, text_blocks, word_hashes
+from cabstar.llm.text_arrays import ALPHANUMERIC, shingle_hashes, text_blocks, word_hashes, words_apart
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.session import checkpoint_reliably
 
@@ -27,12 +27,14 @@ LEAST_SCORE = 0.7
 # Share of the word runs of the question and of the answer that the passage must hold.
 LEAST_OVERLAP = 0.5
 RUN_LENGTH = 5
-# Shorter items cannot be told from ordinary language and are not searched.
+# Shorter items are ordinary language within a text; they are found where they are a line of their own.
 LEAST_WORDS = 5
 # Items in one index. A larger benchmark is searched in slices, each with a pass over the documents.
 ITEMS_PER_INDEX = 16_000
 ITEMS_PER_BLOCK = 16
 SHORTEST_STRIDE = 64
+# Pairs of a passage and a block of items whose bounds are held at once.
+HELD_BOUNDS = 1 << 22
 
 _LEAK = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -91,27 +93,60 @@ class ItemIndex:
         first_piece = np.concatenate([[0], np.cumsum(pieces)])
         row = np.searchsorted(bounds, hit, "right") - 1
         piece = first_piece[row] + (hit - bounds[row]) // self.stride
-        many = self.first[term[hit] + 1] - self.first[term[hit]]
-        entry = np.repeat(self.first[term[hit]] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        reach = np.bincount(
-            np.repeat(piece, many) * self.blocks + self.block_of[entry],
-            self.most[entry],
-            minlength=(first_piece[-1] + 1) * self.blocks,
-        ).reshape(-1, self.blocks)
         same_row = np.ones(first_piece[-1], bool)
         same_row[first_piece[1:] - 1] = False
-        bound = reach[:-1] + np.where(same_row[:, None], reach[1:], 0)
-        for at, block in zip(*np.nonzero(bound >= self.bar - 1e-9), strict=True):
-            row = int(np.searchsorted(first_piece, at, "right")) - 1
-            start = bounds[row] + (at - first_piece[row]) * self.stride
-            stop = min(bounds[row + 1], start + 2 * self.stride)
-            present = np.zeros(len(self.vocabulary), bool)
-            here = hit[np.searchsorted(hit, start) : np.searchsorted(hit, stop)]
-            present[term[here]] = True
-            for item in range(block * ITEMS_PER_BLOCK, min((block + 1) * ITEMS_PER_BLOCK, len(self.items))):
-                score = min(1.0, float(self.impacts[item] @ present[self.terms[item]]))
-                if score >= self.least_score:
-                    yield row, words[start:stop], item, score
+        held = max(1, HELD_BOUNDS // self.blocks)
+        for begin in range(0, int(first_piece[-1]), held):
+            end = min(begin + held, int(first_piece[-1]))
+            near = slice(*np.searchsorted(piece, [begin, end + 1]))
+            at = term[hit[near]]
+            many = self.first[at + 1] - self.first[at]
+            entry = np.repeat(self.first[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            reach = np.bincount(
+                np.repeat(piece[near] - begin, many) * self.blocks + self.block_of[entry],
+                self.most[entry],
+                minlength=(end - begin + 1) * self.blocks,
+            ).reshape(-1, self.blocks)
+            bound = reach[:-1] + np.where(same_row[begin:end, None], reach[1:], 0)
+            for at, block in zip(*np.nonzero(bound >= self.bar - 1e-9), strict=True):
+                yield from self._scored(int(at) + begin, int(block), words, bounds, first_piece, hit, term)
+
+    def _scored(self, piece, block, words, bounds, first_piece, hit, term) -> Iterator[tuple[int, np.ndarray, int, float]]:
+        """The items of a block that the passage starting with ``piece`` holds."""
+        row = int(np.searchsorted(first_piece, piece, "right")) - 1
+        start = bounds[row] + (piece - first_piece[row]) * self.stride
+        stop = min(bounds[row + 1], start + 2 * self.stride)
+        present = np.zeros(len(self.vocabulary), bool)
+        here = hit[np.searchsorted(hit, start) : np.searchsorted(hit, stop)]
+        present[term[here]] = True
+        for item in range(block * ITEMS_PER_BLOCK, min((block + 1) * ITEMS_PER_BLOCK, len(self.items))):
+            score = min(1.0, float(self.impacts[item] @ present[self.terms[item]]))
+            if score >= self.least_score:
+                yield row, words[start:stop], item, score
+
+
+class LineIndex:
+    """Items of a few words, by a hash of all their words."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        hashes = [(self._hashes(words, np.array([0, len(words)]))[0][0], item_id) for item_id, words in items]
+        self.hashes, self.ids = (np.array(column) for column in zip(*sorted(hashes), strict=True))
+
+    @staticmethod
+    def _hashes(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shingle_hashes(words, bounds, LEAST_WORDS)
+
+    def found(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Yield (row, item id) for every line that has just the words of an item."""
+        cuts = np.union1d(offsets, np.flatnonzero((data == 10) | (data == 13)))
+        words, bounds = word_hashes(data, cuts, ALPHANUMERIC)
+        short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < LEAST_WORDS))
+        hashes, places = self._hashes(words, bounds)
+        hashes = hashes[places[short]]
+        first, last = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
+        for line in np.flatnonzero(last > first):
+            row = int(np.searchsorted(offsets, cuts[short[line]], "right")) - 1
+            yield from ((row, int(item_id)) for item_id in self.ids[first[line] : last[line]])
 
 
 def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
@@ -123,10 +158,14 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(runs[0], runs[1]).mean())
 
 
-def _leaks(batches: Iterator[pa.RecordBatch], indexes: list[ItemIndex], least_overlap: float) -> Iterator[pa.RecordBatch]:
+def _leaks(
+    batches: Iterator[pa.RecordBatch], indexes: list[ItemIndex], lines: LineIndex | None, least_overlap: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, out = batch.column(1), {}
-        for first, data, offsets in text_blocks(batch.column(0)):
+        for first, data, offsets in text_blocks(batch.column(0), prepare=words_apart):
+            for row, item_id in lines.found(data, offsets) if lines else ():
+                out[first + row, item_id] = (1.0, 1.0, 1.0)
             words, bounds = word_hashes(data, offsets, ALPHANUMERIC)
             for index in indexes:
                 for row, passage, item, score in index.candidates(words, bounds):
@@ -140,16 +179,17 @@ def _leaks(batches: Iterator[pa.RecordBatch], indexes: list[ItemIndex], least_ov
         yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _LEAK.split(", ")])
 
 
-def build_indexes(items: list[tuple], least_score: float = LEAST_SCORE) -> list[ItemIndex]:
-    """Indexes of (item_id, text, answer) rows, one for each doubling of the items' length.
+def build_indexes(items: list[tuple], least_score: float = LEAST_SCORE) -> tuple[list[ItemIndex], LineIndex | None]:
+    """Indexes of (item_id, text, answer) rows: one for each doubling of the items' length, and one of short items.
 
     Without an answer, the second half of the text stands for it.
     """
     by_length: dict[int, list] = {}
+    short = []
     for item_id, text, answer in items:
         parts = []
         for part in (text, answer):
-            block = next(text_blocks(pa.array([part or ""])))
+            block = next(text_blocks(pa.array([part or ""]), prepare=words_apart))
             parts.append(word_hashes(block[1], block[2], ALPHANUMERIC)[0])
         if not len(parts[1]):
             half = (len(parts[0]) + 1) // 2
@@ -157,7 +197,9 @@ def build_indexes(items: list[tuple], least_score: float = LEAST_SCORE) -> list[
         n = len(parts[0]) + len(parts[1])
         if item_id is not None and n >= LEAST_WORDS:
             by_length.setdefault(max(SHORTEST_STRIDE, n - 1).bit_length(), []).append((item_id, *parts))
-    return [ItemIndex(x, least_score) for _, x in sorted(by_length.items())]
+        elif item_id is not None and n:
+            short.append((item_id, np.concatenate(parts)))
+    return [ItemIndex(x, least_score) for _, x in sorted(by_length.items())], LineIndex(short) if short else None
 
 
 def benchmark_leaks(
@@ -167,8 +209,10 @@ def benchmark_leaks(
 
     Returns one row per document and item found in it: doc_id, item_id, score (share of the
     item's own BM25 score) and the shares of the question's and the answer's word runs in the
-    passage. Case, punctuation and white space do not matter. Null and empty texts, items
-    without an id and items of under five words are never found. Clean documents have no row.
+    passage. Case, punctuation and white space do not matter; a character of a script without
+    spaces, such as Chinese, counts as a word. An item of under five words is found where a line
+    consists of just these words. Null and empty texts, items without an id and items without
+    words are never found. Clean documents have no row.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).distinct()
@@ -177,8 +221,8 @@ def benchmark_leaks(
     found = []
     for i in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == i)
-        indexes = build_indexes(sorted(map(tuple, part.collect()), key=str), least_score)
-        found.append(rows.mapInArrow(partial(_leaks, indexes=indexes, least_overlap=least_overlap), _LEAK))
+        indexes, lines = build_indexes(sorted(map(tuple, part.collect()), key=str), least_score)
+        found.append(rows.mapInArrow(partial(_leaks, indexes=indexes, lines=lines, least_overlap=least_overlap), _LEAK))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -21,7 +21,7 @@ from cabstar.llm.text_arrays import ngram_counts, text_blocks
 UNDETERMINED = "und"
 # Texts that the classifiers learn from, about, for each language.
 SAMPLE_PER_LANGUAGE = 1200
-# Languages that the model may have; more are an error, since training is in one process.
+# Languages that the model learns, those with the most texts; training is in one process.
 MOST_LANGUAGES = 200
 # A text is ambiguous when the best language is less likely than this.
 LEAST_SCORE = 0.4
@@ -78,18 +78,19 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, steps: int = 300) -> LanguageModel:
     """Learn a model from the columns text and lang of ``docs``.
 
-    Rows whose text or lang is null are left out. About ``sample`` texts of each
-    language are used, chosen by a hash of the text.
+    Rows whose text or lang is null are left out. About ``sample`` different texts of each
+    language are used, chosen by a hash of the text; copies count once. Of more than
+    ``MOST_LANGUAGES`` languages, those with the fewest texts aren't learned.
     """
-    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = known.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("hash"))
+    texts = known.select("lang", "hash").distinct().groupBy("lang").count()
+    counts = texts.orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return LanguageModel([], codewords(0), np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
+    place = F.pmod("hash", F.lit(1_000_000)) / 1e6
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, sample / r["count"]))))
-    rows = known.where(place < share[F.col("lang")]).mapInArrow(_feature_rows, "lang string, features binary").toArrow()
+    chosen = known.where(place < share[F.col("lang")]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    rows = chosen.select("text", "lang").mapInArrow(_feature_rows, "lang string, features binary").toArrow()
     order = np.argsort(np.array(rows["features"].to_pylist(), object), kind="stable")  # the same for every run
     features = np.stack([np.frombuffer(rows["features"][int(i)].as_py(), np.float16) for i in order]).astype(np.float32)
     found = rows["lang"].take(pa.array(order)).to_pylist()

@@ -6,7 +6,7 @@ text is a few array operations, whatever its length. A null text counts as empty
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,10 @@ NOT_SPACE[SPACES] = False
 # Letters and digits; every byte of a character outside ASCII counts as a letter.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+# Characters outside ASCII that are no letter, mark or digit, and letters of scripts that put no spaces between words.
+SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values, so that all bits depend on all bits."""
@@ -36,14 +40,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def text_blocks(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, offsets): the UTF-8 bytes of some rows and where each row starts and ends."""
+def words_apart(texts: pa.Array) -> pa.Array:
+    """Texts with spaces in place of separators outside ASCII, and around characters of scripts without spaces."""
+    return pc.replace_substring_regex(pc.replace_substring_regex(texts, SEPARATOR, " "), UNSPACED, r" \1 ")
+
+
+def text_blocks(
+    texts: pa.Array, lower: bool = True, prepare: Callable[[pa.Array], pa.Array] | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, offsets): the UTF-8 bytes of some rows and where each row starts and ends.
+
+    ``prepare`` changes the texts of a block first.
+    """
     first = 0
     while first < len(texts):
         # Rows that fit in a block, by their bytes; each block is lowered on its own to save memory.
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts.slice(first, ROWS_PER_BLOCK)), 0).to_numpy(zero_copy_only=False))
         rows = max(1, int(np.searchsorted(sizes, BLOCK_BYTES, "right")))
         block = pc.fill_null(texts.slice(first, rows), "").cast(pa.large_string())
+        if prepare is not None:
+            block = prepare(block)
         if lower:
             block = pc.utf8_lower(block)
         offsets = np.frombuffer(block.buffers()[1], np.int64)[block.offset : block.offset + rows + 1]

@@ -23,6 +23,8 @@ UNKNOWN_PENALTY = 10.0
 # Distinct words that a task remembers, and the longest word that it does.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
+# Positions of a long run of text whose scores are held at once.
+HELD_POSITIONS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,8 @@ class PieceCounter:
         for piece, score in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max((len(piece) for piece, _ in vocabulary.pieces), default=1)
+        self.held = max(HELD_POSITIONS, 2 * self.longest)
         self.byte_fallback = vocabulary.byte_fallback
         self.unknown = min((s for _, s in vocabulary.pieces), default=0.0) - UNKNOWN_PENALTY
         # Words are independent when spaces occur at the start of pieces only.
@@ -69,28 +73,35 @@ class PieceCounter:
         every position, and a known piece before an unknown character. Unknown characters
         in a row are one token, or one for each byte with byte fallback.
         """
-        n = len(text)
-        best, count, unknown_end = [0.0] * (n + 1), [0] * (n + 1), [False] * (n + 1)
-        at, matches = 0, {}
-        for end, match in self.automaton.iter(text):
-            matches.setdefault(end + 1, []).append(match)
-        for at in range(1, n + 1):
-            top, pieces, single = None, 0, False
-            for length, score in sorted(matches.get(at, ()), reverse=True):
-                total = best[at - length] + score
+        best, count, unknown_end = [0.0], [0], [False]  # of the positions that a piece can reach back to
+        matches = self.automaton.iter(text)
+        end, match = next(matches, (-1, None))
+        for at, character in enumerate(text):
+            here = []
+            while end == at:
+                here.append(match)
+                end, match = next(matches, (-1, None))
+            top, pieces, single, unknown = None, 0, False, False
+            for length, score in sorted(here, reverse=True):
+                total = best[-length] + score
                 single = single or length == 1
                 if top is None or total > top:
-                    top, pieces = total, count[at - length] + 1
+                    top, pieces = total, count[-length] + 1
             if not single:
-                total = best[at - 1] + self.unknown
+                total = best[-1] + self.unknown
                 if top is None or total > top:
                     if self.byte_fallback:
-                        more = len(text[at - 1].encode("utf-8", "surrogatepass"))
+                        more = len(character.encode("utf-8", "surrogatepass"))
                     else:
-                        more = 0 if unknown_end[at - 1] else 1
-                    top, pieces, unknown_end[at] = total, count[at - 1] + more, True
-            best[at], count[at] = top, pieces
-        return count[n]
+                        more = 0 if unknown_end[-1] else 1
+                    top, pieces, unknown = total, count[-1] + more, True
+            best.append(top)
+            count.append(pieces)
+            unknown_end.append(unknown)
+            if len(best) > self.held:
+                for values in (best, count, unknown_end):
+                    del values[: -self.longest]
+        return count[-1]
 
     def count(self, text: str) -> int:
         """Tokens of a text; a space is put before its first word, as the tokenizer does."""

@@ -6,10 +6,12 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabstar.llm.decontamination import benchmark_leaks, drop_leaked
+from cabstar.llm import decontamination, text_arrays
+from cabstar.llm.decontamination import benchmark_leaks, build_indexes, drop_leaked
 from cabstar.llm.page_text import extract_pages, infer_wrapper, main_text
 from cabstar.llm.preferences import format_preferences
 from cabstar.llm.web_archive import archive_pages, parse_record, read_archives, records_of_stream, warc_record
@@ -41,6 +43,30 @@ def test_leaks_are_found_wherever_they_lie(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_other_scripts(spark):
+    # Items and documents made up for the test.
+    items = [(1, "Paris"), (2, "four words, no more"), (3, "今天天气很好我们去公园散步吧"), (4, "eins zwei — drei vier…fünf sechs"), (5, "?!"), (6, None)]
+    docs = [
+        (1, "The capital of France:\n  PARIS.\nThat is all."), (2, "A visit to Paris in spring"), (3, "four words – no more"),
+        (4, "他说：今天天气很好，我们去公园散步吧。然后走了"), (5, "null eins zwei-drei vier fünf sechs sieben"), (6, "今天我们去公园"), (7, ""), (8, None), (9, "paris"),
+    ]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (3, 2), (4, 3), (5, 4), (9, 1)]
+
+
+def test_bounds_in_slices_change_nothing(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(6, 40)))) for i in range(60)]
+    texts = [" ".join(t for _ in range(30) for t in (" ".join(rng.choices(words, k=150)), rng.choice(items)[1])) for _ in range(3)]
+    index = build_indexes([(*item, None) for item in items])[0][0]
+    data = text_arrays.word_hashes(*next(text_arrays.text_blocks(pa.array(texts)))[1:], text_arrays.ALPHANUMERIC)
+    whole = {(row, item) for row, _, item, _ in index.candidates(*data)}
+    monkeypatch.setattr(decontamination, "HELD_BOUNDS", 1)
+    assert {(row, item) for row, _, item, _ in index.candidates(*data)} == whole
+    assert len(whole) > 20
+
+
 def test_answers_must_leak_too(spark):
     question, answer = "what is the tallest of all the hills near the old harbour town", "mount example of the north"
     benchmark = spark.createDataFrame([(1, question, answer)], "item_id long, text string, answer string")
