@@ -1,11 +1,13 @@
 """Main text of web pages, with wrappers inferred from pages of the same host.
 
-A wrapper says what the pages of a host have in each place, that is in each container of
-their markup: constant texts, and slots for what differs. It starts as the wrapper of one
-page; every further page is aligned with it place by place. Wrappers of parts of a host are
-aligned in the same way, so all pages of a host count, however many it has. Constant texts
-belong to the host's template, slots hold what a page adds. A text is constant only if pages
-with different content share it: near copies of one article have no template in common.
+A page is a stream of tags and texts. A wrapper is a regular expression without alternatives that
+matches the streams of a host's pages. It starts as the stream of one page, in which elements of
+the same kind that follow each other in a container are folded into a repeated group. Every
+further page is aligned with it, group by group: a group that some pages lack becomes optional, one
+that a page repeats becomes repeated, and texts that differ become a slot. Wrappers of parts of a
+host are aligned in the same way, so all pages of a host count, however many it has. What is left
+as constant text belongs to the host's template. Near copies of one article have none in common,
+and an article's own headings and paragraphs are never part of it.
 
 The main text of a page is what it has in slots. Names of tags and classes are hints: slots
 of menus, adverts, forms and the like are left out, and so is what lies around an article,
@@ -17,8 +19,8 @@ from __future__ import annotations
 import json
 import pickle
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Set
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from zlib import crc32
@@ -30,20 +32,22 @@ from pyspark.sql import functions as F
 from cabstar.operators.joins import broadcast_if_small
 from cabstar.session import checkpoint_reliably
 
-# A place forgets texts that fewer than one in so many of its pages have.
-PAGES_PER_LOWERING = 8
+# Pages that a constant text needs, and those that one within an article, or in a heading or paragraph, needs.
+LEAST_PAGES, LEAST_PAGES_OF_TEXT = 2, 3
+# Containers that lie deeper count as the one at this depth.
+DEEPEST = 40
 # Pages with this share of their word pairs in common are near copies; it is estimated from so many pairs.
 NEAR_COPY = 0.8
 SKETCH_PAIRS = 128
-# Texts that a task holds in wrappers before it hands them on.
-HELD_TEXTS = 200_000
+# Groups that a task holds in wrappers before it hands them on.
+HELD_GROUPS = 200_000
 BROADCAST_TEMPLATES = 20_000
 
 # Comments; elements whose content is no text of the page; tags; declarations.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"']|[\"'])*?)>"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?>\"[^\"]*\"|'[^']*'|[^>])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -53,7 +57,8 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 _CONTAINERS = frozenset("html head body article main nav header footer aside form section div ul ol table figure dialog button".split())
-_LEFT_OUT = frozenset("head nav footer aside form dialog button".split())
+_LEFT_OUT = frozenset("head nav footer aside dialog button".split())
+_FLOW = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
 # Of these, an article that they contain is a teaser; around others, the article counts.
 _ASIDES = frozenset("head nav footer aside dialog".split())
 # Class names, ids and roles that mark what is not the article, alone or with words that only say where or in what.
@@ -72,11 +77,13 @@ _MAIN_NAMES = frozenset(("main", "article", "post-content", "entry-content", "ar
 
 @dataclass
 class Block:
-    """Text between two block tags: its place, and whether that is in the article or left out."""
+    """Text between two block tags: the path of its containers, its own tag, and whether it is in the article, a form or left out."""
 
     text: str
-    path: str = ""
+    path: tuple[str, ...] = ()
+    tag: str = ""
     main: bool = False
+    form: bool = False
     left_out: bool = False
 
 
@@ -86,43 +93,61 @@ def _names_other(name: str) -> bool:
     return not _LEFT_OUT_NAMES.isdisjoint(parts) and parts <= _LEFT_OUT_NAMES | _NEUTRAL_NAMES
 
 
+@dataclass
+class Container:
+    """An open element that holds others."""
+
+    name: str = ""
+    path: tuple[str, ...] = ()
+    main: bool = False
+    form: bool = False
+    left_out: bool = False
+    aside: bool = False
+
+    def opened(self, name: str, names: list[str]) -> Container:
+        """A container within this one. ``names`` are its classes, id and role."""
+        starts_main = name in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
+        form, left_out = self.form, self.left_out
+        if starts_main and not self.main and not self.aside:
+            form = left_out = False
+        if name not in ("html", "body"):
+            # The name of an article tells how it looks, not that it is none.
+            left_out = left_out or name in _LEFT_OUT or (not starts_main and any(map(_names_other, names)))
+            # A header within the article has its title; any other is the page's.
+            left_out = left_out or (not self.main and (name == "header" or "header" in names))
+        # Numbers in names, such as post-17, tell pages apart and not places.
+        tag = re.sub(r"\d+", "0", ".".join([name, *names]))
+        path = (*self.path, tag) if len(self.path) < DEEPEST else self.path
+        return Container(name, path, self.main or starts_main, form or name == "form", left_out, self.aside or name in _ASIDES)
+
+
 def page_blocks(html: str) -> Iterator[Block]:
     """Texts of a page in order, without markup, scripts and comments; white space becomes one space."""
-    # Name, path, whether in the article, whether left out, whether in an aside.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-    at, parts = 0, []
+    stack, at, parts, tag = [Container()], 0, [], ""
+    markup = html.rfind(">") + 1  # what follows is no whole tag
 
     def block() -> Iterator[Block]:
         if text := " ".join("".join(parts).split()):
-            yield Block(text, *stack[-1][1:4])
+            here = stack[-1]
+            yield Block(text, here.path, tag, here.main, here.form, here.left_out)
         parts.clear()
 
-    for found in _MARKUP.finditer(html):
+    for found in _MARKUP.finditer(html, 0, markup):
         parts.append(unescape(html[at : found.start()]))
         at, name = found.end(), found["name"]
         if name is None or (name := name.lower()) in _INLINE:
             continue
         yield from block()
+        tag = "" if found["end"] or name in _CONTAINERS else name
         if name not in _CONTAINERS:
             continue
         if found["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             if depth:
                 del stack[depth:]
             continue
         names = [x for groups in _NAMING.findall(found["attributes"]) for x in "".join(groups).lower().split()]
-        _, path, main, left_out, aside = stack[-1]
-        starts_main = name in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
-        if starts_main and not main and not aside:
-            left_out = False
-        aside = aside or name in _ASIDES
-        if name not in ("html", "body", "main"):
-            left_out = left_out or name in _LEFT_OUT or any(map(_names_other, names))
-            # A header within the article has its title; any other is the page's.
-            left_out = left_out or (not main and (name == "header" or "header" in names))
-        # Numbers in names, such as post-17, tell pages apart and not places.
-        tag = re.sub(r"\d+", "0", ".".join([name, *names]))
-        stack.append((name, f"{path}/{tag}", main or starts_main, left_out, aside))
+        stack.append(stack[-1].opened(name, names))
     parts.append(unescape(html[at:]))
     yield from block()
 
@@ -143,78 +168,107 @@ def differ(a: frozenset[int], b: frozenset[int]) -> bool:
 
 
 @dataclass
-class Place:
-    """Part of a wrapper: what the pages of a host have in one container."""
-
-    path: str
-    pages: int = 0
-    # Texts with the number of pages that have them here, less ``lowered``.
-    texts: dict[str, int] = field(default_factory=dict)
-    lowered: int = 0
-    # For each text the content of a page that has it, or None once pages with different content do.
-    contents: dict[str, frozenset[int] | None] = field(default_factory=dict)
-
-    def align(self, other: Place) -> None:
+class Group:
+    """Part of a wrapper: the texts in one place of the pages, or all texts of a container (``whole``)."""
+
+    place: str
+    text: str | None  # None is a slot
+    content: frozenset[int] | None  # of a page that has the group, or None once pages with different content do
+    least_pages: int = LEAST_PAGES
+    whole: bool = False
+    pages: int = 1
+    repeated: bool = False
+
+    def align(self, other: Group) -> None:
         """Take in what other pages have here."""
         self.pages += other.pages
-        self.lowered += other.lowered
-        for text, pages in other.texts.items():
-            theirs = other.contents[text]
-            ours = self.contents.get(text, theirs)
-            self.contents[text] = None if ours is None or theirs is None or (ours is not theirs and differ(ours, theirs)) else ours
-            self.texts[text] = self.texts.get(text, 0) + pages
-        # Rare texts go, so that a place stays small however many pages have it.
-        if (by := self.pages // PAGES_PER_LOWERING - self.lowered) > 0:
-            self.texts = {text: pages - by for text, pages in self.texts.items() if pages > by}
-            self.contents = {text: self.contents[text] for text in self.texts}
-            self.lowered += by
-
-    def constants(self) -> list[str]:
-        """Texts that half of the pages with this place have there, among them pages with different content."""
-        shared = (text for text, content in self.contents.items() if content is None)
-        return [text for text in shared if 2 * (self.texts[text] + self.lowered) >= self.pages]
-
-    def __str__(self) -> str:
-        """The place as a regular expression: constants, and slots for any number of texts."""
-        slot = "(#TEXT+)?"
-        return f"<{self.path}>{slot}" + "".join(re.escape(x) + slot for x in self.constants())
-
-
-def page_places(html: str) -> dict[str, Place]:
-    """The wrapper that matches this page alone, by path. A text that a place repeats counts once."""
-    places: dict[str, Place] = {}
-    blocks = list(page_blocks(html))
-    content = content_sketch(blocks)
-    for block in blocks:
-        place = places.setdefault(block.path, Place(block.path, 1))
-        place.texts[block.text] = 1
-        place.contents[block.text] = content
-    return places
+        self.repeated = self.repeated or other.repeated
+        if self.text != other.text:
+            self.text = None
+        ours, theirs = self.content, other.content
+        if ours is not None and (theirs is None or (ours is not theirs and differ(ours, theirs))):
+            self.content = None
 
+    def constant(self) -> bool:
+        """Whether the text belongs to the template: pages with different content share it, and none has another."""
+        return self.text is not None and self.content is None and self.pages >= self.least_pages
 
-def align(wrapper: dict[str, Place], other: dict[str, Place]) -> None:
+    def expression(self, pages: int) -> str:
+        """The group as part of a regular expression over the tokens of ``pages`` pages."""
+        text = f"<{self.place}>" + (re.escape(self.text) if self.constant() else "#TEXT")
+        text = f"({text})+" if self.repeated else text
+        return f"({text})?" if self.pages < pages else text
+
+
+Wrapper = dict[str, Group]
+
+
+def _places(block: Block) -> Iterator[str]:
+    """Places of a block: its own, and those of its containers from the inside out."""
+    yield "/".join((*block.path, block.tag)) + "#"
+    for depth in range(len(block.path), 0, -1):
+        yield "/".join(block.path[:depth])
+
+
+def page_wrapper(html: str) -> Wrapper:
+    """The wrapper that matches this page alone."""
+    blocks, wrapper = list(page_blocks(html)), {}
+    content = content_sketch(blocks)
+    for block in blocks:
+        own = True
+        for place in _places(block):
+            group = wrapper.get(place)
+            if not own:  # all texts of a container, as a checksum that grows
+                text = f"{crc32(block.text.encode('utf-8', 'replace'), int(group.text, 16) if group else 0):x}"
+            else:
+                text = block.text if group is None or group.text == block.text else None
+            if group is None:
+                least = LEAST_PAGES_OF_TEXT if block.main or (own and block.tag in _FLOW) else LEAST_PAGES
+                wrapper[place] = Group(place, text, content, least, not own)
+            else:
+                group.text, group.repeated = text, own or group.repeated
+            own = False
+    return wrapper
+
+
+def align(wrapper: Wrapper, other: Wrapper) -> None:
     """Extend ``wrapper`` to match what ``other`` matches, be that one page or many."""
-    for path, place in other.items():
-        if path in wrapper:
-            wrapper[path].align(place)
+    for place, group in other.items():
+        if place in wrapper:
+            wrapper[place].align(group)
         else:
-            wrapper[path] = place
+            wrapper[place] = group
 
 
-def infer_wrapper(pages: Iterable[str]) -> list[Place]:
+def infer_wrapper(pages: Iterable[str]) -> Wrapper:
     """Align all ``pages`` one after the other."""
-    wrapper: dict[str, Place] = {}
+    wrapper: Wrapper = {}
     for html in pages:
-        align(wrapper, page_places(html))
-    return list(wrapper.values())
+        align(wrapper, page_wrapper(html))
+    return wrapper
 
 
-def main_text(html: str, template: set[tuple[str, str]] = frozenset()) -> str:
-    """The text that a page adds to its host's ``template``; blocks are joined by one space.
+def regular_expression(wrapper: Wrapper) -> str:
+    """The wrapper as text: constants, slots, optional and repeated groups."""
+    pages = max((group.pages for group in wrapper.values()), default=0)
+    return "".join(group.expression(pages) for group in wrapper.values() if not group.whole)
 
-    Texts around an article are left out, unless they are longer than the article.
+
+def _in_template(block: Block, template: Set[str]) -> bool:
+    own, *containers = _places(block)
+    if block.main and block.tag in _FLOW and block.path[-1].partition(".")[0] in ("article", "main"):
+        return False  # the article's own headings and paragraphs
+    return own in template or not template.isdisjoint(containers)
+
+
+def main_text(html: str, template: Set[str] = frozenset()) -> str:
+    """The text that a page adds to its host's ``template``, a set of places; blocks are joined by one space.
+
+    Texts around an article are left out, unless they are longer than the article. Forms are left
+    out, unless the page has no other text.
     """
-    blocks = [b for b in page_blocks(html) if not b.left_out and (b.path, b.text) not in template]
+    blocks = [b for b in page_blocks(html) if not b.left_out and not (template and _in_template(b, template))]
+    blocks = [b for b in blocks if not b.form] or blocks
     article = [b.text for b in blocks if b.main]
     if article and 2 * sum(map(len, article)) >= sum(len(b.text) for b in blocks):
         return " ".join(article)
@@ -222,67 +276,69 @@ def main_text(html: str, template: set[tuple[str, str]] = frozenset()) -> str:
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the wrappers of all hosts in this part of the pages."""
-    wrappers: dict[str, dict[str, Place]] = {}
+    """Groups of the wrappers of all hosts in this part of the pages."""
+    wrappers: dict[str, Wrapper] = {}
     held = 0
 
-    def places() -> pa.RecordBatch:
-        rows = [(host, p.path, pickle.dumps(p)) for host, wrapper in wrappers.items() for p in wrapper.values()]
+    def groups() -> pa.RecordBatch:
+        rows = [(host, g.place, pickle.dumps(g)) for host, wrapper in wrappers.items() for g in wrapper.values()]
         columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary()))]
-        return pa.RecordBatch.from_arrays(columns, ["host", "path", "place"])
+        return pa.RecordBatch.from_arrays(columns, ["host", "place", "group"])
 
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            page = page_places(html.as_py())
-            align(wrappers.setdefault(host, {}), page)
-            held += sum(len(p.texts) for p in page.values())
-            if held > HELD_TEXTS:
-                held = sum(len(p.texts) for wrapper in wrappers.values() for p in wrapper.values())
-                if held > HELD_TEXTS // 2:
-                    yield places()
-                    wrappers, held = {}, 0
-    yield places()
+            wrapper = wrappers.setdefault(host, {})
+            held -= len(wrapper)
+            align(wrapper, page_wrapper(html.as_py()))
+            held += len(wrapper)
+            if held > HELD_GROUPS:
+                yield groups()
+                wrappers, held = {}, 0
+    yield groups()
 
 
 def _constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Constant texts of each place, from partial wrappers sorted by host and path."""
-    key, place = None, Place("")
+    """Places with constant texts, from partial wrappers sorted by host and place."""
+    key, group = None, None
+    for batch in batches:
+        found = []
+        for host, place, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if key == (host, place):
+                group.align(pickle.loads(part))
+                continue
+            if key and group.constant():
+                found.append(key)
+            key, group = (host, place), pickle.loads(part)
+        yield _places_of_hosts(found)
+    yield _places_of_hosts([key] if key and group.constant() else [])
 
-    def constants() -> pa.RecordBatch:
-        texts = place.constants()
-        columns = [pa.array([x] * len(texts), pa.string()) for x in key or ("", "")]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], ["host", "path", "text"])
 
-    for batch in batches:
-        for host, path, part in zip(*batch.columns, strict=True):
-            if key != (host.as_py(), path.as_py()):
-                if place.constants():
-                    yield constants()
-                key, place = (host.as_py(), path.as_py()), Place(path.as_py())
-            place.align(pickle.loads(part.as_py()))
-    yield constants()
+def _places_of_hosts(found: list[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([k[i] for k in found], pa.string()) for i in (0, 1)], ["host", "place"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Infer the wrapper of each host from all ``pages`` (host, html): host and template, its constants by place as JSON."""
+    """Infer the wrapper of each host from all ``pages`` (host, html): host and template, its places with constant texts as JSON.
+
+    A task hands on a row for each host and place, however many pages it has read.
+    """
     parts = pages.where(F.col("html") != "").select("host", "html")
-    parts = parts.mapInArrow(_partial_wrappers, "host string, path string, place binary")
-    # Places are aligned one by one, so no task needs all of a host.
-    parts = parts.repartition("host", "path").sortWithinPartitions("host", "path")
-    constants = parts.mapInArrow(_constants, "host string, path string, text string")
-    return constants.groupBy("host").agg(F.to_json(F.collect_list(F.array("path", "text"))).alias("template"))
+    parts = parts.mapInArrow(_partial_wrappers, "host string, place string, group binary")
+    parts = parts.repartition("host", "place").sortWithinPartitions("host", "place")
+    constants = parts.mapInArrow(_constants, "host string, place string")
+    return constants.groupBy("host").agg(F.to_json(F.collect_list("place")).alias("template"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    templates: dict[str | None, set] = {None: set()}
+    templates: dict[str | None, frozenset[str]] = {None: frozenset()}
     for batch in batches:
         texts = []
         for html, template in zip(batch.column(2), batch.column(3), strict=True):
             known = template.as_py()
             if known not in templates:
                 if len(templates) > 1000:
-                    templates = {None: set()}
-                templates[known] = {(path, text) for path, text in json.loads(known)}
+                    templates = {None: frozenset()}
+                templates[known] = frozenset(json.loads(known))
             texts.append(main_text(html.as_py() or "", templates[known]))
         text = pa.array(texts, pa.string())
         columns = [batch.column(0), batch.column(1), text, pa.array([len(x) for x in texts], pa.int64())]

@@ -4,6 +4,7 @@ import gzip
 import io
 import os
 import random
+import time
 import zlib
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstar.llm import decontamination, text_arrays
 from cabstar.llm.decontamination import benchmark_leaks, build_indexes, drop_leaked
-from cabstar.llm.page_text import extract_pages, infer_wrapper, main_text
+from cabstar.llm.page_text import extract_pages, infer_wrapper, main_text, regular_expression
 from cabstar.llm.preferences import format_preferences
 from cabstar.llm.web_archive import archive_pages, parse_record, read_archives, records_of_stream, warc_record
 
@@ -95,6 +96,33 @@ def test_names_are_only_hints_for_the_main_text():
     assert main_text("<div>The text itself, at length</div><article>Teaser</article>") == "The text itself, at length Teaser"
 
 
+def test_articles_in_unusual_places():
+    assert main_text('<article class="post sidebar-right"><p>Story</p></article>') == "Story"
+    page = "<body><form action=x><div class=nav>Home</div><div id=c><h1>Title</h1><p>Story</p></div></form></body>"
+    assert main_text(page) == "Title Story"
+    assert main_text("<div><p>Story</p><form>Your name</form></div>") == "Story"
+
+
+def test_broken_pages_take_no_time():
+    start = time.monotonic()
+    cut = "<p>Story</p><a " + " ".join(f"data-{i}=\"{i}'" for i in range(2000))
+    assert main_text(cut).startswith("Story")
+    for part in ("<a ", "<a '", '<a "x" ', "<div>", "<!-", "<script "):
+        main_text(part * 50_000)
+        main_text(part * 50_000 + ">")
+    assert time.monotonic() - start < 20
+
+
+def test_sentences_that_articles_share_stay(spark):
+    def page(i):
+        lines = [f"Line {i} {k} of a story" for k in range(5)]
+        return f"<div class=top>Site</div><article><h1>News</h1><p>{lines[0]}</p><p>As we said before.</p><p>{' '.join(lines)}</p></article>"
+
+    rows = [(i, f"http://h{i % 2}.example.com/", page(i)) for i in range(6)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r["text"].startswith(f"News Line {r['page_id']} 0 of a story As we said before. Line") for r in got) and len(got) == 6
+
+
 def test_template_texts_within_an_article_are_left_out(spark):
     def page(body):
         return f"<article><p>{body}</p><div class=letter>Get our letter</div></article>"
@@ -129,7 +157,7 @@ def test_wrappers_tell_the_template_from_the_text(spark):
         return f"<div class=top>Daily News Site</div><div class=x>{body}</div><div class=end>All about us</div>"
 
     bodies = ["<p>one</p>", "<p>two</p><p>more</p><p>lines</p>", "<h1>Big</h1><p>three</p>"]
-    wrapper = "".join(map(str, infer_wrapper([page(b) for b in bodies])))
+    wrapper = regular_expression(infer_wrapper([page(b) for b in bodies]))
     assert "Daily\\ News\\ Site" in wrapper and "one" not in wrapper.replace("#TEXT", "") and ")?" in wrapper
     rows = [(i, "http://h.example.com/1", page(b), 0) for i, b in enumerate(bodies)]
     rows += [(7, None, None, 0), (8, "nonsense", "", 0), (9, "http://i.example.com", PAGE, 0)]
