@@ -1,10 +1,9 @@
-"""Near-duplicate documents by an LSH forest of MinHash signatures with exact verification.
+"""Near-duplicate documents by banded MinHash signatures with exact verification.
 
-A document is the set of its runs of five words. Each tree of the forest labels a set by
-a sequence of MinHash values; sets that share a prefix of a label in any tree are
-compared. The prefix starts at the full label and is shortened until pairs at the
-threshold are found with the recall asked for. Pairs are compared exactly, within the
-tasks that own a prefix; only link counts and group roots leave them, never all pairs.
+A document is the set of its runs of five words. Each band labels a set by a few MinHash values;
+sets with the same label in any band are compared. The number of values in a label follows from the
+threshold and the recall asked for, before any data is read. Pairs are compared exactly, within the
+tasks that own a label; only link counts and group roots leave them, never all pairs.
 """
 
 from __future__ import annotations

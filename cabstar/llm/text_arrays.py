@@ -42,9 +42,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def words_apart(texts: pa.Array) -> pa.Array:
     """Texts with spaces in place of separators outside ASCII, and around characters of scripts without spaces."""
+    data, _ = _bytes(texts)
+    high = np.flatnonzero(data >= 0xC0)
+    # Most texts have only ASCII and the letters from U+00C0 to U+00FF, without the two signs among them.
+    if (data[high] == 0xC3).all() and not np.isin(data[high + 1], (0x97, 0xB7)).any():
+        return texts
     return pc.replace_substring_regex(pc.replace_substring_regex(texts, SEPARATOR, " "), UNSPACED, r" \1 ")
 
 
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a large_string array, and where each text starts and ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def text_blocks(
     texts: pa.Array, lower: bool = True, prepare: Callable[[pa.Array], pa.Array] | None = None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -62,10 +75,7 @@ def text_blocks(
             block = prepare(block)
         if lower:
             block = pc.utf8_lower(block)
-        offsets = np.frombuffer(block.buffers()[1], np.int64)[block.offset : block.offset + rows + 1]
-        buffer = block.buffers()[2]
-        data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
-        yield first, data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        yield first, *_bytes(block)
         first += rows
 
 

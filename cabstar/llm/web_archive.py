@@ -32,16 +32,28 @@ from cabstar.session import checkpoint_reliably, new_run_dir
 # Payloads of several pages up to which their list is sent to every task.
 BROADCAST_PAYLOADS = 200_000
 
+# Names of stores in Spark's settings, and those that the file library knows them by.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _CHUNK = 1 << 20
 _INDEX = "archive string, offset long, length long"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
 def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI; ``file:/x`` counts as ``file:///x``."""
-    if uri.startswith("file:"):
-        uri = "/" + uri[5:].lstrip("/")
-    return pafs.FileSystem.from_uri(uri)
+    """File system and path of a folder given as a path or URI; ``file:/x`` counts as ``file:///x``.
+
+    Stores that go by another name here get it; the others are reached through Hadoop's file systems.
+    """
+    scheme, colon, rest = uri.partition(":")
+    if scheme == "file":
+        return pafs.FileSystem.from_uri("/" + rest.lstrip("/"))
+    if scheme == "dbfs":  # mounted in every executor
+        return pafs.FileSystem.from_uri("/dbfs/" + rest.lstrip("/"))
+    if not colon or SCHEMES.get(scheme, scheme) in ("s3", "gs", "hdfs", "abfs", "abfss"):
+        return pafs.FileSystem.from_uri(SCHEMES.get(scheme, scheme) + colon + rest)
+    host, _, path = rest.lstrip("/").partition("/")
+    return pafs.HadoopFileSystem(f"{scheme}://{host}"), "/" + path
 
 
 def _record_id(page_id: int | None) -> str:

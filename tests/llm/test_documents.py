@@ -15,7 +15,7 @@ from cabstar.llm import decontamination, text_arrays
 from cabstar.llm.decontamination import benchmark_leaks, build_indexes, drop_leaked
 from cabstar.llm.page_text import extract_pages, infer_wrapper, main_text, regular_expression
 from cabstar.llm.preferences import format_preferences
-from cabstar.llm.web_archive import archive_pages, parse_record, read_archives, records_of_stream, warc_record
+from cabstar.llm.web_archive import _filesystem, archive_pages, parse_record, read_archives, records_of_stream, warc_record
 
 
 def test_leaks_are_found_wherever_they_lie(spark):
@@ -232,3 +232,9 @@ def test_long_conversations_continue_in_further_rows(spark):
     assert [p["part"] for p in parts] == [0, 1, 2]
     assert "".join(p["prompt"] for p in parts) == "".join(turn("user", i) for i in range(17))
     assert "".join(p["chosen"] for p in parts) == "".join(turn("user", i) for i in range(17, 25))
+
+
+def test_archives_lie_in_stores_of_any_name():
+    for uri, path in (("/a/b", "/a/b"), ("file:/a/b", "/a/b"), ("file:///a/b", "/a/b"), ("dbfs:/a/b", "/dbfs/a/b")):
+        assert _filesystem(uri)[1] == path
+    assert _filesystem("s3a://bucket/a?region=us-east-1")[1] == "bucket/a"
