@@ -20,6 +20,9 @@ from cabstar.schemas import RIDE_EVENT_FIELDS
 # optional 'Z'; such a time is read in UTC.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
+# One object without others in it, as nearly all messages are.
+FLAT_OBJECT_PATTERN = r"^\s*+\{[^{}]*+\}\s*+$"
+
 _EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 
@@ -52,11 +55,12 @@ def json_object(text: Column) -> Column:
     """The ride fields of one JSON object as they are, or NULL when the text is anything else.
 
     The text is parsed as a value within an object, which text after it would break. Text that
-    closes that object itself holds more than one value when read as the content of an array.
+    closes that object itself holds more than one value when read as the content of an array; only
+    text with more than one pair of braces needs that second look.
     """
     fields = ", ".join(f"{name}: {'string' if kind == 'string' else 'variant'}" for name, kind in RIDE_EVENT_FIELDS)
     parsed = F.from_json(F.concat(F.lit('{"ride":'), text, F.lit("}")), f"ride struct<{fields}>")
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    single = F.rlike(text, F.lit(FLAT_OBJECT_PATTERN)) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     return F.when(single, parsed["ride"])
 
 
