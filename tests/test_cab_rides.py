@@ -14,6 +14,9 @@ from cabstar.jobs.streams import stream_dedup_rides
 from cabstar.operators.asof import latest_before
 from cabstar.plans import rides as R
 from cabstar.sources.tables import read_table
+from cabstar.streaming.driver_changes import driver_changes, named_rides
+from cabstar.streaming.rides import finish, start_processed_sink
+from cabstar.streaming.source import message_archive_stream
 from tests.frames import assert_same_rows, duckdb_over
 
 RIDE = "Id int, PickupTime timestamp, CabLicense string, DriverLicense string, PickupLocationId int, PassengerCount int"
@@ -85,6 +88,30 @@ def test_forecasts_are_better_than_the_mean_of_a_zone(spark, sf001):
     assert error < 1.2 * joined.rides.mean() + 0.25 * plain and error < 0.8 * plain
 
 
+def test_driver_changes_are_the_same_after_restarts(spark, sf001, workdir):
+    landed, out = os.path.join(workdir, "landed"), os.path.join(workdir, "out")
+    for _ in split_archive(spark, sf001, jobs.DISPATCH, landed, 3):
+        found = jobs.stream_driver_changes(spark, landed, out)
+    wanted = duckdb_over(sf001).execute(jobs.DRIVER_CHANGES_SQL).df()
+    assert len(wanted)
+    assert_same_rows(found.toPandas(), wanted)
+
+
+def test_old_rides_leave_the_state_of_driver_changes(spark, workdir):
+    # Messages made up for the test: one ride in every ten days, of one cab and changing drivers.
+    folder = os.path.join(workdir, "hub")
+    for i in range(4):
+        at = DAY + dt.timedelta(days=10 * i)
+        body = f'{{"Id": {i}, "PickupTime": "{at.isoformat()}", "CabLicense": "a", "DriverLicense": "d{i}"}}'
+        rows = spark.createDataFrame([(i, 0, at, body.encode())], "sequence_number long, partition int, enqueued_time timestamp_ntz, body binary")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        sides = [named_rides(message_archive_stream(spark, folder)) for _ in range(2)]
+        query = start_processed_sink(driver_changes(*sides), f"{workdir}/out", f"{workdir}/checkpoint", available_now=True, name="changes")
+        finish(query)
+        held = [op["numRowsTotal"] for op in query.recentProgress[-1]["stateOperators"]]
+        assert max(held) <= 4  # the newest ride and the one before it, in two stretches at most
+
+
 def test_moves_between_boroughs(spark):
     zones = spark.createDataFrame([(1, "North"), (2, "South"), (3, "Unknown"), (4, None), (5, "North")], "LocationID int, Borough string")
 

@@ -70,6 +70,7 @@ CASES = [
     (streams.rebuild_processed_from_raw, streams.REBUILT_PROCESSED_RIDES_SQL),
     (rides.stream_cab_shifts, rides.CAB_SHIFTS_SQL),
     (rides.stream_impossible_moves, rides.IMPOSSIBLE_MOVES_SQL),
+    (rides.stream_driver_changes, rides.DRIVER_CHANGES_SQL),
     (rides.frequent_cab_routes, rides.FREQUENT_CAB_ROUTES_SQL),
     (rides.trips_with_latest_ride, rides.TRIPS_WITH_LATEST_RIDE_SQL),
 ]
