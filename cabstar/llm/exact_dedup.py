@@ -18,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.session import new_run_dir
+from cabstar.session import checkpoint_reliably, new_run_dir
 
 # Bytes of distinct texts that a bucket holds before it is split.
 BUCKET_BYTES = 64 << 20
+# Slots of the largest directory, and how many of them an even bucket fills there. When buckets of the size above would
+# need more slots, buckets grow with the corpus: owners read theirs in order, and hold the texts of one hash at a time.
+FINEST_SLOTS = 1 << 17
+SLOTS_PER_BUCKET = 8
 # Bytes of texts that a task holds to combine their copies before it sends them on.
 COMBINE_BYTES = 48 << 20
 
@@ -34,6 +38,7 @@ def grow_directory(loads: dict[int, int], bits: int, capacity: int) -> np.ndarra
 
     The directory starts with one bucket. While a bucket holds more than ``capacity``
     bytes it is split by its next bit. A value's own load cannot be split further here.
+    The directory has two slots, doubled as often as the splits need.
     """
     sums = np.zeros((1 << bits) + 1, np.int64)
     for prefix, load in loads.items():
@@ -47,13 +52,15 @@ def grow_directory(loads: dict[int, int], bits: int, capacity: int) -> np.ndarra
         else:
             directory[start : start + width] = bucket
             bucket += 1
-    return directory
+    while len(directory) > 2 and np.array_equal(directory[::2], directory[1::2]):
+        directory = directory[::2]
+    return np.ascontiguousarray(directory)
 
 
-def _combined(batches: Iterator[pa.RecordBatch], directory: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+def _combined(batches: Iterator[pa.RecordBatch], directory: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per distinct text that a task has seen, with its largest id and number of copies."""
     held: dict[bytes, list] = {}
-    size = 0
+    size, bits = 0, len(directory).bit_length() - 1
 
     def flush() -> pa.RecordBatch:
         keys = np.array([v[0] for v in held.values()], np.int64)
@@ -114,22 +121,37 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(out)
 
 
-def build_text_index(docs: DataFrame, path: str, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def hashed_texts(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` with hash, digest and length in place of the text, stored so that the texts are read once for it."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return checkpoint_reliably(
+        docs.select("doc_id", text.alias("text")).select(
+            "doc_id", F.xxhash64("text").alias("text_key"), F.sha2("text", 256).alias("text_sha256"), F.length("text").alias("bytes")
+        )
+    )
+
+
+def text_directory(hashes: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> np.ndarray:
+    """Directory over the distinct texts of ``hashes``, from their bytes in each of ``FINEST_SLOTS`` ranges of hashes."""
+    bits = FINEST_SLOTS.bit_length() - 1
+    texts = hashes.groupBy("text_key").agg(F.max("bytes").alias("bytes"))
+    slots = texts.groupBy(F.shiftrightunsigned("text_key", 64 - bits).alias("slot")).agg(F.sum("bytes").alias("bytes"))
+    loads = {r["slot"]: r["bytes"] for r in slots.collect()}
+    return grow_directory(loads, bits, max(bucket_bytes, sum(loads.values()) * SLOTS_PER_BUCKET // FINEST_SLOTS))
+
+
+def build_text_index(docs: DataFrame, path: str, bucket_bytes: int = BUCKET_BYTES, hashes: DataFrame | None = None) -> DataFrame:
     """Write the index of the distinct texts of ``docs`` to ``path`` and return it.
 
+    ``hashes`` is the result of ``hashed_texts`` for ``docs``, if it is there already.
+
     Columns: text_key (hash), chain (position among texts of that hash), text_sha256,
     keep_id (largest doc_id of the text) and group_size (documents with the text).
     """
+    directory = text_directory(hashed_texts(docs) if hashes is None else hashes, bucket_bytes)
     rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     rows = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    texts = rows.groupBy("text_key").agg(F.max(F.length("text")).alias("bytes"))
-    total = texts.agg(F.sum(F.col("bytes").cast("double"))).first()[0] or 0.0
-    # Eight directory slots for each bucket that the bytes would fill, so that buckets come out even.
-    bits = min(24, max(4, int(np.ceil(np.log2(8 * total / bucket_bytes + 1)))))
-    prefix = F.shiftrightunsigned("text_key", 64 - bits)
-    loads = dict(texts.groupBy(prefix).agg(F.sum("bytes")).toLocalIterator()) if total else {}
-    directory = grow_directory({int(k): int(v) for k, v in loads.items()}, bits, bucket_bytes)
-    combined = rows.mapInArrow(partial(_combined, directory=directory, bits=bits), _ENTRY)
+    combined = rows.mapInArrow(partial(_combined, directory=directory), _ENTRY)
     owners = combined.repartitionById(int(directory[-1]) + 1, F.col("bucket")).sortWithinPartitions("text_key")
     owners.mapInArrow(_owned, _INDEX).write.parquet(path)
     return docs.sparkSession.read.schema(_INDEX).parquet(path)
@@ -145,13 +167,9 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     text_sha256. Rows without an id never stay when an equal text has one. Other
     columns of ``docs`` are ignored.
     """
-    index = build_text_index(docs, new_run_dir(docs.sparkSession, "text-index"), bucket_bytes)
-    rows = docs.select(
-        "doc_id",
-        F.xxhash64(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_key"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
-    )
-    return rows.join(index.drop("chain"), ["text_key", "text_sha256"]).select(
+    hashes = hashed_texts(docs)
+    index = build_text_index(docs, new_run_dir(docs.sparkSession, "text-index"), bucket_bytes, hashes)
+    return hashes.join(index.drop("chain"), ["text_key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -5,8 +5,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cabstar.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, grow_directory
+from cabstar.llm.exact_dedup import FINEST_SLOTS, drop_exact_duplicates, exact_duplicates, grow_directory, text_directory
 from cabstar.llm.similarity_join import keep_one_of_each, prefix_length, similar_documents
 
 SCHEMA = "doc_id long, text string, source string"
@@ -38,6 +39,19 @@ def test_directory_splits_only_overfull_buckets():
     assert len(set(grow_directory({3: 100}, 3, 1))) == 4  # a single value's load is not split
 
 
+def test_directory_doubles_only_as_often_as_splits_need():
+    even = dict.fromkeys(range(1 << 10), 1)
+    assert list(grow_directory(even, 10, 1 << 10)) == [0, 0]
+    assert list(grow_directory(even, 10, 1 << 8)) == [0, 1, 2, 3]
+
+
+def test_buckets_grow_when_the_largest_directory_is_full(spark):
+    # Lengths made up for the test: 32 TB of distinct texts, which would fill half a million buckets of 64 MB.
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("text_key"), F.lit(160 << 20).alias("bytes"))
+    directory = text_directory(hashes)
+    assert len(directory) <= FINEST_SLOTS and 8_000 < directory[-1] < 40_000
+
+
 def shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
