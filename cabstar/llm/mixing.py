@@ -24,9 +24,21 @@ RANGES_PER_DOUBLING = 256
 
 
 def text_quality(text: Column) -> Column:
-    """A cheap quality weight from 0.25 to 1: the share of letters, digits and white space in the text."""
-    plain = F.length(F.regexp_replace(text, r"[!-/:-@\[-`{-~]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.25), plain / F.nullif(F.length(text), F.lit(0))), F.lit(0.25))
+    """A cheap quality weight from 0.01 to 1: high for varied words of letters, low for symbols, digits, capitals and repeated words.
+
+    The number of distinct words counts by its logarithm against that of all words, so long texts lose nothing. The
+    fourth power makes a poor text several times less likely to be taken early.
+    """
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    variety = F.try_divide(F.log(F.size(F.array_distinct(words)) + F.lit(1.0)), F.log(F.size(words) + F.lit(1.0)))
+    letters = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{Ll}\p{Lo}\p{M}]+", "")), F.length(text))
+    return F.coalesce(F.greatest(F.lit(0.01), F.pow(letters * variety * variety, F.lit(4.0))), F.lit(0.01))
+
+
+def sampling_key(quality: Column, seed: int) -> Column:
+    """The exponential key of a document; documents with small keys are taken first."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    return -F.log(uniform) / quality
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[float, ...] = WEIGHT_CYCLE, most: float = MOST_PASSES) -> DataFrame:
@@ -70,12 +82,11 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17)
     Equal inputs give equal mixes: keys derive from ``seed``, doc_id and text.
     """
     quality = text_quality(F.col("text")) if quality is None else quality
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
     rows = docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(uniform) / quality).alias("key"),
+        sampling_key(quality, seed).alias("key"),
     ).withColumn("range", F.floor(F.log2("key") * RANGES_PER_DOUBLING))
     rows = checkpoint_reliably(rows)  # the texts are read once; what follows needs these columns only
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -114,4 +125,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     passes = mix_sources(docs).where("passes > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("passes").alias("passes"))
     mix = passes.select("mixed_id", F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("epoch"))
     rows = docs.drop("epoch")
-    return rows.join(mix, rows.doc_id == mix.mixed_id).drop("mixed_id")
+    return rows.join(mix, rows.doc_id == mix.mixed_id).drop(mix.mixed_id)

@@ -1,8 +1,11 @@
 """Targets by water-filling, and mixes that come near them."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from cabstar.llm.mixing import mix_sources, mixed_documents, source_targets
+from cabstar.llm.mixing import mix_sources, mixed_documents, sampling_key, source_targets, text_quality
 
 
 def filled(sizes, weights, most=3):
@@ -56,3 +59,31 @@ def test_repeated_rows_are_taken_equally_often(spark):
     # Rows made up for the test: one source, so that each word is taken once.
     docs = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (2, "c", "s"), (None, "d", "s")], "doc_id long, text string, source string")
     assert sorted(r["doc_id"] for r in mixed_documents(docs).collect()) == [1, 1, 2]
+
+
+def test_documents_are_taken_in_the_order_of_their_keys(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(("word", "other", "###", "text")) for _ in range(rng.randrange(40))) for _ in range(900)]
+    docs = spark.createDataFrame([(i, t, "abc"[i % 7 % 3]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    keys = dict(map(tuple, docs.select("doc_id", sampling_key(text_quality(F.col("text")), 17)).collect()))
+    rows = mix_sources(docs).collect()
+    for source in "abc":
+        own = sorted((r for r in rows if r["source"] == source), key=lambda r: keys[r["doc_id"]])
+        whole, rest = divmod(own[0]["target"], sum(r["size"] for r in own))
+        for r in own:
+            if r["size"]:
+                assert r["passes"] == whole + (rest >= r["size"] / 2)
+            rest -= r["size"]
+
+
+def test_poor_texts_weigh_less(spark):
+    # Texts made up for the test: prose, symbols, one word over and over, capitals, an empty and a null text.
+    texts = ["the old harbour lay quiet under a pale winter sun", "$$$ the### %%% and&&& 12 *** of$$$", "buy " * 50, "ALL OF THIS IS LOUD", "", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    weights = [r[0] for r in frame.orderBy("i").select(text_quality(F.col("text"))).collect()]
+    assert weights[0] > 0.3 and max(weights[1:]) < weights[0] / 3 and min(weights) == 0.01
+
+
+def test_columns_of_clashing_names_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 7, 8)], "doc_id long, text string, source string, mixed_id int, passes int")
+    assert [tuple(r) for r in mixed_documents(docs).collect()] == [(1, "a b", "s", 7, 8, 1)]
