@@ -29,10 +29,12 @@ FULL_LABEL = 8
 TARGET_RECALL = 0.995
 # Members of a shared prefix that one task compares with as many others at a time.
 MEMBERS_PER_BLOCK = 1024
+# Runs of words in all those members, so that long texts come in smaller blocks.
+RUNS_PER_BLOCK = 4 << 20
 # Compared documents up to which their list is sent to every task instead of shuffling all texts.
 BROADCAST_MEMBERS = 200_000
 
-_SIGNATURE = "doc_id long, set_key binary, labels array<long>"
+_SIGNATURE = "doc_id long, set_key binary, runs long, labels array<long>"
 _MEMBER = "place long, side int, tree int, doc_id long, copies long, labels binary, shingles binary"
 
 
@@ -72,7 +74,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], trees: int, prefix: int) -> I
                 ids = batch.column(1).take(pa.array([first + i for i in full], pa.int64()))
                 offsets = pa.array(np.arange(0, labels.size + 1, trees), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(labels.ravel()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.binary()), lists], ["doc_id", "set_key", "labels"])
+                runs = pa.array([len(sets[i]) for i in full], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.binary()), runs, lists], ["doc_id", "set_key", "runs", "labels"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +88,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             others = zip(*(c.slice(first, len(sets)).to_pylist() for c in batch.columns[1:]), strict=True)
             for shingles, (doc_id, copies, labels, shared) in zip(sets, others, strict=True):
                 own = np.array(labels, np.int64)
-                for tree, size in shared:
-                    blocks = -(-size // MEMBERS_PER_BLOCK)
+                for tree, blocks in shared:
                     mine = int(mixed(np.array([doc_id], np.int64).view(np.uint64))[0] % np.uint64(blocks))
                     for other in range(blocks):
                         low, high = sorted((mine, other))
@@ -190,19 +192,22 @@ def similar_documents(
     # Equal sets are compared once: the smallest id stands for all.
     sets = checkpoint_reliably(
         signed.groupBy("set_key").agg(
-            F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.any_value("labels").alias("labels")
+            F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+            F.any_value("runs").alias("runs"), F.any_value("labels").alias("labels"),
         )
     )
-    placed = sets.select("doc_id", F.posexplode("labels").alias("tree", "label"))
-    crowded = placed.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    placed = sets.select("doc_id", "runs", F.posexplode("labels").alias("tree", "label"))
+    crowded = placed.groupBy("tree", "label").agg(F.count(F.lit(1)).alias("size"), F.sum("runs").alias("all_runs")).where("size > 1")
+    blocks = F.greatest(F.ceil(F.col("size") / MEMBERS_PER_BLOCK), F.ceil(F.col("all_runs") / RUNS_PER_BLOCK))
+    crowded = crowded.select("tree", "label", F.least("size", blocks).alias("blocks"))
     shared = (
         placed.join(crowded, ["tree", "label"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("tree", "size")).alias("shared"))  # one entry per tree at most
+        .agg(F.collect_list(F.struct("tree", "blocks")).alias("shared"))  # one entry per tree at most
     )
-    wanted = checkpoint_reliably(sets.drop("set_key").join(shared, "doc_id"))
+    wanted = checkpoint_reliably(sets.drop("set_key", "runs").join(shared, "doc_id"))
     texts = ids.join(broadcast_if_small(wanted, BROADCAST_MEMBERS), "doc_id")
-    pairs = F.transform("shared", lambda x: F.array(x["tree"].cast("long"), x["size"]))
+    pairs = F.transform("shared", lambda x: F.array(x["tree"].cast("long"), x["blocks"]))
     texts = texts.select("text", "doc_id", "copies", "labels", pairs.alias("shared"))
     members = texts.mapInArrow(_members, _MEMBER).repartition("place").sortWithinPartitions("place")
     links = checkpoint_reliably(members.mapInArrow(partial(_links, threshold=threshold), "doc_id long, root long, links long"))

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cabstar.llm import similarity_join
 from cabstar.llm.exact_dedup import FINEST_SLOTS, drop_exact_duplicates, exact_duplicates, grow_directory, text_directory
 from cabstar.llm.similarity_join import keep_one_of_each, prefix_length, similar_documents
 
@@ -106,6 +107,15 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert min(r["links"] for r in rows) >= 0.99 * 1499
 
 
+def test_long_texts_are_compared_in_smaller_blocks(spark, monkeypatch):
+    # 40 variants of one text made up for the test, with room for about three of them in a block.
+    monkeypatch.setattr(similarity_join, "RUNS_PER_BLOCK", 1000)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*base[: 7 * i], f"v{i}", *base[7 * i + 1 :]]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r["doc_id"]: (r["class_id"], r["links"]) for r in similar_documents(docs).collect()} == brute_force(texts)
+
+
 def test_prefix_is_shortened_until_the_recall_is_reached():
     for threshold in (0.5, 0.8, 0.95):
         length = prefix_length(threshold, trees=12, target=0.99)
