@@ -21,6 +21,8 @@ from cabstar.plans.facts import clean_rows, project_fact
 from cabstar.session import checkpoint_reliably
 from cabstar.schemas import YELLOW, Feed
 
+# Slots of time that are put in order together: a day of five-minute slots.
+SLOTS_PER_BLOCK = 288
 
 
 def _shared() -> F.Column:
@@ -370,8 +372,9 @@ def shareable_solo_trips(metered: DataFrame, within_minutes: int = 5) -> DataFra
 
     ``metered`` has the fact columns and ``feed``; identical rows of a feed are one trip. Pickups are
     counted in slots of that many minutes. Trips that share a slot can share a cab; a trip alone
-    in its slot needs only the nearest pickup of the slot before and of the slot after. So a busy
-    zone pair is summed up before it is shuffled, and no task sorts all of its trips.
+    in its slot needs only the nearest pickup before and after it. Slots are put in order in blocks of
+    about a day, and those at the edge of a block are also known to the next one. So a busy zone pair is
+    summed up before it is shuffled, and no task holds all of its slots.
     """
     width = within_minutes * 60_000_000
     solo = metered.where((F.col("TripType") == SOLO_TRIP) & F.col("PickupTime").isNotNull()).distinct()
@@ -382,17 +385,14 @@ def shareable_solo_trips(metered: DataFrame, within_minutes: int = 5) -> DataFra
         .groupBy(*pair, "slot")
         .agg(F.count(F.lit(1)).alias("trips"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
-    # Every slot also tells its neighbours about itself: step is where the told slot lies.
-    told = slots.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
-    own = F.col("step") == 0
-    near = told.groupBy(*pair, (F.col("slot") + F.col("step")).alias("slot")).agg(
-        F.max(F.when(own, F.col("trips"))).alias("trips"),
-        F.max(F.when(own, F.col("first"))).alias("at"),
-        F.max(F.when(F.col("step") == 1, F.col("last"))).alias("before"),
-        F.min(F.when(F.col("step") == -1, F.col("first"))).alias("after"),
-    )
-    company = (F.col("trips") > 1) | (F.col("at") - F.col("before") <= width) | (F.col("after") - F.col("at") <= width)
-    totals = near.where(F.col("trips").isNotNull()).groupBy(*pair).agg(
+    blocks = [F.floor((F.col("slot") + step) / SLOTS_PER_BLOCK) for step in (0, -1, 1)]
+    known = slots.select("*", blocks[0].alias("own"), F.explode(F.array_distinct(F.array(*blocks))).alias("block"))
+    ordered = Window.partitionBy(*pair, "block").orderBy("slot")
+    near = known.select(
+        "*", (F.col("first") - F.lag("last").over(ordered)).alias("before"), (F.lead("first").over(ordered) - F.col("last")).alias("after")
+    )
+    company = (F.col("trips") > 1) | (F.col("before") <= width) | (F.col("after") <= width)
+    totals = near.where(F.col("own") == F.col("block")).groupBy(*pair).agg(
         F.sum("trips").alias("solo_trips"), F.sum(F.when(company, F.col("trips")).otherwise(0)).alias("shareable_trips")
     )
     return totals.withColumn("shareable_share", F.col("shareable_trips") / F.col("solo_trips"))

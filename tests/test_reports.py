@@ -1,6 +1,6 @@
 """Reports on a few hand-written trips, with the expected result worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -46,6 +46,31 @@ def test_solo_trips_share_within_five_minutes(rows):
     assert got == {(1, 2): (4, 2, 0.5), (3, 4): (3, 3, 1.0), (5, 5): (1, 0, 0.0)}
 
 
+def plan_nodes(plan):
+    """The operators of a plan that has run."""
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    children = plan.children()
+    yield plan
+    for child in inner or [children.apply(i) for i in range(children.size())]:
+        yield from plan_nodes(child)
+
+
+def test_sharing_over_midnight_without_copies_of_every_trip(spark):
+    # A trip every four or six minutes by turns of days, for five days.
+    start, minute, times = datetime(2024, 1, 1), 0, []
+    while minute < 5 * 1440:
+        times.append(start + timedelta(minutes=minute))
+        minute += 4 if minute // 1440 % 2 else 6
+    facts = spark.createDataFrame([trip(str(at)) for at in times], METERED)
+    near = timedelta(minutes=5)
+    wanted = sum(any(abs(at - other) <= near for other in times[max(0, i - 1) : i] + times[i + 1 : i + 2]) for i, at in enumerate(times))
+    found = R.shareable_solo_trips(facts)
+    assert [tuple(r)[2:4] for r in found.collect()] == [(len(times), wanted)]
+    made = [n.metrics().apply("numOutputRows").value() for n in plan_nodes(found._jdf.queryExecution().executedPlan()) if n.nodeName() == "Generate"]
+    assert made and max(made) < 1.1 * len(times)
+
+
 def test_streamed_and_filed_trips_are_counted_side_by_side(spark, rows):
     streamed = spark.sql("SELECT timestamp'2024-01-01 23:59:59Z' AS PickupTime, CAST(NULL AS INT) AS PickupLocationId UNION ALL SELECT NULL, 1")
     filed = rows(trip("2024-01-01 00:00:00", None), trip("2024-01-01 08:00:00", None), trip("2024-01-02 00:00:00", 7), trip(None))
