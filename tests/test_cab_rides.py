@@ -112,6 +112,11 @@ def test_old_rides_leave_the_state_of_driver_changes(spark, workdir):
         assert max(held) <= 4  # the newest ride and the one before it, in two stretches at most
 
 
+def test_messages_are_parsed_once_for_driver_changes(spark, sf0001):
+    rides = named_rides(read_table(spark, sf0001, jobs.DISPATCH))
+    assert rides._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_moves_between_boroughs(spark):
     zones = spark.createDataFrame([(1, "North"), (2, "South"), (3, "Unknown"), (4, None), (5, "North")], "LocationID int, Borough string")
 
