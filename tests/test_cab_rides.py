@@ -149,6 +149,14 @@ def test_routes_equal_all_stretches(spark, workdir):
     assert max(w[1] for w in wanted) > 3
 
 
+def test_places_of_routes_are_not_broadcast(spark, workdir):
+    # Few bytes in files, as those of many rides can be.
+    spark.range(9).selectExpr("'a' AS CabLicense", f"timestamp'{DAY}' AS shift_start", "id AS at", "'1' AS route", "'1' AS end").write.parquet(f"{workdir}/at")
+    longer = R.longer_routes(spark.read.parquet(f"{workdir}/at"))
+    assert longer.where("route = '1>1' and end = '1'").count() == 8
+    assert "SortMergeJoin" in longer._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_latest_event_of_a_busy_key(spark):
     rng = random.Random(1)
     events = [(rng.choice([7, 7, 7, 8, None]), hours(rng.choice([0, 1, 1.5, 1.50001, 40, 41])), i, None) for i in range(60)]
