shareable_solo_trips: trips are shuffled and sorted once to find company

Symptom: After cleaning, the trips went through three more shuffles: to drop copies, to count slots of time, and to put the slots in order.
Evidence: 409 MB were shuffled for 70 MB of input files; 254 MB of them by these three steps.
Fix: One shuffle by zone pair and day. In the order of one sort, copies of a trip stand together and its nearest pickups are the rows before and after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 566 -> 520 s, shuffle 4.03 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2295 -> 1873 s, shuffle 23.94 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 511 -> 482 s, shuffle 4.02 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -9,6 +9,9 @@ their size has been checked.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +24,8 @@ from cabstar.plans.facts import clean_rows, project_fact
 from cabstar.session import checkpoint_reliably
 from cabstar.schemas import YELLOW, Feed
 
-# Slots of time that are put in order together: a day of five-minute slots.
-SLOTS_PER_BLOCK = 288
+# Trips are put in order together over so many times the span within which they can share a cab: a day for five minutes.
+SPANS_PER_BLOCK = 288
 
 
 def _shared() -> F.Column:
@@ -370,30 +373,25 @@ def sample_facts(raw: DataFrame, fraction: float, seed: int, feed: Feed = YELLOW
 def shareable_solo_trips(metered: DataFrame, within_minutes: int = 5) -> DataFrame:
     """Per zone pair: solo trips, and those with another solo trip's pickup at most ``within_minutes`` away.
 
-    ``metered`` has the fact columns and ``feed``; identical rows of a feed are one trip. Pickups are
-    counted in slots of that many minutes. Trips that share a slot can share a cab; a trip alone
-    in its slot needs only the nearest pickup before and after it. Slots are put in order in blocks of
-    about a day, and those at the edge of a block are also known to the next one. So a busy zone pair is
-    summed up before it is shuffled, and no task holds all of its slots.
+    ``metered`` has the fact columns and ``feed``; identical rows of a feed are one trip. Trips are shuffled
+    and sorted once, by zone pair and block of about a day, and those at the edge of a block are also known to
+    the next one. In that order copies of a trip stand together, and a trip needs only the nearest pickup
+    before and after its own. No task holds all trips of a busy zone pair.
     """
     width = within_minutes * 60_000_000
-    solo = metered.where((F.col("TripType") == SOLO_TRIP) & F.col("PickupTime").isNotNull()).distinct()
     pair = ["PickupLocationId", "DropLocationId"]
-    at = F.unix_micros(ntz_as_utc(F.col("PickupTime")))
-    slots = (
-        solo.select(*pair, at.alias("at"), F.floor(at / width).alias("slot"))
-        .groupBy(*pair, "slot")
-        .agg(F.count(F.lit(1)).alias("trips"), F.min("at").alias("first"), F.max("at").alias("last"))
-    )
-    blocks = [F.floor((F.col("slot") + step) / SLOTS_PER_BLOCK) for step in (0, -1, 1)]
-    known = slots.select("*", blocks[0].alias("own"), F.explode(F.array_distinct(F.array(*blocks))).alias("block"))
-    ordered = Window.partitionBy(*pair, "block").orderBy("slot")
-    near = known.select(
-        "*", (F.col("first") - F.lag("last").over(ordered)).alias("before"), (F.lead("first").over(ordered) - F.col("last")).alias("after")
-    )
-    company = (F.col("trips") > 1) | (F.col("before") <= width) | (F.col("after") <= width)
-    totals = near.where(F.col("own") == F.col("block")).groupBy(*pair).agg(
-        F.sum("trips").alias("solo_trips"), F.sum(F.when(company, F.col("trips")).otherwise(0)).alias("shareable_trips")
+    solo = metered.where((F.col("TripType") == SOLO_TRIP) & F.col("PickupTime").isNotNull())
+    trips = solo.withColumn("at", F.unix_micros(ntz_as_utc(F.col("PickupTime")))).drop("PickupTime", "TripType")
+    own, before, after = (F.floor((F.col("at") + step) / (width * SPANS_PER_BLOCK)) for step in (0, -width, width))
+    known = trips.select("*", F.explode(F.array_distinct(F.array(own, before, after))).alias("block"))
+    details = ["at", *(c for c in trips.columns if c not in (*pair, "at"))]
+    ordered = Window.partitionBy(*pair, "block").orderBy(*details)
+    is_copy = reduce(and_, (F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in details))
+    distinct = known.withColumn("is_copy", is_copy).where(~F.col("is_copy"))
+    # The same window again, so that the rows stay as they are sorted.
+    near = distinct.withColumn("since", F.col("at") - F.lag("at").over(ordered)).withColumn("until", F.lead("at").over(ordered) - F.col("at"))
+    totals = near.where(own == F.col("block")).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("solo_trips"), F.count_if((F.col("since") <= width) | (F.col("until") <= width)).alias("shareable_trips")
     )
     return totals.withColumn("shareable_share", F.col("shareable_trips") / F.col("solo_trips"))
 

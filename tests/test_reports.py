@@ -71,6 +71,25 @@ def test_sharing_over_midnight_without_copies_of_every_trip(spark):
     assert made and max(made) < 1.1 * len(times)
 
 
+def test_copies_of_a_trip_do_not_share_and_trips_are_shuffled_once(rows):
+    nan, late = float("nan"), "2024-01-01 23:58:00"
+    facts = rows(
+        *[trip(late, distance=nan, vendor=None)] * 2,  # one trip, also next to midnight
+        *(trip(late, 3, 4, distance=zero) for zero in (0.0, -0.0)),
+        trip(late, 5, None),
+        trip(late, 5, None, feed="green"),
+        *[trip("2024-01-02 00:03:00", 3, 4)] * 3,
+        *[trip(late, None, 6)] * 2,
+        trip("2024-01-02 00:03:00.000001", None, 6),
+    )
+    found = R.shareable_solo_trips(facts)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in found.collect()}
+    assert got == {(1, 2): (1, 0, 0.0), (3, 4): (2, 2, 1.0), (5, None): (2, 2, 1.0), (None, 6): (2, 0, 0.0)}
+    # One shuffle of the trips, one of the sums by zone pair.
+    nodes = [n.nodeName() for n in plan_nodes(found._jdf.queryExecution().executedPlan())]
+    assert nodes.count("Exchange") == 2 and nodes.count("Sort") == 1
+
+
 def test_streamed_and_filed_trips_are_counted_side_by_side(spark, rows):
     streamed = spark.sql("SELECT timestamp'2024-01-01 23:59:59Z' AS PickupTime, CAST(NULL AS INT) AS PickupLocationId UNION ALL SELECT NULL, 1")
     filed = rows(trip("2024-01-01 00:00:00", None), trip("2024-01-01 08:00:00", None), trip("2024-01-02 00:00:00", 7), trip(None))
