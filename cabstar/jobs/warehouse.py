@@ -225,10 +225,11 @@ def fact_load_audit_history(
     """Load the three facts of each month in turn; returns the lasting audit table, a row per load."""
     root = run_dir(spark, warehouse, "warehouse")
     raw = feed_inputs(spark, source_dir)
+    delivered = {feed: wh.delivered_rows(rows, FEEDS[feed], months) for feed, rows in raw.items()}
     audit = None
     for month in months:
         for feed in ("fhv", "green", "yellow"):
-            audit = wh.audited_load(spark, raw[feed], FEEDS[feed], month, root)
+            audit = wh.audited_load(spark, raw[feed], FEEDS[feed], month, root, delivered[feed][month])
     return audit
 
 

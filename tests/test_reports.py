@@ -6,7 +6,8 @@ import pytest
 
 from cabstar.jobs.warehouse import fact_load_audit_history
 from cabstar.plans import reports as R
-from cabstar.plans.warehouse import AUDIT_TABLE, audited_load, forget_table
+from cabstar.plans import warehouse
+from cabstar.plans.warehouse import AUDIT_TABLE, audited_load, delivered_rows, forget_table
 from cabstar.schemas import YELLOW
 from cabstar.sources.tables import read_table
 
@@ -207,3 +208,16 @@ def test_audit_accounts_for_every_raw_row(spark, sf0001, workdir):
     forget_table(spark, AUDIT_TABLE)  # as in a new process with an empty catalog
     again = audited_load(spark, read_table(spark, sf0001, "yellow_trips"), YELLOW, "202402", workdir)
     assert again.count() == 10 and again.agg({"run_no": "max"}).first()[0] == 10
+
+
+def test_delivered_rows_of_all_months_are_counted_in_one_pass(spark, sf0001, workdir, monkeypatch):
+    raw = spark.createDataFrame(
+        [("202401", "1", 1.0, 1, 2), ("202401", "x", 1.0, 1, 2), ("202401", "1", None, 1, 2), ("202401", "1", float("nan"), 1, 2),
+         ("202402", "1", 1.0, 1, None), ("202402", "1", 1.0, 1, 2), ("202402", "1", 1.0, 1, 2), ("202403", "1", 1.0, 1, 2)],
+        "file_month string, passenger_count string, trip_distance double, PULocationID int, DOLocationID int",
+    )
+    assert delivered_rows(raw, YELLOW, ("202401", "209901", "202402", "202401")) == {"202401": (4, 2), "202402": (3, 1), "209901": (0, 0)}
+    passes = []
+    monkeypatch.setattr(warehouse, "delivered_rows", lambda raw, feed, months: passes.append(feed.name) or delivered_rows(raw, feed, months))
+    fact_load_audit_history(spark, sf0001, ("202401", "202401"), workdir)
+    assert sorted(passes) == ["fhv", "green", "yellow"]
